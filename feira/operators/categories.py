@@ -148,3 +148,15 @@ def category_deviation_scale(t: T, min_items: int = 500) -> DataFrame:
     return mix.select("category", "log_ratio", scaled.alias("scaled")).orderBy(
         F.asc_nulls_first("log_ratio"), "category"
     )
+
+
+CATEGORY_DEVIATION_SCALE_SQL = (
+    "WITH mix AS (" + CATEGORY_MIX_SQL.replace(
+        "ORDER BY category = 'others', total_delivered DESC, abs_pct_diff DESC", ""
+    ) + """)
+SELECT category, log_ratio,
+       CASE WHEN MAX(log_ratio) OVER () <> MIN(log_ratio) OVER ()
+            THEN (log_ratio - MIN(log_ratio) OVER ()) / (MAX(log_ratio) OVER () - MIN(log_ratio) OVER ()) END AS scaled
+FROM mix ORDER BY log_ratio NULLS FIRST
+"""
+)

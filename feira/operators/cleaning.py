@@ -206,6 +206,12 @@ def clean_review_dates(reviews: DataFrame) -> DataFrame:
     )
 
 
+def check_parsable(*parsed: DataFrame) -> None:
+    """Evaluate parsed timestamp columns (each frame one column); unparsable text raises."""
+    for df in parsed:
+        df.agg(F.count(df.columns[0])).collect()
+
+
 # --- products, cascade, dictionary -------------------------------------------
 
 

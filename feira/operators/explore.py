@@ -283,7 +283,7 @@ def many_payment_orders(t: T, more_than: int = 10) -> DataFrame:
 
 MANY_PAYMENT_ORDERS_SQL = """
 SELECT o.order_id, o.customer_id, o.order_purchase_timestamp, COUNT(*) AS payments_cnt,
-       array_to_string(list_transform(list(p.payment_type ORDER BY p.payment_sequential, p.payment_type NULLS FIRST), x -> coalesce(x, '')), '|') AS types
+       list(p.payment_type ORDER BY p.payment_sequential, p.payment_type NULLS FIRST) AS types
 FROM order_payments p JOIN order_headers o ON p.order_id = o.order_id
 GROUP BY o.order_id, o.customer_id, o.order_purchase_timestamp
 HAVING COUNT(*) > 10

@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from feira.operators.explore import payments_by_coordinate, payments_by_state
-from feira.sources.geojson import state_outlines
+from feira.operators.explore import (
+    PAYMENTS_BY_COORDINATE_SQL,
+    PAYMENTS_BY_STATE_SQL,
+    payments_by_coordinate,
+    payments_by_state,
+)
+from feira.sources.geojson import STATE_CODES, state_outlines
 
 T = Mapping[str, DataFrame]
 
@@ -36,6 +41,22 @@ def state_payment_map(t: T, cap: float = 2_000_000) -> DataFrame:
     )
 
 
+STATE_PAYMENT_MAP_SQL = (
+    "WITH codes(name, code) AS (VALUES "
+    + ", ".join("('{}', '{}')".format(n, c) for n, c in STATE_CODES.items())
+    + "), totals AS ("
+    + PAYMENTS_BY_STATE_SQL
+    + """)
+SELECT s.name, codes.code,
+       CAST(coalesce(t.total_payment, 0) AS DECIMAL(38,2)) AS total_payment,
+       LEAST(coalesce(t.total_payment, 0)::DOUBLE, 2000000.0) / 2000000.0 AS intensity,
+       coalesce(t.total_payment, 0) > 2000000 AS above_cap
+FROM state_shapes s LEFT JOIN codes ON codes.name = s.name
+LEFT JOIN totals t ON t.state = codes.code
+"""
+)
+
+
 def payment_hotspots(t: T, cap: float = 10_000) -> DataFrame:
     """Payment totals per geolocation point with an intensity capped at ``cap`` and an above-cap flag."""
     points = payments_by_coordinate(t)
@@ -49,6 +70,18 @@ def payment_hotspots(t: T, cap: float = 10_000) -> DataFrame:
     )
 
 
+PAYMENT_HOTSPOTS_SQL = (
+    "WITH p AS ("
+    + PAYMENTS_BY_COORDINATE_SQL.replace("ORDER BY total_payment", "")
+    + """)
+SELECT latitude, longitude, total_payment,
+       LEAST(total_payment::DOUBLE, 10000.0) / 10000.0 AS intensity,
+       coalesce(total_payment > 10000, false) AS above_cap
+FROM p
+"""
+)
+
+
 DENSITY_SCHEMA = StructType(
     [
         StructField("longitude", DoubleType()),
