@@ -93,9 +93,11 @@ def _payment_cents_per_order(t: T) -> DataFrame:
 def payments_by_coordinate(t: T) -> DataFrame:
     """Payment total per geolocation point, counting a payment once per geolocation row of its zip.
 
-    Payments are summed per zip prefix first; the per-zip totals (at most one
-    row per five-digit prefix) then meet the geolocation rows, so the fan-out
-    to points never multiplies payment rows.
+    Payments are summed per zip prefix first.  The per-zip totals have at most
+    one row per five-digit prefix (100,000 rows), a bound independent of the
+    data size, so they are broadcast and the large geolocation table is
+    streamed past them without a shuffle; the fan-out to points never
+    multiplies payment rows.
     """
     per_zip = (
         _payment_cents_per_order(t)
@@ -104,15 +106,23 @@ def payments_by_coordinate(t: T) -> DataFrame:
         .groupBy(F.col("customer_zip_code_prefix").alias("zip"))
         .agg(F.sum("paid_cents").alias("zip_cents"))
     )
+    # Rounding the double to 6 places groups exactly as the decimal(9,6) cast
+    # does (both round half up on the shortest decimal form), but hashes faster;
+    # the cast is applied to the aggregated rows.
     geo = t["geolocation"].select(
         F.col("geolocation_zip_code_prefix").alias("zip"),
-        F.col("geolocation_lat").cast("decimal(9,6)").alias("latitude"),
-        F.col("geolocation_lng").cast("decimal(9,6)").alias("longitude"),
+        F.round("geolocation_lat", 6).alias("lat"),
+        F.round("geolocation_lng", 6).alias("lng"),
     )
     return (
-        geo.join(per_zip, "zip")
-        .groupBy("latitude", "longitude")
+        geo.join(F.broadcast(per_zip), "zip")
+        .groupBy("lat", "lng")
         .agg(from_cents(F.sum("zip_cents")).alias("total_payment"))
+        .select(
+            F.col("lat").cast("decimal(9,6)").alias("latitude"),
+            F.col("lng").cast("decimal(9,6)").alias("longitude"),
+            "total_payment",
+        )
         .orderBy(F.asc_nulls_first("total_payment"))
     )
 

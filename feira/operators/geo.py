@@ -17,6 +17,7 @@ from feira.operators.explore import (
     payments_by_coordinate,
     payments_by_state,
 )
+from feira.session import shared_dir
 from feira.sources.geojson import STATE_CODES, state_outlines
 
 T = Mapping[str, DataFrame]
@@ -92,6 +93,22 @@ DENSITY_SCHEMA = StructType(
 )
 
 
+def _fast_fft_length(n: int) -> int:
+    """Smallest length >= n whose only prime factors are 2, 3 and 5 (fast for FFTs)."""
+    best = 1 << max(0, (n - 1).bit_length())
+    p5 = 1
+    while p5 < best:
+        p35 = p5
+        while p35 < best:
+            p = p35
+            while p < n:
+                p *= 2
+            best = min(best, p)
+            p35 *= 3
+        p5 *= 5
+    return best
+
+
 def _density_from_bins(
     bins: pd.DataFrame,
     n: int,
@@ -120,8 +137,7 @@ def _density_from_bins(
     off_y = np.arange(-(nf - 1), nf) * fy
     dx, dy = np.meshgrid(off_x, off_y, indexing="ij")
     kernel = norm * np.exp(-0.5 * (inv[0, 0] * dx * dx + 2 * inv[0, 1] * dx * dy + inv[1, 1] * dy * dy))
-    size = 3 * nf - 2
-    fft_shape = (int(2 ** math.ceil(math.log2(size))),) * 2
+    fft_shape = (_fast_fft_length(3 * nf - 2),) * 2
     full = np.fft.irfft2(
         np.fft.rfft2(counts, fft_shape) * np.fft.rfft2(kernel, fft_shape), fft_shape
     )
@@ -159,14 +175,17 @@ def point_density_grid(
     of the mass gets no level.
     """
     spark = t["order_headers"].sparkSession
+    shared_dir(spark)
+    # The points feed two passes (moments, then binning); checkpointing them to
+    # the shared folder computes the four-table join once.
     pts = (
         payments_by_coordinate(t)
         .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .select(F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y"))
+        .checkpoint(eager=True)
     )
     stats = pts.agg(
         F.count("*").alias("n"),
-        F.count_distinct("x", "y").alias("distinct"),
         F.var_samp("x").alias("vx"),
         F.var_samp("y").alias("vy"),
         F.covar_samp("x", "y").alias("cxy"),
@@ -176,7 +195,8 @@ def point_density_grid(
         F.max("y").alias("maxy"),
     ).first()
     empty = spark.createDataFrame([], DENSITY_SCHEMA)
-    if stats is None or stats["distinct"] is None or stats["distinct"] < 3:
+    # Rows of payments_by_coordinate are distinct points already.
+    if stats is None or stats["n"] < 3:
         return empty
     n = stats["n"]
     factor = n ** (-1.0 / 3.0)
