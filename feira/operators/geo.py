@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from feira.functions.workers import ship_by_value
 from feira.operators.explore import (
     PAYMENTS_BY_COORDINATE_SQL,
     PAYMENTS_BY_STATE_SQL,
@@ -231,6 +232,8 @@ def point_density_grid(
     bins = corners.groupBy("i", "j").agg(F.sum("w").alias("w"))
     params = dict(n=n, cov=cov, x0=x0, y0=y0, hx=hx, hy=hy, grid=grid, refine=refine, levels=levels, thresh=thresh)
 
+    ship_by_value(__name__)
+
     def convolve(pdf: pd.DataFrame) -> pd.DataFrame:
         return _density_from_bins(pdf, **params)
 

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feira.functions.workers import ship_by_value
+
 Translator = Callable[[pd.Series], pd.Series]
 
 # Portuguese review phrases and their English renderings, longest match first.
@@ -100,6 +102,8 @@ def translate_column(
     """Add ``output`` holding the translation of ``column``; each distinct text is translated once."""
     texts = df.select(F.col(column).alias("_text")).where(F.col("_text").isNotNull()).distinct()
 
+    ship_by_value(__name__)
+
     def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in it:
             yield pd.DataFrame({"_text": pdf["_text"], "_translation": translator(pdf["_text"]).astype(object)})
