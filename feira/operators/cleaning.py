@@ -57,8 +57,9 @@ def clean_geolocation(geo: DataFrame) -> DataFrame:
     """Drop exact repeats, fold accents, give each zip its most frequent city, title-case it.
 
     The most frequent city per zip is one aggregation (ties go to the
-    smallest spelling); the per-zip table has at most one row per five-digit
-    prefix and is joined back to the rows.
+    smallest spelling).  The per-zip table has at most one row per five-digit
+    prefix (100,000 rows whatever the data size), so it is broadcast back to
+    the rows and a hot zip never drives a skewed shuffle join.
     """
     folded = geo.dropDuplicates().withColumn("geolocation_city", fold_accents("geolocation_city"))
     zip_city = (
@@ -68,7 +69,7 @@ def clean_geolocation(geo: DataFrame) -> DataFrame:
         .groupBy("geolocation_zip_code_prefix")
         .agg(F.min_by("geolocation_city", F.struct(-F.col("n"), F.col("geolocation_city"))).alias("modal_city"))
     )
-    return folded.join(zip_city, "geolocation_zip_code_prefix", "left").select(
+    return folded.join(F.broadcast(zip_city), "geolocation_zip_code_prefix", "left").select(
         "geolocation_zip_code_prefix",
         "geolocation_lat",
         "geolocation_lng",
@@ -85,7 +86,8 @@ def _city_by_zip(clean_geo: DataFrame) -> DataFrame:
 
 
 def _clean_party(df: DataFrame, clean_geo: DataFrame, zip_col: str, city_col: str) -> DataFrame:
-    zips = _city_by_zip(clean_geo).withColumn("matched", F.lit(True))
+    # One row per five-digit zip prefix: bounded, so broadcast.
+    zips = F.broadcast(_city_by_zip(clean_geo).withColumn("matched", F.lit(True)))
     joined = df.join(zips, df[zip_col] == zips["zip"], "left")
     city = F.when(F.col("matched"), F.col("zip_city")).otherwise(title_case(df[city_col]))
     return joined.select(*[city.alias(c) if c == city_col else df[c] for c in df.columns])

@@ -48,9 +48,10 @@ def _column_counts(df: DataFrame, table_name: str) -> DataFrame:
         *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(cols)],
         *[(F.count_if(F.col(c) < 0) if c in numeric else zero).alias(f"neg_{i}") for i, c in enumerate(cols)],
         *[(F.count_if(F.col(c) == 0) if c in numeric else zero).alias(f"zero_{i}") for i, c in enumerate(cols)],
+        # A struct is never null, so rows holding nulls count as distinct rows too.
+        F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
     )
-    distinct_rows = df.distinct().agg(F.count("*").alias("distinct_rows"))
-    return counts.crossJoin(distinct_rows).select(
+    return counts.select(
         F.lit(table_name).alias("table_name"),
         F.inline(
             F.array(

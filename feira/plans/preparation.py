@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.functions.frames import metrics_by_table
 from feira.operators import cleaning as C
 from feira.operators.categories import category_mix, delivered_exact
 from feira.operators.checks import check_keys
@@ -55,15 +56,12 @@ def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
 
 
 def row_counts(before: T, after: T, names=MARKETPLACE_TABLES, labels=("rows_in", "rows_out")) -> DataFrame:
+    """Rows of each table before and after a step, one row per table."""
     parts = []
     for name in names:
-        b = before[name].agg(F.count("*").alias(labels[0]))
-        a = after[name].agg(F.count("*").alias(labels[1]))
-        parts.append(b.crossJoin(a).select(F.lit(name).alias("table_name"), labels[0], labels[1]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append((name, labels[0], before[name].agg(F.count("*"))))
+        parts.append((name, labels[1], after[name].agg(F.count("*"))))
+    return metrics_by_table(parts, labels)
 
 
 def clean_marketplace(spark: SparkSession, raw: T, out_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feira.functions.frames import metrics_by_table
+
 # Options that keep text intact both ways: values holding commas, quotes or
 # line breaks are quoted with inner quotes doubled, leading and trailing spaces
 # are kept, and records may span lines.
@@ -75,15 +77,7 @@ def csv_round_trip(spark: SparkSession, tables: Mapping[str, DataFrame], names:
         path = f"{out_dir.rstrip('/')}/{name}"
         write_csv(df, path)
         back = read_csv_typed(spark, path, df.schema)
-        written = df.agg(F.count("*").alias("rows_written"))
-        read = back.agg(F.count("*").alias("rows_read"))
-        equal = multiset_matches(df, back)
-        parts.append(
-            written.crossJoin(read).crossJoin(equal).select(
-                F.lit(name).alias("table_name"), "rows_written", "rows_read", "rows_equal"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append((name, "rows_written", df.agg(F.count("*"))))
+        parts.append((name, "rows_read", back.agg(F.count("*"))))
+        parts.append((name, "rows_equal", multiset_matches(df, back)))
+    return metrics_by_table(parts, ("rows_written", "rows_read", "rows_equal"))

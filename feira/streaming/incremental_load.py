@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feira.functions.frames import metrics_by_table
 from feira.sources.marketplace import raw_schema
 
 # Warehouse key of each incrementally loaded table.
@@ -97,10 +98,6 @@ def incremental_warehouse_load(
     for name, path in sources.items():
         table_dir = f"{warehouse_dir.rstrip('/')}/{name}"
         stream_table(spark, name, path, table_dir, f"{checkpoint_root.rstrip('/')}/{name}", max_files_per_trigger)
-        merged = read_merged(spark, name, table_dir).agg(F.count("*").alias("rows_in_warehouse"))
-        rejected = read_rejected(spark, name, table_dir).agg(F.count("*").alias("rows_rejected"))
-        parts.append(merged.crossJoin(rejected).select(F.lit(name).alias("table_name"), "rows_in_warehouse", "rows_rejected"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append((name, "rows_in_warehouse", read_merged(spark, name, table_dir).agg(F.count("*"))))
+        parts.append((name, "rows_rejected", read_rejected(spark, name, table_dir).agg(F.count("*"))))
+    return metrics_by_table(parts, ("rows_in_warehouse", "rows_rejected"))
