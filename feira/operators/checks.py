@@ -157,10 +157,12 @@ def check_keys(t: T) -> DataFrame:
         )
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         keys = t[parent].select(F.col(pcol).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-        orphans = t[child].select(ccol).where(F.col(ccol).isNotNull())
-        orphans = orphans.join(keys, orphans[ccol] == keys["_parent_key"], "left_anti")
+        # Child rows are counted per key first, so a key repeated on a large share
+        # of the rows reaches the anti join as a single row.
+        per_key = t[child].where(F.col(ccol).isNotNull()).groupBy(ccol).agg(F.count("*").alias("n"))
+        orphans = per_key.join(keys, per_key[ccol] == keys["_parent_key"], "left_anti")
         parts.append(
-            orphans.agg(F.count("*").alias("violations")).select(
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
                 F.lit(child).alias("table_name"),
                 F.lit(ccol).alias("column_name"),
                 F.lit("foreign_key").alias("kind"),

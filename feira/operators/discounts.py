@@ -181,11 +181,14 @@ def _epoch_seconds(ts_text: Column) -> Column:
 def list_price_trailing(t: T, days: int = 30) -> DataFrame:
     """Markdown lines against the product's highest price over ``days`` days up to the purchase.
 
-    The trailing maximum is a range window per product.  To keep a hot
-    product from landing in one task, its timeline is cut into ``days``-long
-    buckets: each bucket is evaluated together with a copy of the bucket
-    before it, which covers every look-back, and only the bucket's own
-    instants are kept.
+    The trailing maximum is a range window per product.  Lines are first
+    reduced to one row per (product, purchase second).  To keep a hot product
+    from landing in one task, its timeline is cut into ``days``-long buckets:
+    each bucket is evaluated together with a copy of the bucket before it,
+    which covers every look-back, and only the bucket's own instants are kept.
+    A window partition therefore holds at most two buckets of distinct
+    seconds (about 5.2 million rows for 30 days), however many lines the
+    product has.
     """
     span = days * DAY_SECONDS
     orders = t["order_headers"].select(

@@ -63,11 +63,13 @@ def payment_hotspots(t: T, cap: float = 10_000) -> DataFrame:
     """Payment totals per geolocation point with an intensity capped at ``cap`` and an above-cap flag."""
     points = payments_by_coordinate(t)
     total = F.col("total_payment")
+    # Capped with when/otherwise: least() would turn a null total into the cap.
+    capped = F.when(total > F.lit(cap), F.lit(float(cap))).otherwise(total.cast("double"))
     return points.select(
         "latitude",
         "longitude",
         "total_payment",
-        (F.least(total.cast("double"), F.lit(float(cap))) / float(cap)).alias("intensity"),
+        (capped / float(cap)).alias("intensity"),
         F.coalesce(total > F.lit(cap), F.lit(False)).alias("above_cap"),
     )
 
@@ -77,7 +79,7 @@ PAYMENT_HOTSPOTS_SQL = (
     + PAYMENTS_BY_COORDINATE_SQL.replace("ORDER BY total_payment", "")
     + """)
 SELECT latitude, longitude, total_payment,
-       LEAST(total_payment::DOUBLE, 10000.0) / 10000.0 AS intensity,
+       CASE WHEN total_payment > 10000 THEN 10000.0 ELSE total_payment::DOUBLE END / 10000.0 AS intensity,
        coalesce(total_payment > 10000, false) AS above_cap
 FROM p
 """

@@ -6,14 +6,14 @@ batch folder is overwritten when a batch is replayed after a failure, and the
 stream's checkpoint records which batches are done, so stops and restarts
 neither lose nor double-count rows.  The warehouse table is the latest row of
 every key across batches (merge on read): appends cost only the size of the
-batch, and the key-wise merge is a distributed window over keys.
+batch, and the key-wise merge is a distributed aggregation over keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.frames import metrics_by_table
@@ -29,10 +29,15 @@ MERGE_KEYS: dict[str, tuple[str, ...]] = {
 
 
 def _latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest by ``order_cols`` (later batches win; ties by row content)."""
-    order = [F.col(c).desc_nulls_last() for c in order_cols]
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    """One row per key: the greatest by ``order_cols`` (later batches win; ties by row content).
+
+    An aggregation (the maximum of the row as a struct ordered by
+    ``order_cols``) rather than a window, so partial aggregation collapses a
+    key repeated any number of times before the shuffle.
+    """
+    rest = [c for c in df.columns if c not in order_cols]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*order_cols, *rest)).alias("_row"))
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str]) -> None:

@@ -182,3 +182,17 @@ def test_payment_mix_counts_orders_per_type(spark):
     assert mix == {"credit_card": Decimal("100.00"), "voucher": Decimal("100.00")}
     row = payments.payment_mix_matrix(t).first()
     assert (row.credit_card, row.voucher, row.boleto) == (50.0, 50.0, 0.0)
+
+
+def test_hotspot_with_null_total_has_no_intensity(spark):
+    from feira.operators import geo
+
+    t = bundle(
+        spark,
+        customers=[customer("c", zip_code=1000)],
+        order_headers=[order("o", "c")],
+        geolocation=[(1000, -23.5, -46.6, "x", "SP"), (1000, -23.6, -46.7, "x", "SP")],
+        order_payments=[payment("o", 1, "boleto", None)],
+    )
+    rows = geo.payment_hotspots(t).collect()
+    assert len(rows) == 2 and all(r.intensity is None and r.above_cap is False for r in rows)
