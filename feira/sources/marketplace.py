@@ -115,3 +115,19 @@ class Tables(Mapping):
 def load_tables(spark: SparkSession, source_dir: str) -> Tables:
     """The raw tables stored as Parquet files under ``source_dir``."""
     return Tables(spark, source_dir)
+
+
+def register_views(tables: Mapping[str, DataFrame], names: list[str] | None = None, prefix: str = "") -> list[str]:
+    """Register tables of a bundle as temporary views named ``<prefix><name>``; returns the view names."""
+    registered = []
+    for name in names or list(tables):
+        view = f"{prefix}{name}"
+        tables[name].createOrReplaceTempView(view)
+        registered.append(view)
+    return registered
+
+
+def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str, names: list[str] | None = None) -> DataFrame:
+    """Run Spark SQL over the tables of a bundle, each visible as a view under its own name."""
+    register_views(tables, names)
+    return spark.sql(text)

@@ -150,3 +150,11 @@ def test_cleaned_tables_pass_every_check(spark):
         *[F.col(c).cast("double") if c.startswith("product_") and c not in ("product_id", "product_category_name")
           else F.col(c) for c in cleaned["products"].columns]),
         "product_category_name_translation": cleaned["product_category_name_translation"]}).count() == 0
+
+
+def test_sql_over_a_bundle(spark):
+    from feira.sources.marketplace import run_sql
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    got = run_sql(spark, t, "SELECT COUNT(*) AS n FROM order_items", ["order_items"]).first().n
+    assert got == t["order_items"].count()
