@@ -236,8 +236,15 @@ FROM w WHERE pc < lc
 """
 
 
-def voucher_allocation(t: T) -> DataFrame:
-    """Each delivered order's unpaid remainder split among its sellers by their share of the order."""
+# Voucher shares are also kept as exact integers in units of 1e-12 cents, so
+# per-seller sums and means do not depend on the order of floating-point adds.
+SHARE_UNITS_PER_CENT = 10**12
+RATE_UNITS = 10**18
+
+
+def _voucher_shares(t: T) -> DataFrame:
+    """Per (order, seller) of a delivered order with an unpaid remainder: the order's
+    discount and expected total and the seller's part of it, all in cents."""
     line_total = cents("price") + cents("freight_value")
     per_seller = t["order_items"].groupBy("order_id", "seller_id").agg(
         F.sum(line_total).alias("seller_cents")
@@ -255,10 +262,27 @@ def voucher_allocation(t: T) -> DataFrame:
         .select("order_id", "expected", (F.col("expected") - F.col("paid")).alias("discount"))
         .where(F.col("discount") > 0)
     )
+    return per_seller.join(discounts, "order_id")
+
+
+def _share_units(shares: DataFrame) -> Column:
+    """The seller's share of the discount in 1e-12 cents, rounded half away from zero."""
+    d = F.col("discount").cast("decimal(38,0)")
+    return div_half_up(d * F.col("seller_cents") * SHARE_UNITS_PER_CENT, F.col("expected"))
+
+
+def _share_rate_units(shares: DataFrame) -> Column:
+    """share / seller total (= discount / expected) in 1e-18, null when the seller total is 0."""
+    d = F.col("discount").cast("decimal(38,0)")
+    return F.when(F.col("seller_cents") != 0, div_half_up(d * RATE_UNITS, F.col("expected")))
+
+
+def voucher_allocation(t: T) -> DataFrame:
+    """Each delivered order's unpaid remainder split among its sellers by their share of the order."""
     share = (
         F.col("discount").cast("double") * F.col("seller_cents").cast("double") / F.col("expected").cast("double") / 100
     )
-    return per_seller.join(discounts, "order_id").select(
+    return _voucher_shares(t).select(
         "seller_id",
         "order_id",
         share.alias("seller_discount_value"),
@@ -392,7 +416,8 @@ PRICE_VS_FREIGHT_SQL = """
 SELECT COUNT(*) AS items_total, COUNT(*) FILTER (WHERE price = freight_value) AS price_eq_freight,
        COUNT(*) FILTER (WHERE price > freight_value) AS price_gt_freight,
        COUNT(*) FILTER (WHERE price < freight_value) AS price_lt_freight,
-       AVG(price - freight_value) AS avg_price_minus_freight
+       SUM(CAST(ROUND(price * 100) AS BIGINT) - CAST(ROUND(freight_value * 100) AS BIGINT))
+         / COUNT(price - freight_value) / 100 AS avg_price_minus_freight
 FROM order_items
 """
 
@@ -447,34 +472,51 @@ ORDER BY avg_discount_rate DESC, seller_id LIMIT 20
 
 
 def top_voucher_sellers(t: T, k: int = 20) -> DataFrame:
-    """Sellers with the most orders carrying an unpaid remainder."""
-    va = voucher_allocation(t)
-    rate = F.col("seller_discount_value") / F.col("seller_order_total").cast("double")
-    m = va.groupBy("seller_id").agg(
+    """Sellers with the most orders carrying an unpaid remainder.
+
+    Amounts and rates are summed as exact integers (see ``SHARE_UNITS_PER_CENT``)
+    and rounded half away from zero once, per seller.
+    """
+    shares = _voucher_shares(t)
+    units = _share_units(shares)
+    rate_units = _share_rate_units(shares)
+    m = shares.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("discounted_orders"),
-        F.avg("seller_discount_value").alias("avg_v"),
-        F.sum("seller_discount_value").alias("sum_v"),
-        F.avg(rate).alias("avg_rate"),
+        F.sum(units).alias("u"),
+        F.count(units).alias("n"),
+        F.sum(rate_units).alias("ru"),
+        F.count(rate_units).alias("rn"),
     )
+    brl = SHARE_UNITS_PER_CENT * 100
     return (
         m.select(
             "seller_id",
             "discounted_orders",
-            F.round("avg_v", 2).cast("decimal(18,2)").alias("avg_discount_amount"),
-            F.round("sum_v", 2).cast("decimal(18,2)").alias("total_discount_amount"),
-            F.round("avg_rate", 4).cast("decimal(6,4)").alias("avg_discount_rate"),
+            ratio_half_up(F.col("u"), F.col("n").cast("decimal(38,0)") * brl, 2, 18).alias("avg_discount_amount"),
+            ratio_half_up(F.col("u"), F.lit(brl), 2, 18).alias("total_discount_amount"),
+            ratio_half_up(F.col("ru"), F.col("rn").cast("decimal(38,0)") * RATE_UNITS, 4, 6).alias("avg_discount_rate"),
         )
         .orderBy(F.desc("discounted_orders"), F.desc_nulls_last("avg_discount_rate"), "seller_id")
         .limit(k)
     )
 
 
+VOUCHER_SHARES_SQL = VOUCHER_ALLOCATION_SQL.replace(
+    "CAST(ps.sc / 100 AS DECIMAL(18,2)) AS seller_order_total",
+    "CAST(ps.sc / 100 AS DECIMAL(18,2)) AS seller_order_total, ps.sc, d.discount, d.expected, "
+    "(2 * d.discount::HUGEINT * ps.sc * 1000000000000 + d.expected) // (2 * d.expected) AS units, "
+    "CASE WHEN ps.sc <> 0 THEN (2 * d.discount::HUGEINT * 1000000000000000000 + d.expected) "
+    "// (2 * d.expected) END AS rate_units",
+)
+
 TOP_VOUCHER_SELLERS_SQL = (
-    "WITH va AS (" + VOUCHER_ALLOCATION_SQL + """)
+    "WITH va AS (" + VOUCHER_SHARES_SQL + """)
 SELECT seller_id, COUNT(DISTINCT order_id) AS discounted_orders,
-       CAST(ROUND(AVG(seller_discount_value), 2) AS DECIMAL(18,2)) AS avg_discount_amount,
-       CAST(ROUND(SUM(seller_discount_value), 2) AS DECIMAL(18,2)) AS total_discount_amount,
-       CAST(ROUND(AVG(seller_discount_value / seller_order_total::DOUBLE), 4) AS DECIMAL(6,4)) AS avg_discount_rate
+       CAST(((2 * SUM(units) + COUNT(units)::HUGEINT * 1000000000000) // (2 * COUNT(units)::HUGEINT * 1000000000000)) / 100
+            AS DECIMAL(18,2)) AS avg_discount_amount,
+       CAST(((2 * SUM(units) + 1000000000000) // 2000000000000) / 100 AS DECIMAL(18,2)) AS total_discount_amount,
+       CAST(((2 * SUM(rate_units) + COUNT(rate_units)::HUGEINT * 100000000000000)
+            // (2 * COUNT(rate_units)::HUGEINT * 100000000000000)) / 10000 AS DECIMAL(6,4)) AS avg_discount_rate
 FROM va GROUP BY seller_id
 ORDER BY discounted_orders DESC, avg_discount_rate DESC, seller_id LIMIT 20
 """
@@ -565,23 +607,27 @@ ORDER BY revenue_loss_rate DESC, sm.seller_id LIMIT 10
 
 
 def voucher_effectiveness(t: T, k: int = 10) -> DataFrame:
-    """Sellers giving away the largest share of sales through unpaid remainders, with review score."""
-    va = voucher_allocation(t)
-    m = va.groupBy("seller_id").agg(
+    """Sellers giving away the largest share of sales through unpaid remainders, with review score.
+
+    The total given away is an exact integer sum of the shares, so it is the
+    same whatever order the rows are added in.
+    """
+    shares = _voucher_shares(t)
+    m = shares.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("discounted_orders"),
-        F.sum(cents("seller_order_total")).alias("sales_c"),
-        F.sum("seller_discount_value").alias("total_discount_value"),
+        F.sum("seller_cents").alias("sales_c"),
+        F.sum(_share_units(shares)).alias("u"),
     )
-    shares = va.select("order_id", "seller_id", F.lit(1).alias("w"))
-    score = _score_per_seller(shares, _reviews_per_order(t))
-    rate = F.round(F.col("total_discount_value") / (F.col("sales_c") / 100), 4).cast("decimal(6,4)")
+    weights = shares.select("order_id", "seller_id", F.lit(1).alias("w"))
+    score = _score_per_seller(weights, _reviews_per_order(t))
+    rate = ratio_half_up(F.col("u"), F.col("sales_c").cast("decimal(38,0)") * SHARE_UNITS_PER_CENT, 4, 6)
     return (
         m.join(score, "seller_id")
         .select(
             "seller_id",
             "discounted_orders",
             from_cents("sales_c", 18).alias("total_sales_value"),
-            "total_discount_value",
+            (F.col("u").cast("double") / float(SHARE_UNITS_PER_CENT * 100)).alias("total_discount_value"),
             rate.alias("avg_discount_rate"),
             rate.alias("revenue_loss_rate"),
             (F.col("score_sum") / F.col("score_n")).alias("avg_review_score"),
@@ -592,19 +638,20 @@ def voucher_effectiveness(t: T, k: int = 10) -> DataFrame:
 
 
 VOUCHER_EFFECTIVENESS_SQL = (
-    "WITH va AS (" + VOUCHER_ALLOCATION_SQL + """),
+    "WITH va AS (" + VOUCHER_SHARES_SQL + """),
 sm AS (
-  SELECT seller_id, COUNT(DISTINCT order_id) AS discounted_orders, SUM(seller_order_total) AS total_sales_value,
-         SUM(seller_discount_value) AS total_discount_value
+  SELECT seller_id, COUNT(DISTINCT order_id) AS discounted_orders, SUM(sc) AS sales_c, SUM(units) AS u
   FROM va GROUP BY seller_id
 ), sr AS (
   SELECT va.seller_id, AVG(r.review_score) AS avg_review_score
   FROM va JOIN order_reviews r ON r.order_id = va.order_id GROUP BY va.seller_id
 )
-SELECT sm.seller_id, sm.discounted_orders, CAST(sm.total_sales_value AS DECIMAL(18,2)) AS total_sales_value,
-       sm.total_discount_value,
-       CAST(ROUND(sm.total_discount_value / sm.total_sales_value::DOUBLE, 4) AS DECIMAL(6,4)) AS avg_discount_rate,
-       CAST(ROUND(sm.total_discount_value / sm.total_sales_value::DOUBLE, 4) AS DECIMAL(6,4)) AS revenue_loss_rate,
+SELECT sm.seller_id, sm.discounted_orders, CAST(sm.sales_c / 100 AS DECIMAL(18,2)) AS total_sales_value,
+       sm.u::DOUBLE / 100000000000000 AS total_discount_value,
+       CAST(((20000 * sm.u + sm.sales_c * 1000000000000) // (2 * sm.sales_c * 1000000000000)) / 10000 AS DECIMAL(6,4))
+         AS avg_discount_rate,
+       CAST(((20000 * sm.u + sm.sales_c * 1000000000000) // (2 * sm.sales_c * 1000000000000)) / 10000 AS DECIMAL(6,4))
+         AS revenue_loss_rate,
        sr.avg_review_score
 FROM sm JOIN sr ON sm.seller_id = sr.seller_id
 ORDER BY avg_discount_rate DESC, sm.seller_id LIMIT 10
