@@ -22,12 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import cents, div_half_up, from_cents, ratio_half_up
+from feira.functions.timestamps import DAY_SECONDS, epoch_seconds
 
 T = Mapping[str, DataFrame]
 
-DAY_SECONDS = 24 * 60 * 60
-
-
 def _delivered(t: T) -> DataFrame:
     orders = t["order_headers"]
     return orders.where(F.lower("order_status") == "delivered").select("order_id")
@@ -171,13 +169,6 @@ WHERE l.pc < lp.lc
 """
 
 
-def _epoch_seconds(ts_text: Column) -> Column:
-    """Seconds since 1970-01-01 of a 'yyyy-MM-dd HH:mm:ss' text, independent of time zone."""
-    ts = F.to_timestamp_ntz(ts_text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * DAY_SECONDS + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-
-
 def list_price_trailing(t: T, days: int = 30) -> DataFrame:
     """Markdown lines against the product's highest price over ``days`` days up to the purchase.
 
@@ -192,7 +183,7 @@ def list_price_trailing(t: T, days: int = 30) -> DataFrame:
     """
     span = days * DAY_SECONDS
     orders = t["order_headers"].select(
-        "order_id", _epoch_seconds(F.col("order_purchase_timestamp")).alias("ts")
+        "order_id", epoch_seconds(F.col("order_purchase_timestamp")).alias("ts")
     ).where(F.col("ts").isNotNull())
     lines = _lines(t).join(orders, "order_id")
     per_instant = lines.groupBy("product_id", "ts").agg(F.max(cents("price")).alias("m"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import approx, categories, checks, cleaning, discounts, explore, freight, geo, payments
-from feira.operators import profiling, reviews
+from feira.operators import profiling, reviews, service
 from feira.plans import preparation, report, warehouse
 from feira.session import new_output_dir
 from feira.sources import csv as csv_io
@@ -206,6 +206,17 @@ def read_state_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_outlines(_t(spark, source_dir)["state_shapes"])
 
 
+# --- service quality ---------------------------------------------------------------
+
+
+def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.delivery_delay_by_state(_t(spark, source_dir))
+
+
+def repeat_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.repeat_buyers_by_state(_t(spark, source_dir))
+
+
 # --- text and approximate statistics ---------------------------------------------
 
 

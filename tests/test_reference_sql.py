@@ -3,7 +3,7 @@
 import pytest
 
 from feira import load_tables
-from feira.operators import categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling
+from feira.operators import categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling, service
 from oracle import assert_same_rows
 
 from conftest import data_dir
@@ -54,6 +54,8 @@ CASES = [
     (checks, "check_keys"),
     (profiling, "wide_order_table"),
     (profiling, "value_counts_report"),
+    (service, "delivery_delay_by_state"),
+    (service, "repeat_buyers_by_state"),
 ]
 
 # Ranked results whose order is part of the answer.
