@@ -32,7 +32,7 @@ def category_mix(
 
     Plan: orders are reduced to their segment (big city, other, or no city),
     lines are counted per (product, segment) right after the order join, and
-    only those counts meet products and the (broadcast, fixed-size) category
+    only those counts meet products and the (small, so broadcast by Spark) category
     dictionary.  The final frame has one row per category, so the segment
     totals are a window over a tiny frame.
     """
@@ -56,7 +56,7 @@ def category_mix(
         .groupBy("product_id", "segment")
         .agg(F.count("*").alias("n"))
     )
-    dictionary = F.broadcast(t["product_category_name_translation"])
+    dictionary = t["product_category_name_translation"]
     per_category = (
         per_product.join(t["products"].select("product_id", "product_category_name"), "product_id")
         .join(dictionary, "product_category_name")

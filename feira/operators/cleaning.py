@@ -57,23 +57,31 @@ def clean_geolocation(geo: DataFrame) -> DataFrame:
     """Drop exact repeats, fold accents, give each zip its most frequent city, title-case it.
 
     The most frequent city per zip is one aggregation (ties go to the
-    smallest spelling).  The per-zip table has at most one row per five-digit
-    prefix (100,000 rows whatever the data size), so it is broadcast back to
-    the rows and a hot zip never drives a skewed shuffle join.
+    smallest spelling), partially aggregated before its shuffle, so a hot zip
+    adds no skew there.  Joining it back is left to Spark's size checks: a
+    small per-zip table is broadcast, a large one is a sort-merge join whose
+    hot partitions adaptive execution splits.
     """
     folded = geo.dropDuplicates().withColumn("geolocation_city", fold_accents("geolocation_city"))
+    # Both sides read the same de-duplicated rows, and Spark reuses that
+    # shuffle only if neither side adds a filter below it.  So null cities are
+    # skipped through a null ordering (min_by ignores those rows), and the join
+    # is null-safe so that no not-null filter on the zip is inferred; rows
+    # without a zip get no city, as an ordinary join would give them.
+    city = F.col("geolocation_city")
     zip_city = (
-        folded.where(F.col("geolocation_city").isNotNull())
-        .groupBy("geolocation_zip_code_prefix", "geolocation_city")
+        folded.groupBy(F.col("geolocation_zip_code_prefix").alias("zip"), city)
         .agg(F.count("*").alias("n"))
-        .groupBy("geolocation_zip_code_prefix")
-        .agg(F.min_by("geolocation_city", F.struct(-F.col("n"), F.col("geolocation_city"))).alias("modal_city"))
+        .groupBy("zip")
+        .agg(F.min_by(city, F.when(city.isNotNull(), F.struct(-F.col("n"), city))).alias("modal_city"))
     )
-    return folded.join(F.broadcast(zip_city), "geolocation_zip_code_prefix", "left").select(
-        "geolocation_zip_code_prefix",
+    zip_col = folded["geolocation_zip_code_prefix"]
+    modal = F.when(zip_col.isNotNull(), title_case("modal_city"))
+    return folded.join(zip_city, zip_col.eqNullSafe(zip_city["zip"]), "left").select(
+        zip_col,
         "geolocation_lat",
         "geolocation_lng",
-        title_case("modal_city").alias("geolocation_city"),
+        modal.alias("geolocation_city"),
         "geolocation_state",
     )
 
@@ -86,8 +94,8 @@ def _city_by_zip(clean_geo: DataFrame) -> DataFrame:
 
 
 def _clean_party(df: DataFrame, clean_geo: DataFrame, zip_col: str, city_col: str) -> DataFrame:
-    # One row per five-digit zip prefix: bounded, so broadcast.
-    zips = F.broadcast(_city_by_zip(clean_geo).withColumn("matched", F.lit(True)))
+    # One row per zip prefix; Spark picks broadcast or sort-merge by its measured size.
+    zips = _city_by_zip(clean_geo).withColumn("matched", F.lit(True))
     joined = df.join(zips, df[zip_col] == zips["zip"], "left")
     city = F.when(F.col("matched"), F.col("zip_city")).otherwise(title_case(df[city_col]))
     return joined.select(*[city.alias(c) if c == city_col else df[c] for c in df.columns])

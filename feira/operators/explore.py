@@ -93,11 +93,11 @@ def _payment_cents_per_order(t: T) -> DataFrame:
 def payments_by_coordinate(t: T) -> DataFrame:
     """Payment total per geolocation point, counting a payment once per geolocation row of its zip.
 
-    Payments are summed per zip prefix first.  The per-zip totals have at most
-    one row per five-digit prefix (100,000 rows), a bound independent of the
-    data size, so they are broadcast and the large geolocation table is
-    streamed past them without a shuffle; the fan-out to points never
-    multiplies payment rows.
+    Payments are summed per zip prefix first, so the fan-out to points never
+    multiplies payment rows.  Spark's size checks choose the join: when the
+    per-zip totals are small they are broadcast and the large geolocation
+    table streams past them without a shuffle; otherwise it is a sort-merge
+    join whose hot zips adaptive execution splits.
     """
     per_zip = (
         _payment_cents_per_order(t)
@@ -115,7 +115,7 @@ def payments_by_coordinate(t: T) -> DataFrame:
         F.round("geolocation_lng", 6).alias("lng"),
     )
     return (
-        geo.join(F.broadcast(per_zip), "zip")
+        geo.join(per_zip, "zip")
         .groupBy("lat", "lng")
         .agg(from_cents(F.sum("zip_cents")).alias("total_payment"))
         .select(
@@ -309,7 +309,7 @@ def items_by_category(t: T) -> DataFrame:
     """
     per_product = t["order_items"].groupBy("product_id").agg(F.count("*").alias("n"))
     products = t["products"].select("product_id", "product_category_name")
-    dictionary = F.broadcast(t["product_category_name_translation"])
+    dictionary = t["product_category_name_translation"]
     return (
         per_product.join(products, "product_id")
         .join(dictionary, "product_category_name")

@@ -27,12 +27,13 @@ T = Mapping[str, DataFrame]
 def state_payment_map(t: T, cap: float = 2_000_000) -> DataFrame:
     """Every region outline with its state code, payment total and an intensity capped at ``cap``.
 
-    Outlines are a fixed set of 27 regions; payment totals are already one row
-    per state, so both sides of the join are small.
+    Payment totals are aggregated to one row per state before the join; the
+    join strategy is left to Spark's size checks (a small side is broadcast at
+    plan time or by adaptive execution, a large one stays a sort-merge join).
     """
     shapes = state_outlines(t["state_shapes"]).select("name", "code")
     totals = payments_by_state(t).where(F.col("state").isNotNull())
-    joined = shapes.join(F.broadcast(totals), shapes["code"] == totals["state"], "left")
+    joined = shapes.join(totals, shapes["code"] == totals["state"], "left")
     total = F.coalesce(F.col("total_payment"), F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)")
     return joined.select(
         "name",

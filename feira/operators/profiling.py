@@ -141,7 +141,7 @@ def wide_order_table(t: T) -> DataFrame:
         .join(t["order_items"], "order_id", "left")
         .join(t["sellers"], "seller_id", "left")
         .join(t["products"], "product_id", "left")
-        .join(F.broadcast(t["product_category_name_translation"]), "product_category_name", "left")
+        .join(t["product_category_name_translation"], "product_category_name", "left")
         .join(t["order_payments"], "order_id", "left")
         .join(t["order_reviews"], "order_id", "left")
         .select(*WIDE_COLUMNS)
