@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -95,7 +95,13 @@ def profile_frames(frames: Mapping[str, DataFrame], sample: int = 20) -> DataFra
     """
     names = list(frames)
     per_column = _union([_column_counts(frames[n], n) for n in names])
-    values = _union([_column_values(frames[n], n) for n in names]).distinct()
+    values = _union([_column_values(frames[n], n) for n in names])
+    return _with_distinct_values(per_column, values, sample)
+
+
+def _with_distinct_values(per_column: DataFrame, values: DataFrame, sample: int) -> DataFrame:
+    """Attach distinct counts and the smallest distinct values to per-column counts."""
+    values = values.distinct()
     n_unique = values.groupBy("table_name", "feature").agg(F.count("*").alias("n_unique"))
     rank = F.row_number().over(Window.partitionBy("table_name", "feature").orderBy("value"))
     smallest = (
@@ -148,19 +154,25 @@ def wide_order_table(t: T) -> DataFrame:
     )
 
 
-WIDE_COLUMNS = (
+# Columns of the wide order table, grouped by the part of the order they describe.
+HEADER_COLUMNS = (
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
     "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
     "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state",
+)
+LINE_COLUMNS = (
     "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value",
     "seller_zip_code_prefix", "seller_city", "seller_state",
     "product_category_name", "product_name_lenght", "product_description_lenght", "product_photos_qty",
     "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
     "product_category_name_english",
-    "payment_sequential", "payment_type", "payment_installments", "payment_value",
+)
+PAYMENT_COLUMNS = ("payment_sequential", "payment_type", "payment_installments", "payment_value")
+REVIEW_COLUMNS = (
     "review_id", "review_score", "review_comment_title", "review_comment_message",
     "review_creation_date", "review_answer_timestamp",
 )
+WIDE_COLUMNS = HEADER_COLUMNS + LINE_COLUMNS + PAYMENT_COLUMNS + REVIEW_COLUMNS
 
 WIDE_ORDER_TABLE_SQL = """
 SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
@@ -185,32 +197,176 @@ LEFT JOIN order_reviews r ON r.order_id = o.order_id
 """
 
 
-def profile_wide_order_table(t: T) -> DataFrame:
-    """Column profile of the wide order table (normally built from cleaned tables)."""
-    return profile_table(wide_order_table(t), "wide_order_table")
+def _wide_parts(t: T) -> tuple[DataFrame, dict[str, tuple[DataFrame, tuple[str, ...]]]]:
+    """The parts a wide row is made of: the order with its customer, and per order its
+    lines (with seller, product and English category), payments and reviews."""
+    orders = t["order_headers"].join(t["customers"], "customer_id", "left").select(*HEADER_COLUMNS)
+    lines = (
+        t["order_items"]
+        .join(t["sellers"], "seller_id", "left")
+        .join(t["products"], "product_id", "left")
+        .join(t["product_category_name_translation"], "product_category_name", "left")
+        .select("order_id", *LINE_COLUMNS)
+    )
+    sides = {
+        "line": (lines, LINE_COLUMNS),
+        "payment": (t["order_payments"].select("order_id", *PAYMENT_COLUMNS), PAYMENT_COLUMNS),
+        "review": (t["order_reviews"].select("order_id", *REVIEW_COLUMNS), REVIEW_COLUMNS),
+    }
+    return orders, sides
+
+
+def _numeric_columns(df: DataFrame) -> set[str]:
+    return {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+
+
+def _part_counts(df: DataFrame, cols: Sequence[str], keys: Sequence, name: str, distinct: bool) -> DataFrame:
+    """Per key: rows of one part, their null counts (negative and zero counts for
+    numeric columns) and, if asked, distinct rows of the part."""
+    numeric = _numeric_columns(df)
+    aggs = [F.count("*").alias(f"{name}__k")]
+    if distinct:
+        # A struct is never null, so rows holding nulls count as distinct rows too.
+        aggs.append(F.count_distinct(F.struct(*cols)).alias(f"{name}__d"))
+    for c in cols:
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
+        if c in numeric:
+            aggs.append(F.count_if(F.col(c) < 0).alias(f"{c}__neg"))
+            aggs.append(F.count_if(F.col(c) == 0).alias(f"{c}__zero"))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def _wide_counts(t: T, by: Sequence[Column] = (), distinct: bool = False) -> tuple[DataFrame, dict[str, str]]:
+    """Counts over the rows of :func:`wide_order_table` without building them.
+
+    An order with l lines, p payments and r reviews has max(l,1) x max(p,1) x
+    max(r,1) wide rows, and a line column is null in (its null lines, or 1 if
+    there are no lines) x max(p,1) x max(r,1) of them; likewise for every part.
+    So each part is counted per order (partially aggregated, so a hot order
+    costs nothing extra), the per-order counts are joined one to one, and the
+    products of counts are summed, grouped by ``by`` (expressions over the
+    order's columns).  Distinct wide rows of an order are the product of the
+    parts' distinct counts, because a wide row is one combination of parts and
+    rows of different orders differ in ``order_id``.
+
+    Returns the summed counts (``rows``, ``distinct_rows`` when asked, and
+    ``<column>__null``/``__neg``/``__zero``) and the data type of every column.
+    """
+    orders, sides = _wide_parts(t)
+    types = {f.name: f.dataType.simpleString() for f in orders.schema.fields}
+    numeric = _numeric_columns(orders)
+    by_names = [f"by{i}" for i in range(len(by))]
+    head = _part_counts(
+        orders, HEADER_COLUMNS, ["order_id", *[b.alias(n) for b, n in zip(by, by_names)]], "order", distinct
+    )
+    joined = head
+    for name, (frame, cols) in sides.items():
+        types.update({f.name: f.dataType.simpleString() for f in frame.schema.fields if f.name in cols})
+        numeric |= _numeric_columns(frame.select(*cols))
+        joined = joined.join(_part_counts(frame, cols, ["order_id"], name, distinct), "order_id", "left")
+
+    def rows_of(name):
+        k = F.coalesce(F.col(f"{name}__k"), F.lit(0))
+        return k, F.greatest(k, F.lit(1))
+
+    factor = {"order": F.col("order__k")}
+    present = {}
+    for name in sides:
+        present[name], factor[name] = rows_of(name)
+    parts = {"order": HEADER_COLUMNS, **{name: cols for name, (_, cols) in sides.items()}}
+
+    def others(name):
+        out = F.lit(1).cast("long")
+        for other, f in factor.items():
+            if other != name:
+                out = out * f
+        return out
+
+    sums = [F.sum(others("")).alias("rows")]
+    if distinct:
+        d = F.col("order__d")
+        for name in sides:
+            d = d * F.greatest(F.coalesce(F.col(f"{name}__d"), F.lit(0)), F.lit(1))
+        sums.append(F.sum(d).alias("distinct_rows"))
+    for name, cols in parts.items():
+        weight = others(name)
+        empty = present.get(name, F.lit(1)) == 0
+        for c in cols:
+            # A part without rows still gives one wide row, with nulls in its columns.
+            sums.append(F.sum(F.when(empty, 1).otherwise(F.col(f"{c}__null")) * weight).alias(f"{c}__null"))
+            if c in numeric:
+                for kind in ("neg", "zero"):
+                    sums.append(F.sum(F.when(empty, 0).otherwise(F.col(f"{c}__{kind}")) * weight).alias(f"{c}__{kind}"))
+    grouped = joined.groupBy(*by_names).agg(*sums) if by_names else joined.agg(*sums)
+    return grouped, types
+
+
+def profile_wide_order_table(t: T, sample: int = 20) -> DataFrame:
+    """Column profile of the wide order table (normally built from cleaned tables).
+
+    The same rows as :func:`profile_table` of :func:`wide_order_table`, computed
+    from per-order counts (see :func:`_wide_counts`) and from the distinct values
+    of each part, so the order x line x payment x review rows are never built.
+    """
+    counts, types = _wide_counts(t, distinct=True)
+    n = F.coalesce(F.col("rows"), F.lit(0))
+    zero = F.lit(0).cast("long")
+
+    def count(c, kind):
+        name = f"{c}__{kind}"
+        return F.coalesce(F.col(name), zero) if name in counts.columns else zero
+
+    per_column = counts.select(
+        F.lit("wide_order_table").alias("table_name"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("feature"),
+                        F.lit(types[c]).alias("data_type"),
+                        _pct(count(c, "null"), n).alias("null_pct"),
+                        _pct(count(c, "neg"), n).alias("neg_pct"),
+                        _pct(count(c, "zero"), n).alias("zero_pct"),
+                        (n - F.coalesce(F.col("distinct_rows"), zero)).cast("long").alias("duplicate"),
+                    )
+                    for c in WIDE_COLUMNS
+                ]
+            )
+        ),
+    )
+    # Every part row of an order that exists appears in at least one wide row,
+    # so the wide table's values are those of the parts of existing orders.
+    orders, sides = _wide_parts(t)
+    existing = orders.select("order_id")
+    values = _union(
+        [_column_values(orders, "wide_order_table")]
+        + [
+            _column_values(frame.join(existing, "order_id", "left_semi").select(*cols), "wide_order_table")
+            for frame, cols in sides.values()
+        ]
+    )
+    return _with_distinct_values(per_column, values, sample)
 
 
 def missingness_matrix(t: T) -> DataFrame:
     """Share of nulls per column of the wide order table, per purchase month ('yyyy-MM').
 
-    One aggregation per month counts the nulls of all 40 columns; the counts
-    are unpivoted to one row per (month, column).
+    Computed from per-order counts (see :func:`_wide_counts`), grouped by the
+    purchase month, without building the wide rows; the 40 null counts are
+    unpivoted to one row per (month, column).
     """
-    wide = wide_order_table(t)
-    purchase = F.col("order_purchase_timestamp")
-    bucket = F.substring(purchase.cast("string"), 1, 7)
-    agg = wide.groupBy(bucket.alias("bucket")).agg(
-        F.count("*").alias("rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(WIDE_COLUMNS)],
-    )
-    return agg.select(
-        "bucket",
+    bucket = F.substring(F.col("order_purchase_timestamp").cast("string"), 1, 7)
+    counts, _ = _wide_counts(t, by=[bucket])
+    return counts.select(
+        F.col("by0").alias("bucket"),
         "rows",
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), (F.col(f"n{i}") / F.col("rows")).alias("null_fraction"))
-                    for i, c in enumerate(WIDE_COLUMNS)
+                    F.struct(
+                        F.lit(c).alias("column_name"), (F.col(f"{c}__null") / F.col("rows")).alias("null_fraction")
+                    )
+                    for c in WIDE_COLUMNS
                 ]
             )
         ),
