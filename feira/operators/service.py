@@ -1,10 +1,10 @@
-"""Service quality and loyalty: late deliveries and repeat buyers per customer state."""
+"""Service quality and loyalty: late deliveries, repeat buyers and seller review trends."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import ratio_half_up
@@ -100,3 +100,74 @@ SELECT customer_state, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE orders > 1) AS
        CAST(ROUND(100.0 * COUNT(*) FILTER (WHERE orders > 1) / COUNT(*), 2) AS DECIMAL(6,2)) AS repeat_pct
 FROM p GROUP BY customer_state ORDER BY repeat_pct DESC
 """
+
+
+def _month_index(month):
+    """'yyyy-MM' text as a running month number (year x 12 + month); null if it is not one."""
+    year = F.substring(month, 1, 4).try_cast("int")
+    number = F.substring(month, 6, 2).try_cast("int")
+    return year * 12 + number
+
+
+def seller_review_trend(t: T) -> DataFrame:
+    """Per seller and review month: review count, mean score, and the change against the previous month.
+
+    A review counts for every seller with a line in its order (once per
+    seller, however many lines) in the month of its creation date ('yyyy-MM');
+    reviews without a score or a creation date are left out.  ``mean_score``
+    is rounded half away from zero to 4 places.  ``count_change`` and
+    ``score_change`` compare with the seller's previous calendar month and are
+    null when the seller had no scored review then.
+
+    Reviews are summed per (order, month) and lines reduced to distinct
+    (order, seller) pairs before the two meet, so an order with many reviews
+    or lines never multiplies rows; the per-seller window runs over monthly
+    totals only, at most one row per month.
+    """
+    month = F.substring(F.col("review_creation_date").cast("string"), 1, 7)
+    per_order = (
+        t["order_reviews"]
+        .where(F.col("review_score").isNotNull() & F.col("review_creation_date").isNotNull())
+        .groupBy("order_id", month.alias("month"))
+        .agg(F.count("*").alias("n"), F.sum("review_score").alias("s"))
+    )
+    sellers = t["order_items"].select("order_id", "seller_id").distinct()
+    monthly = (
+        per_order.join(sellers, "order_id")
+        .groupBy("seller_id", "month")
+        .agg(F.sum("n").alias("review_count"), F.sum("s").alias("score_sum"))
+        .withColumn("mean_score", ratio_half_up(F.col("score_sum"), F.col("review_count"), 4, 12))
+    )
+    w = Window.partitionBy("seller_id").orderBy("month")
+    follows = F.lag(_month_index(F.col("month"))).over(w) == _month_index(F.col("month")) - 1
+    return monthly.select(
+        "seller_id",
+        "month",
+        "review_count",
+        "mean_score",
+        F.when(follows, F.col("review_count") - F.lag("review_count").over(w)).alias("count_change"),
+        F.when(follows, F.col("mean_score") - F.lag("mean_score").over(w)).alias("score_change"),
+    )
+
+
+SELLER_REVIEW_TREND_SQL = """
+WITH r AS (
+  SELECT order_id, substr(CAST(review_creation_date AS VARCHAR), 1, 7) AS month,
+         COUNT(*) AS n, SUM(review_score) AS s
+  FROM order_reviews
+  WHERE review_score IS NOT NULL AND review_creation_date IS NOT NULL
+  GROUP BY 1, 2
+), os AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+m AS (
+  SELECT os.seller_id, r.month, SUM(r.n) AS review_count,
+         CAST(ROUND(SUM(r.s) * 1.0 / SUM(r.n), 4) AS DECIMAL(12,4)) AS mean_score,
+         TRY_CAST(substr(r.month, 1, 4) AS INTEGER) * 12 + TRY_CAST(substr(r.month, 6, 2) AS INTEGER) AS idx
+  FROM r JOIN os ON r.order_id = os.order_id
+  GROUP BY 1, 2
+)
+SELECT seller_id, month, review_count, mean_score,
+       CASE WHEN LAG(idx) OVER w = idx - 1 THEN review_count - LAG(review_count) OVER w END AS count_change,
+       CASE WHEN LAG(idx) OVER w = idx - 1 THEN mean_score - LAG(mean_score) OVER w END AS score_change
+FROM m
+WINDOW w AS (PARTITION BY seller_id ORDER BY month)
+"""

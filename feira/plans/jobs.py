@@ -217,6 +217,10 @@ def repeat_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return service.repeat_buyers_by_state(_t(spark, source_dir))
 
 
+def seller_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.seller_review_trend(_t(spark, source_dir))
+
+
 # --- text and approximate statistics ---------------------------------------------
 
 

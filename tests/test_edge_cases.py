@@ -196,3 +196,35 @@ def test_hotspot_with_null_total_has_no_intensity(spark):
     )
     rows = geo.payment_hotspots(t).collect()
     assert len(rows) == 2 and all(r.intensity is None and r.above_cap is False for r in rows)
+
+
+def test_seller_review_trend_months_and_sellers(spark):
+    from feira.operators import service
+
+    def rev(rid, oid, score, created):
+        return (rid, oid, score, None, None, created, created)
+
+    t = bundle(
+        spark,
+        order_items=[
+            item("o1", 1, "p", "s1", 10.0),
+            item("o1", 2, "p", "s1", 10.0),
+            item("o2", 1, "p", "s1", 10.0),
+            item("o2", 2, "p", "s2", 10.0),
+            item("o3", 1, "p", "s1", 10.0),
+        ],
+        order_reviews=[
+            rev("r1", "o1", 5, "2018-01-10 00:00:00"),
+            rev("r2", "o1", 4, "2018-01-20 00:00:00"),
+            rev("r3", "o2", 2, "2018-02-01 00:00:00"),
+            rev("r4", "o3", 3, "2018-04-01 00:00:00"),
+            rev("r5", "o3", None, "2018-04-02 00:00:00"),
+        ],
+    )
+    got = {(r.seller_id, r.month): r for r in service.seller_review_trend(t).collect()}
+    assert set(got) == {("s1", "2018-01"), ("s1", "2018-02"), ("s1", "2018-04"), ("s2", "2018-02")}
+    jan, feb, apr = got[("s1", "2018-01")], got[("s1", "2018-02")], got[("s1", "2018-04")]
+    assert (jan.review_count, jan.mean_score, jan.count_change, jan.score_change) == (2, Decimal("4.5000"), None, None)
+    assert (feb.review_count, feb.mean_score, feb.count_change, feb.score_change) == (1, Decimal("2.0000"), -1, Decimal("-2.5000"))
+    assert (apr.review_count, apr.count_change, apr.score_change) == (1, None, None)
+    assert got[("s2", "2018-02")].review_count == 1

@@ -56,6 +56,7 @@ CASES = [
     (profiling, "value_counts_report"),
     (service, "delivery_delay_by_state"),
     (service, "repeat_buyers_by_state"),
+    (service, "seller_review_trend"),
 ]
 
 # Ranked results whose order is part of the answer.
