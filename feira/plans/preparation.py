@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,37 +23,75 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _concurrently(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs from separate threads; results by name.
+
+    The scheduler then runs their stages side by side, so a small table's
+    stage does not leave the rest of the cluster idle.  All tasks finish
+    before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
     """Clean the nine raw tables and write them under ``out_dir``, in dependency order.
 
     Each cleaned table is written and read back before its dependants use
     it (geolocation before customers and sellers, products before the
     cascade, lines before orders, orders before payments and reviews), which
-    keeps every plan short and never recomputes an upstream step.  The raw
-    inputs are only read.
+    keeps every plan short and never recomputes an upstream step.  The three
+    independent chains (places, orders, dictionary), and tables within a
+    chain that depend only on what is already written, are written
+    concurrently.  The raw inputs are only read.
     """
     out = out_dir.rstrip("/")
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return _write(df, f"{out}/{name}")
+
+    def places() -> dict[str, DataFrame]:
+        geo = write("geolocation", C.clean_geolocation(raw["geolocation"]))
+        parties = _concurrently(
+            {
+                "customers": lambda: write("customers", C.clean_customers(raw["customers"], geo)),
+                "sellers": lambda: write("sellers", C.clean_sellers(raw["sellers"], geo)),
+            }
+        )
+        return {"geolocation": geo, **parties}
+
+    def orders() -> dict[str, DataFrame]:
+        products = write("products", C.clean_products(raw["products"]))
+        items = write(
+            "order_items",
+            C.clean_item_dates(raw["order_items"]).join(products.select("product_id"), "product_id", "left_semi"),
+        )
+        headers = write(
+            "order_headers",
+            C.clean_orders(raw["order_headers"]).join(items.select("order_id"), "order_id", "left_semi"),
+        )
+        kept = headers.select("order_id")
+        children = _concurrently(
+            {
+                "order_payments": lambda: write(
+                    "order_payments", C.clean_payments(raw["order_payments"]).join(kept, "order_id", "left_semi")
+                ),
+                "order_reviews": lambda: write(
+                    "order_reviews", C.clean_review_dates(raw["order_reviews"]).join(kept, "order_id", "left_semi")
+                ),
+            }
+        )
+        return {"products": products, "order_items": items, "order_headers": headers, **children}
+
+    def dictionary() -> dict[str, DataFrame]:
+        name = "product_category_name_translation"
+        return {name: write(name, C.complete_translations(raw[name]))}
+
     done: dict[str, DataFrame] = {}
-    done["geolocation"] = _write(C.clean_geolocation(raw["geolocation"]), f"{out}/geolocation")
-    done["customers"] = _write(C.clean_customers(raw["customers"], done["geolocation"]), f"{out}/customers")
-    done["sellers"] = _write(C.clean_sellers(raw["sellers"], done["geolocation"]), f"{out}/sellers")
-    done["products"] = _write(C.clean_products(raw["products"]), f"{out}/products")
-    items = C.clean_item_dates(raw["order_items"]).join(done["products"].select("product_id"), "product_id", "left_semi")
-    done["order_items"] = _write(items, f"{out}/order_items")
-    orders = C.clean_orders(raw["order_headers"]).join(done["order_items"].select("order_id"), "order_id", "left_semi")
-    done["order_headers"] = _write(orders, f"{out}/order_headers")
-    kept = done["order_headers"].select("order_id")
-    done["order_payments"] = _write(
-        C.clean_payments(raw["order_payments"]).join(kept, "order_id", "left_semi"), f"{out}/order_payments"
-    )
-    done["order_reviews"] = _write(
-        C.clean_review_dates(raw["order_reviews"]).join(kept, "order_id", "left_semi"), f"{out}/order_reviews"
-    )
-    done["product_category_name_translation"] = _write(
-        C.complete_translations(raw["product_category_name_translation"]),
-        f"{out}/product_category_name_translation",
-    )
-    return Tables(spark, None, done)
+    for part in _concurrently({"places": places, "orders": orders, "dictionary": dictionary}).values():
+        done.update(part)
+    return Tables(spark, None, {name: done[name] for name in MARKETPLACE_TABLES})
 
 
 def row_counts(before: T, after: T, names=MARKETPLACE_TABLES, labels=("rows_in", "rows_out")) -> DataFrame:
