@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from feira.functions.frames import metrics_by_table
 from feira.operators import cleaning as C
 from feira.operators.categories import category_mix, delivered_exact
 from feira.operators.checks import check_keys
+from feira.plans.parallel import concurrently
 from feira.plans.warehouse import DEFAULT_DATABASE, ValidationError, load_warehouse
 from feira.sources.marketplace import MARKETPLACE_TABLES, Tables
 
@@ -23,18 +23,6 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _concurrently(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
-    """Run independent Spark jobs from separate threads; results by name.
-
-    The scheduler then runs their stages side by side, so a small table's
-    stage does not leave the rest of the cluster idle.  All tasks finish
-    before the first error, if any, is raised.
-    """
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-    return {name: future.result() for name, future in futures.items()}
-
-
 def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
     """Clean the nine raw tables and write them under ``out_dir``, in dependency order.
 
@@ -53,7 +41,7 @@ def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
 
     def places() -> dict[str, DataFrame]:
         geo = write("geolocation", C.clean_geolocation(raw["geolocation"]))
-        parties = _concurrently(
+        parties = concurrently(
             {
                 "customers": lambda: write("customers", C.clean_customers(raw["customers"], geo)),
                 "sellers": lambda: write("sellers", C.clean_sellers(raw["sellers"], geo)),
@@ -72,7 +60,7 @@ def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
             C.clean_orders(raw["order_headers"]).join(items.select("order_id"), "order_id", "left_semi"),
         )
         kept = headers.select("order_id")
-        children = _concurrently(
+        children = concurrently(
             {
                 "order_payments": lambda: write(
                     "order_payments", C.clean_payments(raw["order_payments"]).join(kept, "order_id", "left_semi")
@@ -89,7 +77,7 @@ def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
         return {name: write(name, C.complete_translations(raw[name]))}
 
     done: dict[str, DataFrame] = {}
-    for part in _concurrently({"places": places, "orders": orders, "dictionary": dictionary}).values():
+    for part in concurrently({"places": places, "orders": orders, "dictionary": dictionary}).values():
         done.update(part)
     return Tables(spark, None, {name: done[name] for name in MARKETPLACE_TABLES})
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators import categories, discounts, explore, freight, payments
+from feira.plans.parallel import concurrently
 
 T = Mapping[str, DataFrame]
 
@@ -42,20 +43,28 @@ ANALYSES: dict[str, Callable[[T], DataFrame]] = {
 }
 
 
-def analysis_report(spark: SparkSession, t: T, out_dir: str) -> DataFrame:
+def analysis_report(spark: SparkSession, t: T, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Run every analysis on ``t`` and write each result as a Parquet table under ``out_dir``.
 
-    Column names and order are kept.  Any failing analysis fails the run.
-    Returns one row per analysis with the rows of its written result.
+    Column names and order are kept.  Up to ``parallel_jobs`` analyses are
+    written at the same time; any failing analysis fails the run.  Returns
+    one row per analysis with the rows of its written result.
     """
     out = out_dir.rstrip("/")
-    parts = []
-    for name, analysis in ANALYSES.items():
-        path = f"{out}/{name}"
-        analysis(t).write.mode("errorifexists").parquet(path)
-        parts.append(
-            spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("analysis"), "rows")
-        )
+
+    def write(name: str, analysis: Callable[[T], DataFrame]) -> Callable[[], str]:
+        def run() -> str:
+            path = f"{out}/{name}"
+            analysis(t).write.mode("errorifexists").parquet(path)
+            return path
+
+        return run
+
+    paths = concurrently({name: write(name, a) for name, a in ANALYSES.items()}, parallel_jobs)
+    parts = [
+        spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("analysis"), "rows")
+        for name, path in paths.items()
+    ]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

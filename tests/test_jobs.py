@@ -110,3 +110,24 @@ def test_incremental_load_counts_distinct_keys_and_rejects_null_keys(spark, tmp_
     assert (second.rows_in_warehouse, second.rows_rejected) == (2, 1)
     merged = incremental_load.read_merged(spark, "order_payments", f"{run}/wh/order_payments")
     assert merged.where(F.col("order_id") == "o2").first().payment_value == 6.0
+
+
+def test_concurrent_jobs_keep_names_and_raise_after_all_finish():
+    from feira.plans.parallel import concurrently
+
+    finished = []
+
+    def ok(n):
+        def run():
+            finished.append(n)
+            return n * 2
+
+        return run
+
+    def fail():
+        raise ValueError("boom")
+
+    assert concurrently({"a": ok(1), "b": ok(2)}) == {"a": 2, "b": 4}
+    with pytest.raises(ValueError):
+        concurrently({"x": fail, "y": ok(3)}, max_workers=1)
+    assert 3 in finished
