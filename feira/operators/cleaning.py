@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions.text import fold_accents, is_invalid_city, title_case
+from feira.functions.text import ACCENTED, FOLDED, fold_accents, is_invalid_city, title_case
 
 T = Mapping[str, DataFrame]
 
@@ -321,3 +321,105 @@ def clean_all(t: T) -> dict[str, DataFrame]:
         "products": products,
         **pruned,
     }
+
+
+# --- reference SQL of the cleaning rules (DuckDB dialect) ---------------------
+
+
+def _title_case_sql(expr: str) -> str:
+    """SQL for :func:`feira.functions.text.title_case`: a character is upper-cased when it is
+    the first one or follows a non-letter, lower-cased otherwise."""
+
+    def ch(k: str) -> str:
+        return f"substr({expr}, {k}, 1)"
+
+    return (
+        f"array_to_string(list_transform(range(1, length({expr}) + 1), lambda i: CASE WHEN i = 1 OR NOT "
+        f"regexp_matches({ch('i - 1')}, '\\p{{L}}') THEN upper({ch('i')}) ELSE lower({ch('i')}) END), '')"
+    )
+
+
+CLEAN_PAYMENTS_SQL = f"""
+SELECT order_id, payment_sequential, {_title_case_sql("replace(payment_type, '_', ' ')")} AS payment_type,
+       payment_installments, payment_value
+FROM order_payments
+WHERE NOT (coalesce(payment_installments = 0, false)
+           OR coalesce(payment_value = 0 AND payment_type = 'not_defined', false))
+"""
+
+CLEAN_PRODUCTS_SQL = """
+SELECT product_id, product_category_name,
+       CAST(product_name_lenght AS SMALLINT) AS product_name_lenght,
+       CAST(product_description_lenght AS INTEGER) AS product_description_lenght,
+       CAST(product_photos_qty AS SMALLINT) AS product_photos_qty,
+       CAST(product_weight_g AS INTEGER) AS product_weight_g,
+       CAST(product_length_cm AS SMALLINT) AS product_length_cm,
+       CAST(product_height_cm AS SMALLINT) AS product_height_cm,
+       CAST(product_width_cm AS SMALLINT) AS product_width_cm
+FROM products
+WHERE product_id IS NOT NULL AND product_category_name IS NOT NULL AND product_name_lenght IS NOT NULL
+  AND product_description_lenght IS NOT NULL AND product_photos_qty IS NOT NULL
+  AND product_weight_g IS NOT NULL AND product_length_cm IS NOT NULL AND product_height_cm IS NOT NULL
+  AND product_width_cm IS NOT NULL AND product_weight_g <> 0
+"""
+
+CLEAN_ORDER_FIELDS_SQL = f"""
+SELECT order_id, customer_id, {_title_case_sql("order_status")} AS order_status,
+       strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS order_purchase_timestamp,
+       strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') AS order_approved_at,
+       strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') AS order_delivered_carrier_date,
+       strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') AS order_delivered_customer_date,
+       strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') AS order_estimated_delivery_date
+FROM order_headers
+"""
+
+# Geolocation after de-duplication and accent folding (f), the modal city of each zip (m)
+# and every zip of the cleaned table with its title-cased city (z).
+_CLEAN_GEO_CTES = f"""
+d AS (SELECT DISTINCT * FROM geolocation),
+f AS (
+  SELECT geolocation_zip_code_prefix AS zip, geolocation_lat AS lat, geolocation_lng AS lng,
+         translate(geolocation_city, '{ACCENTED}', '{FOLDED}') AS city, geolocation_state AS state
+  FROM d
+),
+n AS (SELECT zip, city, COUNT(*) AS n FROM f WHERE city IS NOT NULL GROUP BY 1, 2),
+m AS (
+  SELECT zip, city FROM (
+    SELECT zip, city, row_number() OVER (PARTITION BY zip ORDER BY n DESC, city) AS r FROM n
+  ) WHERE r = 1
+),
+z AS (SELECT DISTINCT f.zip, {_title_case_sql("m.city")} AS city FROM f LEFT JOIN m ON f.zip = m.zip)
+"""
+
+CLEAN_GEOLOCATION_SQL = f"""
+WITH {_CLEAN_GEO_CTES}
+SELECT f.zip AS geolocation_zip_code_prefix, f.lat AS geolocation_lat, f.lng AS geolocation_lng,
+       {_title_case_sql("m.city")} AS geolocation_city, f.state AS geolocation_state
+FROM f LEFT JOIN m ON f.zip = m.zip
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+WITH {_CLEAN_GEO_CTES}
+SELECT c.customer_id, c.customer_unique_id, c.customer_zip_code_prefix,
+       CASE WHEN z.zip IS NOT NULL THEN z.city ELSE {_title_case_sql("c.customer_city")} END AS customer_city,
+       c.customer_state
+FROM customers c LEFT JOIN z ON c.customer_zip_code_prefix = z.zip
+"""
+
+CLEAN_SELLERS_SQL = f"""
+WITH {_CLEAN_GEO_CTES}
+SELECT s.seller_id, s.seller_zip_code_prefix,
+       CASE WHEN z.zip IS NOT NULL THEN z.city ELSE {_title_case_sql("s.seller_city")} END AS seller_city,
+       s.seller_state
+FROM sellers s LEFT JOIN z ON s.seller_zip_code_prefix = z.zip
+"""
+
+COMPLETE_TRANSLATIONS_SQL = (
+    "SELECT product_category_name, product_category_name_english FROM product_category_name_translation\n"
+    "UNION ALL\n"
+    "SELECT a.product_category_name, a.product_category_name_english FROM (VALUES "
+    + ", ".join(f"('{k}', '{v}')" for k, v in MISSING_TRANSLATIONS)
+    + ") a(product_category_name, product_category_name_english)\n"
+    "WHERE NOT EXISTS (SELECT 1 FROM product_category_name_translation t "
+    "WHERE t.product_category_name = a.product_category_name)\n"
+)

@@ -4,6 +4,7 @@ import pytest
 
 from feira import load_tables
 from feira.operators import categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling, service
+from feira.plans import jobs
 from oracle import assert_same_rows
 
 from conftest import data_dir
@@ -76,3 +77,22 @@ def test_payment_anomalies_match_reference_sql(spark, folder):
     source = data_dir(folder)
     result = cleaning.payment_anomalies(load_tables(spark, source)["order_payments"])
     assert_same_rows(result, source, cleaning.PAYMENT_ANOMALIES_SQL)
+
+
+CLEANING_JOBS = [
+    "clean_payments",
+    "clean_products",
+    "clean_order_fields",
+    "clean_geolocation",
+    "clean_customers",
+    "clean_sellers",
+    "complete_translations",
+]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", CLEANING_JOBS)
+def test_cleaning_job_matches_reference_sql(spark, folder, name):
+    source = data_dir(folder)
+    result = getattr(jobs, name)(spark, source)
+    assert_same_rows(result, source, getattr(cleaning, name.upper() + "_SQL"))
