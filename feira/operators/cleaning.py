@@ -347,7 +347,13 @@ WHERE NOT (coalesce(payment_installments = 0, false)
            OR coalesce(payment_value = 0 AND payment_type = 'not_defined', false))
 """
 
-CLEAN_PRODUCTS_SQL = """
+# Products kept by the clean-up: no null in any column and a weight other than 0.
+KEPT_PRODUCTS_SQL_CONDITION = """product_id IS NOT NULL AND product_category_name IS NOT NULL
+  AND product_name_lenght IS NOT NULL AND product_description_lenght IS NOT NULL
+  AND product_photos_qty IS NOT NULL AND product_weight_g IS NOT NULL AND product_length_cm IS NOT NULL
+  AND product_height_cm IS NOT NULL AND product_width_cm IS NOT NULL AND product_weight_g <> 0"""
+
+CLEAN_PRODUCTS_SQL = f"""
 SELECT product_id, product_category_name,
        CAST(product_name_lenght AS SMALLINT) AS product_name_lenght,
        CAST(product_description_lenght AS INTEGER) AS product_description_lenght,
@@ -357,10 +363,7 @@ SELECT product_id, product_category_name,
        CAST(product_height_cm AS SMALLINT) AS product_height_cm,
        CAST(product_width_cm AS SMALLINT) AS product_width_cm
 FROM products
-WHERE product_id IS NOT NULL AND product_category_name IS NOT NULL AND product_name_lenght IS NOT NULL
-  AND product_description_lenght IS NOT NULL AND product_photos_qty IS NOT NULL
-  AND product_weight_g IS NOT NULL AND product_length_cm IS NOT NULL AND product_height_cm IS NOT NULL
-  AND product_width_cm IS NOT NULL AND product_weight_g <> 0
+WHERE {KEPT_PRODUCTS_SQL_CONDITION}
 """
 
 CLEAN_ORDER_FIELDS_SQL = f"""
@@ -423,3 +426,15 @@ COMPLETE_TRANSLATIONS_SQL = (
     "WHERE NOT EXISTS (SELECT 1 FROM product_category_name_translation t "
     "WHERE t.product_category_name = a.product_category_name)\n"
 )
+
+_INVALID_CITY_SQL = "regexp_matches({}, '[^a-zA-Z0-9\\s''+\\-]')"
+
+INVALID_CITY_NAMES_AFTER_CLEANING_SQL = f"""
+WITH gl AS ({CLEAN_GEOLOCATION_SQL}), cc AS ({CLEAN_CUSTOMERS_SQL}), cs AS ({CLEAN_SELLERS_SQL})
+SELECT 'customers' AS table_name, customer_city AS city, COUNT(*) AS rows FROM cc
+WHERE {_INVALID_CITY_SQL.format("customer_city")} GROUP BY 2
+UNION ALL
+SELECT 'sellers', seller_city, COUNT(*) FROM cs WHERE {_INVALID_CITY_SQL.format("seller_city")} GROUP BY 2
+UNION ALL
+SELECT 'geolocation', geolocation_city, COUNT(*) FROM gl WHERE {_INVALID_CITY_SQL.format("geolocation_city")} GROUP BY 2
+"""

@@ -13,7 +13,7 @@ from feira.operators.categories import category_mix, delivered_exact
 from feira.operators.checks import check_keys
 from feira.plans.parallel import concurrently
 from feira.plans.warehouse import DEFAULT_DATABASE, ValidationError, load_warehouse
-from feira.sources.marketplace import MARKETPLACE_TABLES, Tables
+from feira.sources.marketplace import MARKETPLACE_TABLES, RAW_DDL, Tables
 
 T = Mapping[str, DataFrame]
 
@@ -129,3 +129,53 @@ def raw_to_category_mix(spark: SparkSession, raw: T, out_dir: str, min_items: in
     if bad:
         raise ValidationError(bad)
     return category_mix(cleaned, min_items=min_items, is_delivered=delivered_exact)
+
+
+# --- reference SQL of the preparation runs (DuckDB dialect) ------------------
+
+# Lines of kept products (ki) and orders that keep a line (ko).
+_CASCADE_CTES = f"""
+kp AS (SELECT product_id FROM products WHERE {C.KEPT_PRODUCTS_SQL_CONDITION}),
+ki AS (SELECT * FROM order_items WHERE product_id IN (SELECT product_id FROM kp)),
+ko AS (SELECT * FROM order_headers WHERE order_id IN (SELECT order_id FROM ki))
+"""
+
+CASCADE_PRUNE_SQL = f"""
+WITH {_CASCADE_CTES}
+SELECT 'order_items' AS table_name, (SELECT COUNT(*) FROM order_items) AS rows_before,
+       (SELECT COUNT(*) FROM ki) AS rows_after
+UNION ALL SELECT 'order_headers', (SELECT COUNT(*) FROM order_headers), (SELECT COUNT(*) FROM ko)
+UNION ALL SELECT 'order_payments', (SELECT COUNT(*) FROM order_payments),
+       (SELECT COUNT(*) FROM order_payments WHERE order_id IN (SELECT order_id FROM ko))
+UNION ALL SELECT 'order_reviews', (SELECT COUNT(*) FROM order_reviews),
+       (SELECT COUNT(*) FROM order_reviews WHERE order_id IN (SELECT order_id FROM ko))
+"""
+
+CLEAN_MARKETPLACE_SQL = f"""
+WITH {_CASCADE_CTES},
+cp AS ({C.CLEAN_PAYMENTS_SQL}),
+tr AS ({C.COMPLETE_TRANSLATIONS_SQL})
+SELECT 'geolocation' AS table_name, (SELECT COUNT(*) FROM geolocation) AS rows_in,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM geolocation)) AS rows_out
+UNION ALL SELECT 'customers', (SELECT COUNT(*) FROM customers), (SELECT COUNT(*) FROM customers)
+UNION ALL SELECT 'sellers', (SELECT COUNT(*) FROM sellers), (SELECT COUNT(*) FROM sellers)
+UNION ALL SELECT 'product_category_name_translation', (SELECT COUNT(*) FROM product_category_name_translation),
+       (SELECT COUNT(*) FROM tr)
+UNION ALL SELECT 'products', (SELECT COUNT(*) FROM products), (SELECT COUNT(*) FROM kp)
+UNION ALL SELECT 'order_headers', (SELECT COUNT(*) FROM order_headers), (SELECT COUNT(*) FROM ko)
+UNION ALL SELECT 'order_items', (SELECT COUNT(*) FROM order_items), (SELECT COUNT(*) FROM ki)
+UNION ALL SELECT 'order_payments', (SELECT COUNT(*) FROM order_payments),
+       (SELECT COUNT(*) FROM cp WHERE order_id IN (SELECT order_id FROM ko))
+UNION ALL SELECT 'order_reviews', (SELECT COUNT(*) FROM order_reviews),
+       (SELECT COUNT(*) FROM order_reviews WHERE order_id IN (SELECT order_id FROM ko))
+"""
+
+# Cleaned tables keep their raw column lists (raw column types hold no commas).
+TABLE_SHAPES_SQL = f"""
+WITH c AS ({CLEAN_MARKETPLACE_SQL}),
+k(table_name, columns) AS (VALUES {", ".join(f"('{n}', {len(RAW_DDL[n].split(','))})" for n in MARKETPLACE_TABLES)})
+SELECT c.table_name, 'raw' AS stage, c.rows_in AS rows, CAST(k.columns AS BIGINT) AS columns
+FROM c JOIN k ON c.table_name = k.table_name
+UNION ALL
+SELECT c.table_name, 'clean', c.rows_out, CAST(k.columns AS BIGINT) FROM c JOIN k ON c.table_name = k.table_name
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from feira import load_tables
 from feira.operators import categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling, service
-from feira.plans import jobs
+from feira.plans import jobs, preparation
 from oracle import assert_same_rows
 
 from conftest import data_dir
@@ -80,19 +80,23 @@ def test_payment_anomalies_match_reference_sql(spark, folder):
 
 
 CLEANING_JOBS = [
-    "clean_payments",
-    "clean_products",
-    "clean_order_fields",
-    "clean_geolocation",
-    "clean_customers",
-    "clean_sellers",
-    "complete_translations",
+    (cleaning, "clean_payments"),
+    (cleaning, "clean_products"),
+    (cleaning, "clean_order_fields"),
+    (cleaning, "clean_geolocation"),
+    (cleaning, "clean_customers"),
+    (cleaning, "clean_sellers"),
+    (cleaning, "complete_translations"),
+    (cleaning, "invalid_city_names_after_cleaning"),
+    (preparation, "cascade_prune"),
+    (preparation, "clean_marketplace"),
+    (preparation, "table_shapes"),
 ]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-@pytest.mark.parametrize("name", CLEANING_JOBS)
-def test_cleaning_job_matches_reference_sql(spark, folder, name):
+@pytest.mark.parametrize("module,name", CLEANING_JOBS, ids=[n for _, n in CLEANING_JOBS])
+def test_cleaning_job_matches_reference_sql(spark, folder, module, name):
     source = data_dir(folder)
     result = getattr(jobs, name)(spark, source)
-    assert_same_rows(result, source, getattr(cleaning, name.upper() + "_SQL"))
+    assert_same_rows(result, source, getattr(module, name.upper() + "_SQL"))
