@@ -179,3 +179,6 @@ FROM c JOIN k ON c.table_name = k.table_name
 UNION ALL
 SELECT c.table_name, 'clean', c.rows_out, CAST(k.columns AS BIGINT) FROM c JOIN k ON c.table_name = k.table_name
 """
+
+# Rows loaded per table: the rows written by the cleaning run.
+PREPARE_AND_LOAD_SQL = f"SELECT table_name, rows_out AS rows_loaded FROM ({CLEAN_MARKETPLACE_SQL})"

@@ -69,3 +69,38 @@ def analysis_report(spark: SparkSession, t: T, out_dir: str, parallel_jobs: int
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# Reference SQL of each analysis, in report order.
+ANALYSIS_SQL: dict[str, str] = {
+    "geo_coverage": explore.GEO_COVERAGE_SQL,
+    "top_cities_by_orders": explore.TOP_CITIES_BY_ORDERS_SQL,
+    "orders_by_state": explore.ORDERS_BY_STATE_SQL,
+    "payments_by_coordinate": explore.PAYMENTS_BY_COORDINATE_SQL,
+    "payments_by_state": explore.PAYMENTS_BY_STATE_SQL,
+    "orders_by_status": explore.ORDERS_BY_STATUS_SQL,
+    "price_freight_quartiles": explore.PRICE_FREIGHT_QUARTILES_SQL,
+    "payment_type_summary": explore.PAYMENT_TYPE_SUMMARY_SQL,
+    "payments_per_order_histogram": explore.PAYMENTS_PER_ORDER_HISTOGRAM_SQL,
+    "many_payment_orders": explore.MANY_PAYMENT_ORDERS_SQL,
+    "items_by_category": explore.ITEMS_BY_CATEGORY_SQL,
+    "reviews_by_city": explore.REVIEWS_BY_CITY_SQL,
+    "longest_reviews": explore.LONGEST_REVIEWS_SQL,
+    "category_mix": categories.CATEGORY_MIX_SQL,
+    "freight_by_state": freight.FREIGHT_BY_STATE_SQL,
+    "freight_intra_vs_inter": freight.FREIGHT_INTRA_VS_INTER_SQL,
+    "freight_volume_correlation": freight.FREIGHT_VOLUME_CORRELATION_SQL,
+    "freight_by_weight": freight.FREIGHT_BY_WEIGHT_SQL,
+    "payment_reconciliation": discounts.PAYMENT_RECONCILIATION_SQL,
+    "price_vs_freight": discounts.PRICE_VS_FREIGHT_SQL,
+    "top_markdown_sellers": discounts.TOP_MARKDOWN_SELLERS_SQL,
+    "top_voucher_sellers": discounts.TOP_VOUCHER_SELLERS_SQL,
+    "markdown_effectiveness": discounts.MARKDOWN_EFFECTIVENESS_SQL,
+    "voucher_effectiveness": discounts.VOUCHER_EFFECTIVENESS_SQL,
+    "effective_discount_sellers": discounts.EFFECTIVE_DISCOUNT_SELLERS_SQL,
+    "payment_mix_top_cities": payments.PAYMENT_MIX_TOP_CITIES_SQL,
+}
+
+ANALYSIS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS analysis, COUNT(*) AS rows FROM ({sql})" for name, sql in ANALYSIS_SQL.items()
+)

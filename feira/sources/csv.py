@@ -81,3 +81,11 @@ def csv_round_trip(spark: SparkSession, tables: Mapping[str, DataFrame], names:
         parts.append((name, "rows_read", back.agg(F.count("*"))))
         parts.append((name, "rows_equal", multiset_matches(df, back)))
     return metrics_by_table(parts, ("rows_written", "rows_read", "rows_equal"))
+
+
+def csv_round_trip_sql(names: Sequence[str]) -> str:
+    """Reference SQL of a lossless round trip: all three counts equal the input rows."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, COUNT(*) AS rows_written, COUNT(*) AS rows_read, COUNT(*) AS rows_equal FROM {n}"
+        for n in names
+    )

@@ -106,3 +106,13 @@ def incremental_warehouse_load(
         parts.append((name, "rows_in_warehouse", read_merged(spark, name, table_dir).agg(F.count("*"))))
         parts.append((name, "rows_rejected", read_rejected(spark, name, table_dir).agg(F.count("*"))))
     return metrics_by_table(parts, ("rows_in_warehouse", "rows_rejected"))
+
+
+# Once every row is consumed: distinct complete keys per table, and rows with a null key part.
+INCREMENTAL_WAREHOUSE_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {name} "
+    f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)})) AS rows_in_warehouse, "
+    f"(SELECT COUNT(*) FROM {name} WHERE {' OR '.join(f'{k} IS NULL' for k in keys)}) AS rows_rejected"
+    for name, keys in MERGE_KEYS.items()
+)

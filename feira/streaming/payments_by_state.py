@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import cents, from_cents
+from feira.operators.explore import PAYMENTS_BY_STATE_SQL
 from feira.sources.marketplace import raw_schema
 
 
@@ -59,3 +60,7 @@ def stream_payments_by_state(
 
 def read_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(output_dir).select("state", from_cents("total_cents").alias("total_payment"))
+
+
+# Once the stream is consumed, the totals are exactly the batch totals per state.
+STREAMING_PAYMENTS_BY_STATE_SQL = PAYMENTS_BY_STATE_SQL

@@ -2,9 +2,11 @@
 
 import pytest
 
-from feira import load_tables
+from feira import MARKETPLACE_TABLES, load_tables
 from feira.operators import categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling, service
-from feira.plans import jobs, preparation
+from feira.plans import jobs, preparation, report
+from feira.sources import csv as csv_io
+from feira.streaming import incremental_load, payments_by_state
 from oracle import assert_same_rows
 
 from conftest import data_dir
@@ -93,6 +95,23 @@ CLEANING_JOBS = [
     (preparation, "table_shapes"),
 ]
 
+# Jobs that write (warehouse, stream, export, report) and whose summary has a closed form.
+WRITING_JOBS = {
+    "prepare_and_load": preparation.PREPARE_AND_LOAD_SQL,
+    "load_warehouse": preparation.PREPARE_AND_LOAD_SQL,
+    "streaming_payments_by_state": payments_by_state.STREAMING_PAYMENTS_BY_STATE_SQL,
+    "incremental_warehouse_load": incremental_load.INCREMENTAL_WAREHOUSE_LOAD_SQL,
+    "csv_round_trip": csv_io.csv_round_trip_sql(MARKETPLACE_TABLES),
+    "analysis_report": report.ANALYSIS_REPORT_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", list(WRITING_JOBS))
+def test_writing_job_summary_matches_reference_sql(spark, folder, name):
+    source = data_dir(folder)
+    assert_same_rows(getattr(jobs, name)(spark, source), source, WRITING_JOBS[name])
+
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("module,name", CLEANING_JOBS, ids=[n for _, n in CLEANING_JOBS])
