@@ -103,24 +103,36 @@ def category_mix(
     )
 
 
-CATEGORY_MIX_SQL = """
-WITH seg AS (
+def category_mix_sql(
+    orders: str = "order_headers",
+    customers: str = "customers",
+    items: str = "order_items",
+    products: str = "products",
+    dictionary: str = "product_category_name_translation",
+    delivered: str = "lower(o.order_status) = 'delivered'",
+    min_items: int = 500,
+    with_tables: str = "",
+) -> str:
+    """Reference SQL of :func:`category_mix` over the named tables; ``with_tables`` holds
+    extra common table expressions (each followed by a comma) that define them."""
+    return f"""
+WITH {with_tables}seg AS (
   SELECT o.order_id,
          CASE WHEN lower(c.customer_city) IN ('sao paulo','rio de janeiro','belo horizonte','brasilia','salvador') THEN 'top5'
               WHEN c.customer_city IS NOT NULL THEN 'other' ELSE 'none' END AS segment
-  FROM order_headers o JOIN customers c ON o.customer_id = c.customer_id
-  WHERE lower(o.order_status) = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+  FROM {orders} o JOIN {customers} c ON o.customer_id = c.customer_id
+  WHERE {delivered} AND o.order_delivered_customer_date IS NOT NULL
 ), per_cat AS (
   SELECT replace(t.product_category_name_english, '_', ' ') AS c,
          COUNT(*) AS total,
          COUNT(*) FILTER (WHERE s.segment = 'top5') AS top5,
          COUNT(*) FILTER (WHERE s.segment = 'other') AS other
-  FROM order_items i JOIN seg s ON i.order_id = s.order_id
-  JOIN products p ON i.product_id = p.product_id
-  JOIN product_category_name_translation t ON p.product_category_name = t.product_category_name
+  FROM {items} i JOIN seg s ON i.order_id = s.order_id
+  JOIN {products} p ON i.product_id = p.product_id
+  JOIN {dictionary} t ON p.product_category_name = t.product_category_name
   GROUP BY 1
 ), merged AS (
-  SELECT CASE WHEN total < 500 THEN 'others' ELSE c END AS category,
+  SELECT CASE WHEN total < {min_items} THEN 'others' ELSE c END AS category,
          SUM(total)::BIGINT AS total_delivered, SUM(top5)::BIGINT AS top5_delivered, SUM(other)::BIGINT AS other_delivered
   FROM per_cat GROUP BY 1
 ), shares AS (
@@ -138,6 +150,9 @@ ORDER BY category = 'others', total_delivered DESC, abs_pct_diff DESC
 """
 
 
+CATEGORY_MIX_SQL = category_mix_sql()
+
+
 def category_deviation_scale(t: T, min_items: int = 500) -> DataFrame:
     """Categories ranked by log ratio of big-city to other-city share, min-max scaled to [0, 1]."""
     mix = category_mix(t, min_items=min_items).select("category", "log_ratio")

@@ -373,6 +373,16 @@ def missingness_matrix(t: T) -> DataFrame:
     ).select("bucket", "column_name", "rows", "null_fraction")
 
 
+MISSINGNESS_MATRIX_SQL = f"""
+WITH w AS ({WIDE_ORDER_TABLE_SQL}),
+b AS (SELECT substr(CAST(order_purchase_timestamp AS VARCHAR), 1, 7) AS bucket, * FROM w)
+""" + "\nUNION ALL\n".join(
+    f"SELECT bucket, '{c}' AS column_name, COUNT(*) AS rows, "
+    f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / COUNT(*) AS null_fraction FROM b GROUP BY bucket"
+    for c in WIDE_COLUMNS
+)
+
+
 def value_counts_report(t: T, columns: Sequence[tuple[str, str]] = VALUE_COUNT_COLUMNS) -> DataFrame:
     """Frequencies of the non-null values of categorical columns."""
     parts = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.frames import metrics_by_table
 from feira.operators import cleaning as C
-from feira.operators.categories import category_mix, delivered_exact
+from feira.operators.categories import category_mix, category_mix_sql, delivered_exact
 from feira.operators.checks import check_keys
 from feira.plans.parallel import concurrently
 from feira.plans.warehouse import DEFAULT_DATABASE, ValidationError, load_warehouse
@@ -182,3 +182,19 @@ SELECT c.table_name, 'clean', c.rows_out, CAST(k.columns AS BIGINT) FROM c JOIN
 
 # Rows loaded per table: the rows written by the cleaning run.
 PREPARE_AND_LOAD_SQL = f"SELECT table_name, rows_out AS rows_loaded FROM ({CLEAN_MARKETPLACE_SQL})"
+
+# The big-city category mix over the cleaned, pruned tables: status must be exactly 'Delivered'.
+RAW_TO_CATEGORY_MIX_SQL = category_mix_sql(
+    orders="co",
+    customers="cc",
+    items="ki",
+    products="kp2",
+    dictionary="tr",
+    delivered="o.order_status = 'Delivered'",
+    with_tables=f"""{_CASCADE_CTES},
+kp2 AS (SELECT * FROM products WHERE {C.KEPT_PRODUCTS_SQL_CONDITION}),
+cc AS ({C.CLEAN_CUSTOMERS_SQL}),
+co AS (SELECT * FROM ({C.CLEAN_ORDER_FIELDS_SQL}) WHERE order_id IN (SELECT order_id FROM ki)),
+tr AS ({C.COMPLETE_TRANSLATIONS_SQL}),
+""",
+)

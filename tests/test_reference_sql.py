@@ -56,6 +56,7 @@ CASES = [
     (cleaning, "missing_categories"),
     (checks, "check_keys"),
     (profiling, "wide_order_table"),
+    (profiling, "missingness_matrix"),
     (profiling, "value_counts_report"),
     (service, "delivery_delay_by_state"),
     (service, "repeat_buyers_by_state"),
@@ -93,6 +94,7 @@ CLEANING_JOBS = [
     (preparation, "cascade_prune"),
     (preparation, "clean_marketplace"),
     (preparation, "table_shapes"),
+    (preparation, "raw_to_category_mix"),
 ]
 
 # Jobs that write (warehouse, stream, export, report) and whose summary has a closed form.
