@@ -262,6 +262,42 @@ def check_columns(t: T) -> DataFrame:
     return _union(parts).select("table_name", "column_name", "check", F.col("violations").cast("long"))
 
 
+def _convert_violation_sql(name: str, raw_type: str, declared: str) -> str | None:
+    """SQL condition of :func:`_convert_violation` for a raw column of type ``raw_type``."""
+    if declared == "ts":
+        return f"{name} IS NOT NULL AND try_strptime({name}, '%Y-%m-%d %H:%M:%S') IS NULL"
+    if declared in INTEGER_RANGES:
+        lo, hi = INTEGER_RANGES[declared]
+        if raw_type == "bigint":
+            return f"{name} < {lo} OR {name} > {hi}"
+        return f"{name} <> floor({name}) OR {name} < {lo} OR {name} > {hi}"
+    if declared.startswith("decimal("):
+        precision, scale = (int(x) for x in declared[len("decimal("):-1].split(","))
+        return f"abs(round({name}, {scale})) >= {10 ** (precision - scale)}"
+    return None
+
+
+def check_columns_sql(raw_types: Mapping[str, Mapping[str, str]]) -> str:
+    """Reference SQL of :func:`check_columns` over tables with the given column types
+    (``raw_types[table][column]`` is 'string', 'bigint' or 'double')."""
+    selects = []
+    for table, columns in WAREHOUSE_SCHEMA.items():
+        for name, declared in columns:
+            conditions = []
+            if name in NOT_NULL[table]:
+                conditions.append(("not_null", f"{name} IS NULL"))
+            if declared.startswith("string("):
+                conditions.append(("max_length", f"length({name}) > {int(declared[len('string('):-1])}"))
+            if declared != "text" and not declared.startswith("string("):
+                conditions.append(("convert", _convert_violation_sql(name, raw_types[table][name], declared)))
+            for kind, condition in conditions:
+                selects.append(
+                    f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS \"check\", "
+                    f"COUNT(*) FILTER (WHERE {condition}) AS violations FROM {table}"
+                )
+    return "\nUNION ALL\n".join(selects)
+
+
 def violations(keys: DataFrame, columns: DataFrame) -> list[tuple]:
     """Non-zero rows of both check results; bounded by the number of declared checks."""
     bad_keys = keys.where(F.col("violations") > 0).collect()

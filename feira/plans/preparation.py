@@ -13,7 +13,7 @@ from feira.operators.categories import category_mix, category_mix_sql, delivered
 from feira.operators.checks import check_keys
 from feira.plans.parallel import concurrently
 from feira.plans.warehouse import DEFAULT_DATABASE, ValidationError, load_warehouse
-from feira.sources.marketplace import MARKETPLACE_TABLES, RAW_DDL, Tables
+from feira.sources.marketplace import MARKETPLACE_TABLES, Tables, raw_column_types
 
 T = Mapping[str, DataFrame]
 
@@ -170,10 +170,10 @@ UNION ALL SELECT 'order_reviews', (SELECT COUNT(*) FROM order_reviews),
        (SELECT COUNT(*) FROM order_reviews WHERE order_id IN (SELECT order_id FROM ko))
 """
 
-# Cleaned tables keep their raw column lists (raw column types hold no commas).
+# Cleaned tables keep their raw column lists.
 TABLE_SHAPES_SQL = f"""
 WITH c AS ({CLEAN_MARKETPLACE_SQL}),
-k(table_name, columns) AS (VALUES {", ".join(f"('{n}', {len(RAW_DDL[n].split(','))})" for n in MARKETPLACE_TABLES)})
+k(table_name, columns) AS (VALUES {", ".join(f"('{n}', {len(raw_column_types(n))})" for n in MARKETPLACE_TABLES)})
 SELECT c.table_name, 'raw' AS stage, c.rows_in AS rows, CAST(k.columns AS BIGINT) AS columns
 FROM c JOIN k ON c.table_name = k.table_name
 UNION ALL

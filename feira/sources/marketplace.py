@@ -62,6 +62,12 @@ RAW_DDL = {
 }
 
 
+def raw_column_types(name: str) -> dict[str, str]:
+    """Column name to type name of a raw table, read from its DDL text."""
+    pairs = (part.strip().split(" ", 1) for part in RAW_DDL[name].split(","))
+    return {column: kind for column, kind in pairs}
+
+
 def raw_schema(name: str) -> StructType:
     return StructType.fromDDL(RAW_DDL[name])
 

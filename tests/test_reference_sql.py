@@ -6,6 +6,7 @@ from feira import MARKETPLACE_TABLES, load_tables
 from feira.operators import categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling, service
 from feira.plans import jobs, preparation, report
 from feira.sources import csv as csv_io
+from feira.sources.marketplace import raw_column_types
 from feira.streaming import incremental_load, payments_by_state
 from oracle import assert_same_rows
 
@@ -121,3 +122,10 @@ def test_cleaning_job_matches_reference_sql(spark, folder, module, name):
     source = data_dir(folder)
     result = getattr(jobs, name)(spark, source)
     assert_same_rows(result, source, getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_check_columns_match_reference_sql(spark, folder):
+    source = data_dir(folder)
+    sql = checks.check_columns_sql({n: raw_column_types(n) for n in MARKETPLACE_TABLES})
+    assert_same_rows(checks.check_columns(load_tables(spark, source)), source, sql)
