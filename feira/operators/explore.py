@@ -91,6 +91,12 @@ def _payment_cents_per_order(t: T) -> DataFrame:
 
 
 def payments_by_coordinate(t: T) -> DataFrame:
+    """Payment total per geolocation point, counting a payment once per geolocation row of its zip,
+    sorted by total ascending (see :func:`payment_totals_by_coordinate`)."""
+    return payment_totals_by_coordinate(t).orderBy(F.asc_nulls_first("total_payment"))
+
+
+def payment_totals_by_coordinate(t: T) -> DataFrame:
     """Payment total per geolocation point, counting a payment once per geolocation row of its zip.
 
     Payments are summed per zip prefix first, so the fan-out to points never
@@ -123,7 +129,6 @@ def payments_by_coordinate(t: T) -> DataFrame:
             F.col("lng").cast("decimal(9,6)").alias("longitude"),
             "total_payment",
         )
-        .orderBy(F.asc_nulls_first("total_payment"))
     )
 
 
@@ -141,13 +146,17 @@ ORDER BY total_payment
 
 
 def payments_by_state(t: T) -> DataFrame:
-    """Total payment value per customer state."""
+    """Total payment value per customer state, largest first."""
+    return payment_totals_by_state(t).orderBy(F.desc_nulls_last("total_payment"))
+
+
+def payment_totals_by_state(t: T) -> DataFrame:
+    """Total payment value per customer state, in no particular order."""
     return (
         _payment_cents_per_order(t)
         .join(_order_city_state(t), "order_id")
         .groupBy(F.col("customer_state").alias("state"))
         .agg(from_cents(F.sum("paid_cents")).alias("total_payment"))
-        .orderBy(F.desc_nulls_last("total_payment"))
     )
 
 

@@ -15,8 +15,8 @@ from feira.functions.workers import ship_by_value
 from feira.operators.explore import (
     PAYMENTS_BY_COORDINATE_SQL,
     PAYMENTS_BY_STATE_SQL,
-    payments_by_coordinate,
-    payments_by_state,
+    payment_totals_by_coordinate,
+    payment_totals_by_state,
 )
 from feira.session import shared_dir
 from feira.sources.geojson import STATE_CODES, state_outlines
@@ -32,7 +32,7 @@ def state_payment_map(t: T, cap: float = 2_000_000) -> DataFrame:
     plan time or by adaptive execution, a large one stays a sort-merge join).
     """
     shapes = state_outlines(t["state_shapes"]).select("name", "code")
-    totals = payments_by_state(t).where(F.col("state").isNotNull())
+    totals = payment_totals_by_state(t).where(F.col("state").isNotNull())
     joined = shapes.join(totals, shapes["code"] == totals["state"], "left")
     total = F.coalesce(F.col("total_payment"), F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)")
     return joined.select(
@@ -62,7 +62,7 @@ LEFT JOIN totals t ON t.state = codes.code
 
 def payment_hotspots(t: T, cap: float = 10_000) -> DataFrame:
     """Payment totals per geolocation point with an intensity capped at ``cap`` and an above-cap flag."""
-    points = payments_by_coordinate(t)
+    points = payment_totals_by_coordinate(t)
     total = F.col("total_payment")
     # Capped with when/otherwise: least() would turn a null total into the cap.
     capped = F.when(total > F.lit(cap), F.lit(float(cap))).otherwise(total.cast("double"))
@@ -183,7 +183,7 @@ def point_density_grid(
     # The points feed two passes (moments, then binning); checkpointing them to
     # the shared folder computes the four-table join once.
     pts = (
-        payments_by_coordinate(t)
+        payment_totals_by_coordinate(t)
         .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .select(F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y"))
         .checkpoint(eager=True)
