@@ -23,17 +23,42 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for inputs of many terabytes on a large cluster.  Shuffles start wide
+# (a partition per ~256 MB of the largest shuffle at 100 TB would be ~400,000;
+# 20,000 initial partitions keep map-side files manageable) and adaptive
+# execution coalesces them to the advisory size, counting bytes rather than
+# maximising task count, so small stages do not fan out into thousands of tiny
+# tasks.  Scan splits of 256 MB keep a task's input well inside executor memory
+# while halving the task count of the default 128 MB; skewed partitions above
+# 512 MB and 5x the median are split.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+}
+
+
 def build_session(
     app_name: str = "feira",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    large_input: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults applied."""
+    """Create (or reuse) a session with the library's defaults applied.
+
+    ``large_input`` adds :data:`LARGE_INPUT_CONF`; ``shuffle_partitions`` and
+    ``conf`` override both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if large_input:
+        settings.update(LARGE_INPUT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
