@@ -43,13 +43,21 @@ def _column_counts(df: DataFrame, table_name: str) -> DataFrame:
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     zero = F.lit(0).cast("long")
-    counts = df.agg(
-        F.count("*").alias("n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(cols)],
-        *[(F.count_if(F.col(c) < 0) if c in numeric else zero).alias(f"neg_{i}") for i, c in enumerate(cols)],
-        *[(F.count_if(F.col(c) == 0) if c in numeric else zero).alias(f"zero_{i}") for i, c in enumerate(cols)],
-        # A struct is never null, so rows holding nulls count as distinct rows too.
-        F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
+    # One row per distinct row with its multiplicity (rows holding nulls are
+    # distinct rows too); every count is a multiplicity-weighted sum over them.
+    # Partial aggregation collapses repeated rows before the shuffle.
+    k = F.col("__rows")
+    grouped = df.groupBy(*cols).agg(F.count("*").alias("__rows"))
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, k)), zero)
+
+    counts = grouped.agg(
+        F.coalesce(F.sum(k), zero).alias("n"),
+        *[weighted(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(cols)],
+        *[(weighted(F.col(c) < 0) if c in numeric else zero).alias(f"neg_{i}") for i, c in enumerate(cols)],
+        *[(weighted(F.col(c) == 0) if c in numeric else zero).alias(f"zero_{i}") for i, c in enumerate(cols)],
+        F.count("*").alias("distinct_rows"),
     )
     return counts.select(
         F.lit(table_name).alias("table_name"),

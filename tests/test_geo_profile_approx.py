@@ -96,3 +96,28 @@ def test_approx_quartiles_rank_error(spark):
         assert hi > lo
         assert min(abs(rank - p * n) for rank in range(lo, hi + 1)) <= 0.005 * n
     assert r.min_price == prices[0] and r.max_price == prices[-1]
+
+
+def test_profile_tables_counts_match_duckdb(spark):
+    source = data_dir("odd")
+    t = load_tables(spark, source)
+    got = {(r.table_name, r.feature): r for r in profiling.profile_tables(t).collect()}
+    con = duckdb.connect()
+    for table in profiling.MARKETPLACE_TABLES:
+        path = f"{source}/{table}.parquet"
+        df = t[table]
+        numeric = {f.name for f in df.schema.fields if f.dataType.typeName() in ("long", "double")}
+        n = con.execute(f"SELECT COUNT(*) FROM '{path}'").fetchone()[0]
+        distinct_rows = con.execute(f"SELECT COUNT(*) FROM (SELECT DISTINCT * FROM '{path}')").fetchone()[0]
+        for c in df.columns:
+            r = got[(table, c)]
+            nulls, neg, zero, unique = con.execute(
+                f"SELECT COUNT(*) FILTER (WHERE {c} IS NULL), "
+                + (f"COUNT(*) FILTER (WHERE {c} < 0), COUNT(*) FILTER (WHERE {c} = 0), " if c in numeric else "0, 0, ")
+                + f"COUNT(DISTINCT {c}) FROM '{path}'"
+            ).fetchone()
+            assert r.null_pct == (round(100 * nulls / n, 3) if n else 0.0)
+            assert (r.neg_pct, r.zero_pct) == ((round(100 * neg / n, 3), round(100 * zero / n, 3)) if n else (0.0, 0.0))
+            assert r.duplicate == n - distinct_rows
+            assert r.n_unique == unique
+            assert len(r.sample_unique) == min(20, unique)
