@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from feira.functions.numeric import cents, from_cents
 from feira.operators.explore import PAYMENTS_BY_STATE_SQL
+from feira.session import new_output_dir
 from feira.sources.marketplace import raw_schema
 
 
-def running_state_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Streaming aggregate: payment cents per customer state (stream-static joins, exact equality)."""
-    order_state = orders.select("order_id", "customer_id").join(
-        customers.select("customer_id", "customer_state"), "customer_id"
+def order_states(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer state of every order (exact equality; orders without a customer drop out)."""
+    return (
+        orders.select("order_id", "customer_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+        .select("order_id", "customer_state")
     )
+
+
+def running_state_totals(payments: DataFrame, order_state: DataFrame) -> DataFrame:
+    """Streaming aggregate: payment cents per customer state, through a static
+    (order_id, customer_state) lookup joined with exact equality."""
     return (
         payments.select("order_id", cents("payment_value").alias("c"))
         .join(order_state, "order_id")
@@ -38,11 +46,18 @@ def stream_payments_by_state(
     resumes where it left off without losing or double-counting rows.  Each
     micro-batch rewrites the (one row per state) totals table at
     ``output_dir``.  Returns the totals as last written.
+
+    The order-to-state lookup is joined from the static tables once and
+    written to a new folder under the shared folder, so every micro-batch
+    joins its payments with that one narrow table instead of recomputing the
+    join of orders and customers.
     """
+    lookup_dir = new_output_dir(spark, "order-state")
+    order_states(orders, customers).write.mode("errorifexists").parquet(lookup_dir)
     reader = spark.readStream.schema(raw_schema("order_payments"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = running_state_totals(reader.parquet(payments_path), orders, customers)
+    totals = running_state_totals(reader.parquet(payments_path), spark.read.parquet(lookup_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_dir)
