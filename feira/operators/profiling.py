@@ -228,20 +228,32 @@ def _numeric_columns(df: DataFrame) -> set[str]:
     return {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
 
 
-def _part_counts(df: DataFrame, cols: Sequence[str], keys: Sequence, name: str, distinct: bool) -> DataFrame:
+def _part_counts(df: DataFrame, cols: Sequence[str], keys: Sequence[str], name: str, distinct: bool) -> DataFrame:
     """Per key: rows of one part, their null counts (negative and zero counts for
-    numeric columns) and, if asked, distinct rows of the part."""
+    numeric columns) and, if asked, distinct rows of the part.
+
+    With ``distinct`` the part is first grouped by key and all its columns, so
+    each distinct row carries its multiplicity and every count is a weighted
+    sum over distinct rows; rows holding nulls are distinct rows too.
+    """
     numeric = _numeric_columns(df)
-    aggs = [F.count("*").alias(f"{name}__k")]
     if distinct:
-        # A struct is never null, so rows holding nulls count as distinct rows too.
-        aggs.append(F.count_distinct(F.struct(*cols)).alias(f"{name}__d"))
+        grouped = df.groupBy(*dict.fromkeys([*keys, *cols])).agg(F.count("*").alias("__rows"))
+        weight = F.col("__rows")
+        aggs = [F.sum(weight).alias(f"{name}__k"), F.count("*").alias(f"{name}__d")]
+    else:
+        grouped, weight = df, F.lit(1)
+        aggs = [F.count("*").alias(f"{name}__k")]
+
+    def weighted(cond: Column, alias: str) -> Column:
+        return F.sum(F.when(cond, weight).otherwise(0)).alias(alias)
+
     for c in cols:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
+        aggs.append(weighted(F.col(c).isNull(), f"{c}__null"))
         if c in numeric:
-            aggs.append(F.count_if(F.col(c) < 0).alias(f"{c}__neg"))
-            aggs.append(F.count_if(F.col(c) == 0).alias(f"{c}__zero"))
-    return df.groupBy(*keys).agg(*aggs)
+            aggs.append(weighted(F.col(c) < 0, f"{c}__neg"))
+            aggs.append(weighted(F.col(c) == 0, f"{c}__zero"))
+    return grouped.groupBy(*keys).agg(*aggs)
 
 
 def _wide_counts(t: T, by: Sequence[Column] = (), distinct: bool = False) -> tuple[DataFrame, dict[str, str]]:
@@ -264,9 +276,8 @@ def _wide_counts(t: T, by: Sequence[Column] = (), distinct: bool = False) -> tup
     types = {f.name: f.dataType.simpleString() for f in orders.schema.fields}
     numeric = _numeric_columns(orders)
     by_names = [f"by{i}" for i in range(len(by))]
-    head = _part_counts(
-        orders, HEADER_COLUMNS, ["order_id", *[b.alias(n) for b, n in zip(by, by_names)]], "order", distinct
-    )
+    keyed = orders.withColumns(dict(zip(by_names, by))) if by_names else orders
+    head = _part_counts(keyed, HEADER_COLUMNS, ["order_id", *by_names], "order", distinct)
     joined = head
     for name, (frame, cols) in sides.items():
         types.update({f.name: f.dataType.simpleString() for f in frame.schema.fields if f.name in cols})
