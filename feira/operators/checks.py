@@ -9,6 +9,7 @@ only the small table of violation counts reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -299,7 +300,10 @@ def check_columns_sql(raw_types: Mapping[str, Mapping[str, str]]) -> str:
 
 
 def violations(keys: DataFrame, columns: DataFrame) -> list[tuple]:
-    """Non-zero rows of both check results; bounded by the number of declared checks."""
-    bad_keys = keys.where(F.col("violations") > 0).collect()
-    bad_cols = columns.where(F.col("violations") > 0).collect()
-    return [tuple(r) for r in bad_keys + bad_cols]
+    """Non-zero rows of both check results; bounded by the number of declared checks.
+
+    The two checks are independent scans, run side by side.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        found = [pool.submit(df.where(F.col("violations") > 0).collect) for df in (keys, columns)]
+    return [tuple(r) for future in found for r in future.result()]
