@@ -121,3 +121,19 @@ def test_profile_tables_counts_match_duckdb(spark):
             assert r.duplicate == n - distinct_rows
             assert r.n_unique == unique
             assert len(r.sample_unique) == min(20, unique)
+
+
+def test_state_outlines_equal_a_direct_json_parse(spark):
+    import json
+
+    source = data_dir("sf0.001")
+    shapes = load_tables(spark, source)["state_shapes"]
+    got = {r.name: r for r in state_outlines(shapes).collect()}
+    raw = duckdb.sql(f"SELECT name, geometry_type, coordinates FROM '{source}/state_shapes.parquet'").fetchall()
+    assert len(got) == len(raw)
+    for name, kind, text in raw:
+        coords = json.loads(text)
+        expected = [coords] if kind == "Polygon" else coords
+        row = got[name]
+        assert row.code == STATE_CODES.get(name)
+        assert [[[list(p) for p in ring] for ring in poly] for poly in row.polygons] == expected
