@@ -38,7 +38,10 @@ def _rows(seed=11):
     # One order with many lines of the hot product at the same instant.
     for k in range(1, 120):
         items.append(("o0001", 100 + k, HOT_PRODUCT, "s1", None, 30.0 + k % 3, 5.0))
-    return {"order_headers": orders, "order_items": items, "order_payments": payments}
+    # Customer c0..c4 live in the hot city; c5 has no city.
+    customers = [(f"c{k}", f"u{k % 4}", 1000 + k, "sao paulo" if k < 5 else (None if k == 5 else "recife"), "SP")
+                 for k in range(7)]
+    return {"order_headers": orders, "order_items": items, "order_payments": payments, "customers": customers}
 
 
 def _duck(rows):
@@ -69,3 +72,14 @@ def test_markdowns_and_reconciliation_with_hot_keys(spark):
     _same(discounts.list_price_mode(t), con, discounts.LIST_PRICE_MODE_SQL)
     _same(discounts.payment_reconciliation(t), con, discounts.PAYMENT_RECONCILIATION_SQL)
     _same(explore.payments_per_order_histogram(t), con, explore.PAYMENTS_PER_ORDER_HISTOGRAM_SQL)
+
+
+def test_city_and_state_queries_with_a_hot_city(spark):
+    from feira.operators import payments
+
+    rows = _rows(seed=3)
+    t = bundle(spark, **rows)
+    con = _duck(rows)
+    _same(payments.payment_mix_top_cities(t), con, payments.PAYMENT_MIX_TOP_CITIES_SQL)
+    _same(explore.payments_by_state(t), con, explore.PAYMENTS_BY_STATE_SQL)
+    _same(explore.top_cities_by_orders(t), con, explore.TOP_CITIES_BY_ORDERS_SQL)
