@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
@@ -302,8 +304,11 @@ def check_columns_sql(raw_types: Mapping[str, Mapping[str, str]]) -> str:
 def violations(keys: DataFrame, columns: DataFrame) -> list[tuple]:
     """Non-zero rows of both check results; bounded by the number of declared checks.
 
-    The two checks are independent scans, run side by side.
+    The two checks are independent scans, run side by side (in the caller's job group).
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
-        found = [pool.submit(df.where(F.col("violations") > 0).collect) for df in (keys, columns)]
+        found = [
+            pool.submit(inheritable_thread_target(df.sparkSession)(df.where(F.col("violations") > 0).collect))
+            for df in (keys, columns)
+        ]
     return [tuple(r) for future in found for r in future.result()]

@@ -45,7 +45,8 @@ def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
             {
                 "customers": lambda: write("customers", C.clean_customers(raw["customers"], geo)),
                 "sellers": lambda: write("sellers", C.clean_sellers(raw["sellers"], geo)),
-            }
+            },
+            spark=spark,
         )
         return {"geolocation": geo, **parties}
 
@@ -68,7 +69,8 @@ def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
                 "order_reviews": lambda: write(
                     "order_reviews", C.clean_review_dates(raw["order_reviews"]).join(kept, "order_id", "left_semi")
                 ),
-            }
+            },
+            spark=spark,
         )
         return {"products": products, "order_items": items, "order_headers": headers, **children}
 
@@ -77,7 +79,7 @@ def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
         return {name: write(name, C.complete_translations(raw[name]))}
 
     done: dict[str, DataFrame] = {}
-    for part in concurrently({"places": places, "orders": orders, "dictionary": dictionary}).values():
+    for part in concurrently({"places": places, "orders": orders, "dictionary": dictionary}, spark=spark).values():
         done.update(part)
     return Tables(spark, None, {name: done[name] for name in MARKETPLACE_TABLES})
 

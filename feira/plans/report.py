@@ -60,7 +60,7 @@ def analysis_report(spark: SparkSession, t: T, out_dir: str, parallel_jobs: int
 
         return run
 
-    paths = concurrently({name: write(name, a) for name, a in ANALYSES.items()}, parallel_jobs)
+    paths = concurrently({name: write(name, a) for name, a in ANALYSES.items()}, parallel_jobs, spark)
     parts = [
         spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("analysis"), "rows")
         for name, path in paths.items()

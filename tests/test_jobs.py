@@ -131,3 +131,18 @@ def test_concurrent_jobs_keep_names_and_raise_after_all_finish():
     with pytest.raises(ValueError):
         concurrently({"x": fail, "y": ok(3)}, max_workers=1)
     assert 3 in finished
+
+
+def test_concurrent_jobs_inherit_the_callers_job_group(spark):
+    from feira.plans.parallel import concurrently
+
+    sc = spark.sparkContext
+    sc.setJobGroup("cleaning-run", "clean the marketplace")
+    try:
+        seen = concurrently(
+            {n: (lambda: sc.getLocalProperty("spark.jobGroup.id")) for n in ("a", "b")}, spark=spark
+        )
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        sc.setLocalProperty("spark.job.description", None)
+    assert seen == {"a": "cleaning-run", "b": "cleaning-run"}
