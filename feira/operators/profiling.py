@@ -294,21 +294,22 @@ def _wide_counts(t: T, by: Sequence[Column] = (), distinct: bool = False) -> tup
         present[name], factor[name] = rows_of(name)
     parts = {"order": HEADER_COLUMNS, **{name: cols for name, (_, cols) in sides.items()}}
 
-    def others(name):
+    def rows_factor(leaving_out: str | None = None) -> Column:
+        """Product of the parts' row factors, leaving out one part if named."""
         out = F.lit(1).cast("long")
-        for other, f in factor.items():
-            if other != name:
+        for part, f in factor.items():
+            if part != leaving_out:
                 out = out * f
         return out
 
-    sums = [F.sum(others("")).alias("rows")]
+    sums = [F.sum(rows_factor()).alias("rows")]
     if distinct:
         d = F.col("order__d")
         for name in sides:
             d = d * F.greatest(F.coalesce(F.col(f"{name}__d"), F.lit(0)), F.lit(1))
         sums.append(F.sum(d).alias("distinct_rows"))
     for name, cols in parts.items():
-        weight = others(name)
+        weight = rows_factor(leaving_out=name)
         empty = present.get(name, F.lit(1)) == 0
         for c in cols:
             # A part without rows still gives one wide row, with nulls in its columns.
