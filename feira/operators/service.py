@@ -171,3 +171,99 @@ SELECT seller_id, month, review_count, mean_score,
 FROM m
 WINDOW w AS (PARTITION BY seller_id ORDER BY month)
 """
+
+
+def seller_shipping_compliance(t: T) -> DataFrame:
+    """Per seller: lines handed to the carrier after their shipping limit, their share and mean lateness.
+
+    A line counts when its shipping limit and its order's carrier hand-over
+    time are both known; it is late when the hand-over is after the limit.
+    ``late_pct`` is 100 x late / counted lines and ``avg_late_hours`` the mean
+    lateness of the late lines in hours, both rounded half away from zero to
+    2 places.  Orders are one row each, so joining them to lines never
+    multiplies lines.
+    """
+    handed = t["order_headers"].select(
+        "order_id", epoch_seconds(F.col("order_delivered_carrier_date")).alias("handed")
+    ).where(F.col("handed").isNotNull())
+    lines = (
+        t["order_items"]
+        .select("order_id", "seller_id", epoch_seconds(F.col("shipping_limit_date")).alias("limit"))
+        .where(F.col("limit").isNotNull())
+        .join(handed, "order_id")
+        .select("seller_id", (F.col("handed") - F.col("limit")).alias("late_by"))
+    )
+    per_seller = lines.groupBy("seller_id").agg(
+        F.count("*").alias("shipped_lines"),
+        F.count_if(F.col("late_by") > 0).alias("late_lines"),
+        F.sum(F.when(F.col("late_by") > 0, F.col("late_by"))).alias("late_seconds"),
+    )
+    return per_seller.select(
+        "seller_id",
+        "shipped_lines",
+        "late_lines",
+        ratio_half_up(F.col("late_lines") * 100, F.col("shipped_lines"), 2, 6).alias("late_pct"),
+        ratio_half_up(F.col("late_seconds"), F.col("late_lines") * 3600, 2, 12).alias("avg_late_hours"),
+    )
+
+
+SELLER_SHIPPING_COMPLIANCE_SQL = """
+WITH l AS (
+  SELECT i.seller_id,
+         epoch(strptime(o.order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S'))
+           - epoch(strptime(i.shipping_limit_date, '%Y-%m-%d %H:%M:%S')) AS late_by
+  FROM order_items i JOIN order_headers o ON i.order_id = o.order_id
+  WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
+)
+SELECT seller_id, COUNT(*) AS shipped_lines, COUNT(*) FILTER (WHERE late_by > 0) AS late_lines,
+       CAST(ROUND(100.0 * COUNT(*) FILTER (WHERE late_by > 0) / COUNT(*), 2) AS DECIMAL(6,2)) AS late_pct,
+       CAST(ROUND(SUM(late_by) FILTER (WHERE late_by > 0) / (COUNT(*) FILTER (WHERE late_by > 0) * 3600.0), 2)
+            AS DECIMAL(12,2)) AS avg_late_hours
+FROM l GROUP BY seller_id
+"""
+
+
+def category_review_scores(t: T) -> DataFrame:
+    """Per English category: reviews of orders holding its lines, and their mean score.
+
+    A review counts once for every category among its order's lines, however
+    many lines of that category the order has.  ``avg_score`` is the mean of
+    the non-null scores, rounded half away from zero to 2 places.  Reviews
+    are summed per order and lines reduced to distinct (order, category)
+    pairs before they meet, so no order multiplies its lines by its reviews.
+    """
+    per_order = t["order_reviews"].groupBy("order_id").agg(
+        F.count("*").alias("n"), F.sum("review_score").alias("s"), F.count("review_score").alias("ns")
+    )
+    categories = (
+        t["order_items"]
+        .select("order_id", "product_id")
+        .join(t["products"].select("product_id", "product_category_name"), "product_id")
+        .join(t["product_category_name_translation"], "product_category_name")
+        .select("order_id", F.col("product_category_name_english").alias("category_english"))
+        .distinct()
+    )
+    per_category = (
+        categories.join(per_order, "order_id")
+        .groupBy("category_english")
+        .agg(F.sum("n").alias("reviews"), F.sum("s").alias("s"), F.sum("ns").alias("scored_reviews"))
+    )
+    return per_category.select(
+        "category_english",
+        "reviews",
+        "scored_reviews",
+        ratio_half_up(F.col("s"), F.col("scored_reviews"), 2, 5).alias("avg_score"),
+    )
+
+
+CATEGORY_REVIEW_SCORES_SQL = """
+WITH oc AS (
+  SELECT DISTINCT i.order_id, t.product_category_name_english AS category_english
+  FROM order_items i JOIN products p ON i.product_id = p.product_id
+  JOIN product_category_name_translation t ON p.product_category_name = t.product_category_name
+)
+SELECT oc.category_english, COUNT(*) AS reviews, COUNT(r.review_score) AS scored_reviews,
+       CAST(ROUND(AVG(r.review_score), 2) AS DECIMAL(5,2)) AS avg_score
+FROM oc JOIN order_reviews r ON oc.order_id = r.order_id
+GROUP BY oc.category_english
+"""

@@ -221,6 +221,14 @@ def seller_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return service.seller_review_trend(_t(spark, source_dir))
 
 
+def seller_shipping_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.seller_shipping_compliance(_t(spark, source_dir))
+
+
+def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.category_review_scores(_t(spark, source_dir))
+
+
 # --- text and approximate statistics ---------------------------------------------
 
 

@@ -228,3 +228,42 @@ def test_seller_review_trend_months_and_sellers(spark):
     assert (feb.review_count, feb.mean_score, feb.count_change, feb.score_change) == (1, Decimal("2.0000"), -1, Decimal("-2.5000"))
     assert (apr.review_count, apr.count_change, apr.score_change) == (1, None, None)
     assert got[("s2", "2018-02")].review_count == 1
+
+
+def test_category_review_scores_count_each_review_once_per_category(spark):
+    from feira.operators import service
+
+    t = bundle(
+        spark,
+        order_items=[item("o1", 1, "p1", "s", 10.0), item("o1", 2, "p1", "s", 10.0), item("o1", 3, "p2", "s", 10.0)],
+        products=[product("p1", "cama"), product("p2", "mesa")],
+        product_category_name_translation=[("cama", "bed"), ("mesa", "table")],
+        order_reviews=[review("r1", "o1", 5), review("r2", "o1", None), review("r3", "o1", 2)],
+    )
+    got = {r.category_english: (r.reviews, r.scored_reviews, r.avg_score) for r in service.category_review_scores(t).collect()}
+    assert got == {"bed": (3, 2, Decimal("3.50")), "table": (3, 2, Decimal("3.50"))}
+
+
+def test_seller_shipping_compliance_late_lines(spark):
+    from feira.operators import service
+
+    def line(oid, n, seller, limit):
+        return (oid, n, "p", seller, limit, 10.0, 1.0)
+
+    t = bundle(
+        spark,
+        order_headers=[
+            ("o1", "c", "delivered", TS, TS, "2018-01-02 12:00:00", TS, TS),
+            ("o2", "c", "shipped", TS, TS, None, None, TS),
+        ],
+        order_items=[
+            line("o1", 1, "s1", "2018-01-02 00:00:00"),
+            line("o1", 2, "s1", "2018-01-03 00:00:00"),
+            line("o1", 3, "s2", None),
+            line("o2", 1, "s2", "2018-01-01 00:00:00"),
+        ],
+    )
+    got = {r.seller_id: r for r in service.seller_shipping_compliance(t).collect()}
+    assert set(got) == {"s1"}
+    s1 = got["s1"]
+    assert (s1.shipped_lines, s1.late_lines, s1.late_pct, s1.avg_late_hours) == (2, 1, Decimal("50.00"), Decimal("12.00"))

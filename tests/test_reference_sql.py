@@ -62,6 +62,8 @@ CASES = [
     (service, "delivery_delay_by_state"),
     (service, "repeat_buyers_by_state"),
     (service, "seller_review_trend"),
+    (service, "seller_shipping_compliance"),
+    (service, "category_review_scores"),
 ]
 
 # Ranked results whose order is part of the answer.
