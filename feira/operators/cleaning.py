@@ -74,9 +74,11 @@ def clean_geolocation(geo: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .groupBy("zip")
         .agg(F.min_by(city, F.when(city.isNotNull(), F.struct(-F.col("n"), city))).alias("modal_city"))
+        # Title case runs once per zip here rather than once per row after the join.
+        .withColumn("modal_city", title_case("modal_city"))
     )
     zip_col = folded["geolocation_zip_code_prefix"]
-    modal = F.when(zip_col.isNotNull(), title_case("modal_city"))
+    modal = F.when(zip_col.isNotNull(), F.col("modal_city"))
     return folded.join(zip_city, zip_col.eqNullSafe(zip_city["zip"]), "left").select(
         zip_col,
         "geolocation_lat",
