@@ -30,11 +30,14 @@ def title_case(c: Column | str) -> Column:
     """Upper-case the first letter and every letter after a non-letter; lower-case the rest.
 
     ``d'oeste`` -> ``D'Oeste``, ``mogi-guacu`` -> ``Mogi-Guacu``, ``4o`` -> ``4O``.
-    The value is split just after each non-letter, so every piece starts a
-    word, and each piece is capitalised on its own.
+    ``initcap`` capitalises only after a space, so a space is inserted after
+    every non-letter, the value is capitalised, and exactly those inserted
+    spaces are removed again (each is the second character of a non-letter
+    pair, and matching from the left always starts on an original character).
+    All three steps are code-generated expressions, cheap on every row.
     """
-    pieces = F.split(_col(c), r"(?<=\P{L})", -1)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def is_invalid_city(c: Column | str) -> Column:

@@ -79,3 +79,15 @@ def test_title_case_matches_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(title_case("v")).collect()]
     assert got == [_title_rule(t) for t in texts]
+
+
+# Letters outside the basic plane (stored as two UTF-16 units) and several kinds of white space.
+WIDE_ALPHABET = "abXYãÇ4 -'" + "\U0001D518\U0001D4B6" + " \xa0\t\n"
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=WIDE_ALPHABET, max_size=16), min_size=1, max_size=40))
+def test_title_case_rule_holds_beyond_the_basic_plane(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(title_case("v")).collect()]
+    assert got == [_title_rule(t) for t in texts]
