@@ -289,7 +289,7 @@ def many_payment_orders(t: T, more_than: int = 10) -> DataFrame:
                 F.collect_list(F.struct("payment_sequential", "payment_type"))
             ).alias("seq")
         )
-        .select("order_id", F.transform("seq", lambda s: s["payment_type"]).alias("types"))
+        .select("order_id", F.col("seq.payment_type").alias("types"))
     )
     orders = t["order_headers"].select("order_id", "customer_id", "order_purchase_timestamp")
     return (
