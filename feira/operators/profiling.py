@@ -37,17 +37,20 @@ def _pct(count_col, n_col):
     return F.when(n_col > 0, F.round(count_col * 100.0 / n_col, 3)).otherwise(F.lit(0.0))
 
 
-def _column_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column of one table: type, null/negative/zero shares and the table's duplicate rows."""
-    cols = df.columns
-    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per distinct row of ``df`` (rows holding nulls are distinct rows too) with its
+    multiplicity in ``__rows``; partial aggregation collapses repeated rows before the shuffle."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias("__rows"))
+
+
+def _column_counts(grouped: DataFrame, table_name: str) -> DataFrame:
+    """Per column of one table, from its :func:`_distinct_rows`: type, null/negative/zero
+    shares and the table's duplicate rows, each a multiplicity-weighted sum."""
+    cols = [c for c in grouped.columns if c != "__rows"]
+    numeric = {f.name for f in grouped.schema.fields if isinstance(f.dataType, NumericType)} - {"__rows"}
+    types = {f.name: f.dataType.simpleString() for f in grouped.schema.fields}
     zero = F.lit(0).cast("long")
-    # One row per distinct row with its multiplicity (rows holding nulls are
-    # distinct rows too); every count is a multiplicity-weighted sum over them.
-    # Partial aggregation collapses repeated rows before the shuffle.
     k = F.col("__rows")
-    grouped = df.groupBy(*cols).agg(F.count("*").alias("__rows"))
 
     def weighted(cond):
         return F.coalesce(F.sum(F.when(cond, k)), zero)
@@ -95,14 +98,18 @@ def profile_frames(frames: Mapping[str, DataFrame], sample: int = 20) -> DataFra
     """One row per (table, column): type, null/negative/zero shares, duplicate rows,
     distinct count and the ``sample`` smallest distinct values as text.
 
-    The cells of all tables go through one distributed distinct on
-    (table, column, value).  Distinct counts are a grouped count of it; the
-    smallest values come from a ranked window whose per-partition limit keeps
-    only ``sample`` candidates per column before they are gathered, so no
-    column's values are ever collected in one task.
+    The counts come from each table grouped by all its columns (see
+    :func:`_column_counts`).  The cells of all tables go through one
+    distributed distinct on (table, column, value); distinct counts are a
+    grouped count of it, and the smallest values come from a ranked window
+    whose per-partition limit keeps only ``sample`` candidates per column
+    before they are gathered, so no column's values are ever collected in
+    one task.  (Taking the cells from the grouped rows instead would group
+    every table twice, as Spark cannot share the two differently pruned
+    groupings.)
     """
     names = list(frames)
-    per_column = _union([_column_counts(frames[n], n) for n in names])
+    per_column = _union([_column_counts(_distinct_rows(frames[n]), n) for n in names])
     values = _union([_column_values(frames[n], n) for n in names])
     return _with_distinct_values(per_column, values, sample)
 
