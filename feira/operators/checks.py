@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 T = Mapping[str, DataFrame]
 
