@@ -155,18 +155,20 @@ def profile_tables(t: T, names: Sequence[str] = MARKETPLACE_TABLES) -> DataFrame
 
 def wide_order_table(t: T) -> DataFrame:
     """Each order left-joined to its customer, lines, sellers, products, English category,
-    payments and reviews: one row per order x line x payment x review."""
-    return (
-        t["order_headers"]
-        .join(t["customers"], "customer_id", "left")
-        .join(t["order_items"], "order_id", "left")
-        .join(t["sellers"], "seller_id", "left")
-        .join(t["products"], "product_id", "left")
-        .join(t["product_category_name_translation"], "product_category_name", "left")
-        .join(t["order_payments"], "order_id", "left")
-        .join(t["order_reviews"], "order_id", "left")
-        .select(*WIDE_COLUMNS)
-    )
+    payments and reviews: one row per order x line x payment x review.
+
+    Lines meet their sellers, products and categories first, while they are
+    still one row per line; the orders then meet lines, payments and reviews
+    on ``order_id`` alone, so those three joins share one partitioning and the
+    widened rows are never shuffled again.  The rows are the same as joining
+    in the order listed, because each line-level join condition is false for
+    an order without lines.
+    """
+    orders, parts = _wide_parts(t)
+    wide = orders
+    for frame, _ in parts.values():
+        wide = wide.join(frame, "order_id", "left")
+    return wide.select(*WIDE_COLUMNS)
 
 
 # Columns of the wide order table, grouped by the part of the order they describe.
