@@ -413,15 +413,28 @@ b AS (SELECT substr(CAST(order_purchase_timestamp AS VARCHAR), 1, 7) AS bucket,
 
 
 def value_counts_report(t: T, columns: Sequence[tuple[str, str]] = VALUE_COUNT_COLUMNS) -> DataFrame:
-    """Frequencies of the non-null values of categorical columns."""
-    parts = [
-        t[table]
-        .where(F.col(col).isNotNull())
-        .groupBy(F.col(col).cast("string").alias("value"))
-        .agg(F.count("*").alias("rows"))
-        .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "value", "rows")
-        for table, col in columns
-    ]
+    """Frequencies of the non-null values of categorical columns.
+
+    Each table is read once: its inspected columns are unpivoted to
+    (column, value as text) pairs and counted in one aggregation.
+    """
+    by_table: dict[str, list[str]] = {}
+    for table, col in columns:
+        by_table.setdefault(table, []).append(col)
+    parts = []
+    for table, cols in by_table.items():
+        cells = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+        )
+        parts.append(
+            t[table]
+            .select(cells.alias("cell"))
+            .select("cell.column_name", "cell.value")
+            .where(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
+            .agg(F.count("*").alias("rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
+        )
     return _union(parts)
 
 
