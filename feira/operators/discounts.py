@@ -140,17 +140,22 @@ WHERE l.pc < lp.lc
 
 
 def list_price_category(t: T) -> DataFrame:
-    """Markdown lines against the exact mean price of the product's category (rounded to cents)."""
-    lines = _lines(t).join(
-        t["products"].select("product_id", "product_category_name").where(
-            F.col("product_category_name").isNotNull()
-        ),
-        "product_id",
+    """Markdown lines against the exact mean price of the product's category (rounded to cents).
+
+    The category means are handed to the products (one row each) and the
+    lines meet them by ``product_id``, the key they are already partitioned
+    by from the products join, so lines are never shuffled by category, a key
+    that a few big categories make hot.
+    """
+    products = t["products"].select("product_id", "product_category_name").where(
+        F.col("product_category_name").isNotNull()
     )
+    lines = _lines(t).join(products, "product_id")
     per_category = lines.groupBy("product_category_name").agg(
         div_half_up(F.sum(cents("price")), F.count("price")).cast("long").alias("list_cents")
     )
-    return _markdown_rows(lines.join(per_category, "product_category_name"))
+    per_product = products.join(per_category, "product_category_name").select("product_id", "list_cents")
+    return _markdown_rows(lines.join(per_product, "product_id"))
 
 
 LIST_PRICE_CATEGORY_SQL = """
