@@ -146,3 +146,17 @@ def texts_of_spans(window_bounds: np.ndarray, size: int) -> np.ndarray:
     first = np.repeat(window_bounds[:-1], whole)
     within = np.arange(int(whole.sum())) - np.repeat(np.cumsum(whole) - whole, whole)
     return first + within
+
+
+def take_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of all ranges ``starts[i]:starts[i] + lengths[i]``, one after the other."""
+    after = np.cumsum(lengths)
+    return np.arange(after[-1] if len(after) else 0) + np.repeat(starts - after + lengths, lengths)
+
+
+class Numbering(dict):
+    """A dict that numbers new keys in order of appearance."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
