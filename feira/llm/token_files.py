@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import islice
 
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from feira.llm.words import Numbering, chunks, take_ranges, texts
 
-# Words whose ids a Python worker remembers from text to text and from task to task; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+# Parts of texts, and plain words among them, that a Python worker remembers from text to text and from task to task;
+# beyond these numbers, it starts afresh.
+PARTS, WORDS = 300_000, 800_000
 SCHEMA = "doc_id long, file int, place long, n_tokens long, tokens array<int>"
 
 
@@ -28,16 +30,39 @@ class WordTokenizer:
     """A tokenizer of the tokenizers library whose tokens never hold or cross white space.
 
     A text then has the ids of its parts between spaces, one after the other, so each distinct part is encoded once.
+    Where the tokenizer also lower-cases and takes letters and punctuation apart, as told by ``plain``, a word at the end
+    of a sentence or in capitals shares the ids of the plain word.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self.definition = file.read()
+        self.plain = '"Lowercase"' in self.definition and r"[\\p{L}]+" in self.definition
         self.library = None
 
     def _clear(self) -> None:
         self.numbers, self.ids, self.lengths = Numbering(), np.zeros(0, np.int32), np.zeros(0, np.int64)
 
+    def _pieces(self, part: str) -> tuple[str, str]:
+        """A part's word and the mark after it, if it is plain letters; else the part as it stands."""
+        word, mark = (part[:-1], part[-1]) if part[-1:] in (".", ",") else (part, "")
+        # Capitals whose small letters depend on what is around them stay.
+        if self.plain and word.isalpha() and "Σ" not in word and "İ" not in word:
+            return word.lower(), mark
+        return part, ""
+
+    def _learn(self, parts: list[str]) -> None:
+        if len(self.words) > WORDS:
+            self.words = {}
+        pieces = [self._pieces(part) for part in parts]
+        new = list({piece for both in pieces for piece in both if piece not in self.words})
+        for start in range(0, len(new), 10_000):
+            some = new[start : start + 10_000]
+            self.words.update(zip(some, (array("i", x.ids).tobytes() for x in self.library.encode_batch(some, add_special_tokens=False)), strict=True))
+        ids = [self.words[word] + self.words[mark] if mark else self.words[word] for word, mark in pieces]
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.int32)])
+        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, ids), np.int64, len(ids)) // 4])
+
     def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the number of ids of each."""
         if self.library is None:
@@ -47,21 +72,19 @@ class WordTokenizer:
             self.library = Tokenizer.from_str(self.definition)
             self.library.no_padding()
             self.library.no_truncation()
+            self.words: dict[str, bytes] = {}
             self._clear()
-        if len(self.numbers) > REMEMBERED:
+        if len(self.numbers) > PARTS:
             self._clear()
         parts, counts = [], []
         for text in batch:
-            found = text.split(" ")
+            found = text.replace("\n", " ").split(" ")
             parts += found
             counts.append(len(found))
         known = len(self.numbers)
         numbers = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
         if len(self.numbers) > known:
-            new = [x.ids for x in self.library.encode_batch(list(islice(self.numbers, known, None)), add_special_tokens=False)]
-            lengths = np.fromiter(map(len, new), np.int64, len(new))
-            flat = np.fromiter((i for ids in new for i in ids), np.int32, int(lengths.sum()))
-            self.ids, self.lengths = np.concatenate([self.ids, flat]), np.concatenate([self.lengths, lengths])
+            self._learn(list(islice(self.numbers, known, None)))
         lengths = self.lengths[numbers]
         ids = self.ids[take_ranges((np.cumsum(self.lengths) - self.lengths)[numbers], lengths)]
         return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])])
@@ -115,7 +138,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.schema(SCHEMA).parquet(folder)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     first = files.groupBy("file").agg(F.sum("n_tokens").alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    return files.join(first, "file").select("doc_id", (F.col("first") + F.col("place")).alias("start"), "n_tokens", "tokens")
+    # One row for each file that was written.
+    return files.join(F.broadcast(first), "file").select("doc_id", (F.col("first") + F.col("place")).alias("start"), "n_tokens", "tokens")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:
