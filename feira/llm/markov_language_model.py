@@ -32,7 +32,7 @@ ENDINGS = 1024
 END = OWN_CLASSES + ENDINGS
 CLASSES = END + 1
 # Words whose counts every task has at hand; those of rarer words are joined.
-AT_HAND = 1 << 20
+AT_HAND = 1 << 18
 SAMPLE = 1500
 SAMPLE_ROUNDS, ROUNDS = 12, 3
 # Learning looks at stretches of this many tokens; scoring at whole texts.
