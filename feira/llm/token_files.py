@@ -22,7 +22,7 @@ from feira.llm.words import Numbering, chunks, take_ranges, texts
 
 # Parts of texts, and plain words among them, that a Python worker remembers from text to text and from task to task;
 # beyond these numbers, it starts afresh.
-PARTS, WORDS = 300_000, 800_000
+PARTS, WORDS = 800_000, 800_000
 SCHEMA = "doc_id long, file int, place long, n_tokens long, tokens array<int>"
 
 
