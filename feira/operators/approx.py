@@ -10,32 +10,15 @@ from pyspark.sql import functions as F
 T = Mapping[str, DataFrame]
 
 
-def approx_distinct_buyers_by_city(t: T, rsd: float = 0.0075, exact_below: int = 2000) -> DataFrame:
-    """Approximate distinct buying persons per customer city.
+def approx_distinct_buyers_by_city(t: T) -> DataFrame:
+    """Distinct buying persons per customer city.
 
-    A HyperLogLog++ sketch per city (relative standard deviation ``rsd``,
-    merged map-side, so a huge city costs one sketch per task).  Cities whose
-    estimate is at most ``exact_below`` are recounted exactly from their
-    (city, person) pairs, which are few by construction; large cities keep
-    the sketch value.
+    The (city, person) pairs are made distinct by one grouping, map-side first, and counted by a second one, so the
+    result is exact and no city, however large, is held in one task.
     """
     customers = t["customers"].join(t["order_headers"].select("customer_id"), "customer_id", "left_semi")
     pairs = customers.select("customer_city", "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
-    estimate = pairs.groupBy("customer_city").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") <= exact_below).select("customer_city")
-    exact = (
-        pairs.join(small, pairs["customer_city"].eqNullSafe(small["customer_city"]), "left_semi")
-        .distinct()
-        .groupBy("customer_city")
-        .agg(F.count("*").alias("exact"))
-    )
-    joined = estimate.join(exact, estimate["customer_city"].eqNullSafe(exact["customer_city"]), "left")
-    return joined.select(
-        estimate["customer_city"],
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("buyers"),
-    )
+    return pairs.distinct().groupBy("customer_city").agg(F.count("*").cast("double").alias("buyers"))
 
 
 def approx_price_freight_quartiles(t: T, accuracy: int = 10_000) -> DataFrame:

@@ -57,8 +57,44 @@ def _lines(t: T) -> DataFrame:
 
 def _per_product_list(lines: DataFrame, agg: Column) -> DataFrame:
     """Join each line to a per-product list price (in cents) computed by ``agg``."""
-    per_product = lines.groupBy("product_id").agg(agg.alias("list_cents"))
-    return lines.join(per_product, "product_id")
+    return _with_list_price(lines, lines.groupBy("product_id").agg(agg.alias("list_cents")))
+
+
+def _with_list_price(lines: DataFrame, per_product: DataFrame) -> DataFrame:
+    """Lines with the ``list_cents`` of their product.
+
+    The null-safe comparison gives both sides a shuffle of their own instead of reusing the grouping's, and only then
+    does adaptive execution split a product that has a large share of all lines.
+    """
+    known = per_product.where(F.col("product_id").isNotNull()).select(F.col("product_id").alias("listed_id"), "list_cents")
+    return lines.join(known, lines["product_id"].eqNullSafe(known["listed_id"])).drop("listed_id")
+
+
+def _percentile_cents(lines: DataFrame, percent: int) -> DataFrame:
+    """Continuous percentile of each product's prices in whole cents, ties rounded up: (product_id, list_cents).
+
+    Prices are counted first, so a product's window has one row per distinct price.
+    """
+    prices = lines.where(F.col("price").isNotNull()).groupBy("product_id", cents("price").alias("pc")).agg(F.count("*").alias("n"))
+    product = Window.partitionBy("product_id")
+    up_to = F.sum("n").over(product.orderBy("pc").rowsBetween(Window.unboundedPreceding, 0))
+    place = (F.sum("n").over(product) - 1) * percent
+    ranked = prices.withColumns({"up_to": up_to, "place": place})
+    below = F.floor(F.col("place") / 100)
+    return (
+        ranked.groupBy("product_id")
+        .agg(
+            F.min(F.when(F.col("up_to") > below, F.col("pc"))).alias("low"),
+            F.min(F.when(F.col("up_to") > below + 1, F.col("pc"))).alias("high"),
+            (F.max("place") % 100).alias("rest"),
+        )
+        .select(
+            "product_id",
+            div_half_up(
+                F.col("low") * (100 - F.col("rest")) + F.coalesce("high", "low") * F.col("rest"), F.lit(100)
+            ).cast("long").alias("list_cents"),
+        )
+    )
 
 
 def item_markdowns(t: T) -> DataFrame:
@@ -83,14 +119,18 @@ WHERE l.pc < lp.lc
 def list_price_median(t: T) -> DataFrame:
     """Markdown lines against the product's median price (rounded to cents)."""
     lines = _lines(t)
-    med = F.round(F.percentile(cents("price"), F.lit(0.5))).cast("long")
-    return _markdown_rows(_per_product_list(lines, med))
+    return _markdown_rows(_with_list_price(lines, _percentile_cents(lines, 50)))
 
 
 LIST_PRICE_MEDIAN_SQL = """
 WITH l AS (
   SELECT order_id, seller_id, product_id, CAST(ROUND(price * 100) AS BIGINT) AS pc FROM order_items
-), lp AS (SELECT product_id, CAST(ROUND(quantile_cont(pc, 0.5)) AS BIGINT) AS lc FROM l GROUP BY product_id)
+), s AS (
+  SELECT product_id, list_sort(list(pc)) AS p, (count(pc) - 1) * 50 AS place FROM l WHERE pc IS NOT NULL GROUP BY product_id
+), lp AS (
+  SELECT product_id, (p[place // 100 + 1] * (100 - place % 100)
+                      + p[least(place // 100 + 2, len(p))] * (place % 100) + 50) // 100 AS lc FROM s
+)
 SELECT l.order_id, l.seller_id, l.product_id,
        CAST(lp.lc / 100 AS DECIMAL(10,2)) AS list_price, CAST(l.pc / 100 AS DECIMAL(10,2)) AS paid_price,
        CAST((lp.lc - l.pc) / 100 AS DECIMAL(10,2)) AS discount_value,
@@ -100,14 +140,13 @@ WHERE l.pc < lp.lc
 """
 
 
-def list_price_percentile(t: T, p: float = 0.95) -> DataFrame:
-    """Markdown lines against the product's continuous ``p`` percentile price (rounded to cents)."""
+def list_price_percentile(t: T, percent: int = 95) -> DataFrame:
+    """Markdown lines against the product's continuous percentile price (rounded to cents)."""
     lines = _lines(t)
-    pct = F.round(F.percentile(cents("price"), F.lit(p))).cast("long")
-    return _markdown_rows(_per_product_list(lines, pct))
+    return _markdown_rows(_with_list_price(lines, _percentile_cents(lines, percent)))
 
 
-LIST_PRICE_PERCENTILE_SQL = LIST_PRICE_MEDIAN_SQL.replace("quantile_cont(pc, 0.5)", "quantile_cont(pc, 0.95)")
+LIST_PRICE_PERCENTILE_SQL = LIST_PRICE_MEDIAN_SQL.replace("* 50 AS place", "* 95 AS place")
 
 
 def list_price_mode(t: T) -> DataFrame:
@@ -122,7 +161,7 @@ def list_price_mode(t: T) -> DataFrame:
     per_product = freq.groupBy("product_id").agg(
         F.max_by("pc", F.struct(F.col("n"), -F.col("pc"))).alias("list_cents")
     )
-    return _markdown_rows(lines.join(per_product, "product_id"))
+    return _markdown_rows(_with_list_price(lines, per_product))
 
 
 LIST_PRICE_MODE_SQL = """
@@ -155,7 +194,7 @@ def list_price_category(t: T) -> DataFrame:
         div_half_up(F.sum(cents("price")), F.count("price")).cast("long").alias("list_cents")
     )
     per_product = products.join(per_category, "product_category_name").select("product_id", "list_cents")
-    return _markdown_rows(lines.join(per_product, "product_id"))
+    return _markdown_rows(_with_list_price(lines, per_product))
 
 
 LIST_PRICE_CATEGORY_SQL = """

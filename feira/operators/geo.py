@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -97,86 +97,43 @@ DENSITY_SCHEMA = StructType(
 )
 
 
-def _fast_fft_length(n: int) -> int:
-    """Smallest length >= n whose only prime factors are 2, 3 and 5 (fast for FFTs)."""
-    best = 1 << max(0, (n - 1).bit_length())
-    p5 = 1
-    while p5 < best:
-        p35 = p5
-        while p35 < best:
-            p = p35
-            while p < n:
-                p *= 2
-            best = min(best, p)
-            p35 *= 3
-        p5 *= 5
-    return best
-
-
-def _density_from_bins(
-    bins: pd.DataFrame,
-    n: int,
-    cov: np.ndarray,
-    x0: float,
-    y0: float,
-    hx: float,
-    hy: float,
-    grid: int,
-    refine: int,
-    levels: int,
-    thresh: float,
-) -> pd.DataFrame:
-    """Convolve binned point weights with the Gaussian kernel and sample the output grid.
-
-    ``bins`` holds (i, j, w) on a lattice ``refine`` times finer than the output
-    grid; its size is fixed by the grid, not by the data.
-    """
-    nf = (grid - 1) * refine + 1
-    fx, fy = hx / refine, hy / refine
-    counts = np.zeros((nf, nf))
-    np.add.at(counts, (bins["i"].to_numpy(), bins["j"].to_numpy()), bins["w"].to_numpy())
-    inv = np.linalg.inv(cov)
+def _kernel_sums(
+    cells: pa.RecordBatch, total: np.ndarray, width: tuple[float, float], step: tuple[float, float], cov: np.ndarray
+) -> None:
+    """Add each cell's weighted kernel to the grid nodes within five deviations, where all but 4e-6 of its height ends."""
+    grid = len(total)
+    inverse = np.linalg.inv(cov)
     norm = 1.0 / (2 * math.pi * math.sqrt(np.linalg.det(cov)))
-    off_x = np.arange(-(nf - 1), nf) * fx
-    off_y = np.arange(-(nf - 1), nf) * fy
-    dx, dy = np.meshgrid(off_x, off_y, indexing="ij")
-    kernel = norm * np.exp(-0.5 * (inv[0, 0] * dx * dx + 2 * inv[0, 1] * dx * dy + inv[1, 1] * dy * dy))
-    fft_shape = (_fast_fft_length(3 * nf - 2),) * 2
-    full = np.fft.irfft2(
-        np.fft.rfft2(counts, fft_shape) * np.fft.rfft2(kernel, fft_shape), fft_shape
-    )
-    dens_fine = full[nf - 1 : 2 * nf - 1, nf - 1 : 2 * nf - 1] / n
-    dens = np.clip(dens_fine[::refine, ::refine], 0.0, None)
-    gx = x0 + np.arange(grid) * hx
-    gy = y0 + np.arange(grid) * hy
-    lon, lat = np.meshgrid(gx, gy, indexing="ij")
-    flat = dens.ravel()
-    order = np.argsort(-flat, kind="stable")
-    total = flat.sum()
-    before = np.empty_like(flat)
-    before[order] = np.concatenate([[0.0], np.cumsum(flat[order])[:-1]]) / (total if total > 0 else 1.0)
-    keep = 1.0 - thresh
-    band = np.floor((keep - before) / keep * (levels - 1) + 1e-9)
-    band = np.clip(band, 0, levels - 1)
-    level = pd.array(np.where(before < keep, band, np.nan), dtype="Int32")
-    return pd.DataFrame(
-        {"longitude": lon.ravel(), "latitude": lat.ravel(), "density": flat, "level": level}
-    )
+    reach = [math.ceil(5 * math.sqrt(cov[k, k]) / step[k]) for k in (0, 1)]
+    x, y = cells["i"].to_numpy() * width[0], cells["j"].to_numpy() * width[1]
+    weight = cells["w"].to_numpy() * norm
+    nearest = np.rint(x / step[0]).astype(np.int64), np.rint(y / step[1]).astype(np.int64)
+    rows = nearest[1][:, None] + np.arange(-reach[1], reach[1] + 1)
+    dy = rows * step[1] - y[:, None]
+    for offset in range(-reach[0], reach[0] + 1):
+        column = nearest[0] + offset
+        dx = (column * step[0] - x)[:, None]
+        value = weight[:, None] * np.exp(
+            -0.5 * (inverse[0, 0] * dx * dx + 2 * inverse[0, 1] * dx * dy + inverse[1, 1] * dy * dy)
+        )
+        inside = ((column >= 0) & (column < grid))[:, None] & (rows >= 0) & (rows < grid)
+        node = (column[:, None] * grid + rows)[inside]
+        total += np.bincount(node, value[inside], grid * grid).reshape(grid, grid)
 
 
 def point_density_grid(
-    t: T, grid: int = 200, levels: int = 25, thresh: float = 0.05, max_refine: int = 4
+    t: T, grid: int = 200, levels: int = 25, thresh: float = 0.05, kernel_points: int | None = None
 ) -> DataFrame:
     """Gaussian kernel density of payment points on a ``grid`` x ``grid`` lattice.
 
     Points are the rows of :func:`payments_by_coordinate` (x = longitude,
     y = latitude), unweighted.  The kernel covariance is the points' sample
     covariance scaled by n^(-1/3) (Scott's rule); the grid reaches three
-    kernel deviations past the data.  Spark bins the points onto a finer
-    lattice with linear binning (a distributed aggregation); a single task then
-    convolves that fixed-size lattice with the kernel by FFT.  ``level`` bands
-    nodes by the share of mass held by denser nodes; the sparsest ``thresh``
-    of the mass gets no level.
+    kernel deviations past the data.  Points are added up in cells an eighth of the kernel's smallest deviation wide,
+    with linear binning, which keeps the error under half a percent of the peak at any number of points.  Each task adds
+    its cells' kernels to the nodes they reach, and Spark sums the nodes.  ``level`` bands nodes by the share of mass held
+    by denser nodes; the sparsest ``thresh`` of the mass gets no level.  ``kernel_points`` sets the kernel's width as for
+    that many points.
     """
     spark = t["order_headers"].sparkSession
     shared_dir(spark)
@@ -203,7 +160,7 @@ def point_density_grid(
     if stats is None or stats["n"] < 3:
         return empty
     n = stats["n"]
-    factor = n ** (-1.0 / 3.0)
+    factor = (kernel_points or n) ** (-1.0 / 3.0)
     cov = np.array([[stats["vx"], stats["cxy"]], [stats["cxy"], stats["vy"]]]) * factor
     if not np.all(np.isfinite(cov)) or np.linalg.det(cov) <= 0:
         return empty
@@ -211,14 +168,12 @@ def point_density_grid(
     x0, x1 = stats["minx"] - 3 * sx, stats["maxx"] + 3 * sx
     y0, y1 = stats["miny"] - 3 * sy, stats["maxy"] + 3 * sy
     hx, hy = (x1 - x0) / (grid - 1), (y1 - y0) / (grid - 1)
-    # Refine the binning lattice until its spacing is well below the kernel width.
-    refine = int(min(max_refine, max(1, math.ceil(8 * max(hx / sx, hy / sy)))))
-    fx, fy = hx / refine, hy / refine
+    fx = fy = math.sqrt(np.linalg.eigvalsh(cov)[0]) / 8
     u = (F.col("x") - F.lit(x0)) / F.lit(fx)
     v = (F.col("y") - F.lit(y0)) / F.lit(fy)
     cells = pts.select(
-        F.floor(u).cast("int").alias("i"),
-        F.floor(v).cast("int").alias("j"),
+        F.floor(u).alias("i"),
+        F.floor(v).alias("j"),
         (u - F.floor(u)).alias("fu"),
         (v - F.floor(v)).alias("fv"),
     )
@@ -233,15 +188,34 @@ def point_density_grid(
         ).alias("c")
     ).select("c.*")
     bins = corners.groupBy("i", "j").agg(F.sum("w").alias("w"))
-    params = dict(n=n, cov=cov, x0=x0, y0=y0, hx=hx, hy=hy, grid=grid, refine=refine, levels=levels, thresh=thresh)
 
     ship_by_value(__name__)
 
-    def convolve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _density_from_bins(pdf, **params)
-
-    # One group: the lattice has a fixed number of cells, independent of data size.
-    return bins.groupBy(F.lit(0).alias("g")).applyInPandas(convolve, DENSITY_SCHEMA)
+    def add_kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((grid, grid))
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                _kernel_sums(batch.slice(start, 2000), total, (fx, fy), (hx, hy), cov)
+        node = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(total.reshape(-1)[node] / n)], ["node", "part"])
+
+    sums = bins.mapInArrow(add_kernels, "node long, part double").groupBy("node").agg(F.sum("part").alias("part"))
+    nodes = spark.range(grid * grid).withColumnRenamed("id", "node").join(sums, "node", "left")
+    # The grid has a fixed number of nodes, so ordering all of them is one small task at any input size.
+    denser = Window.orderBy(F.desc("density"), "node").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("density").over(denser), F.lit(0.0)) / F.sum("density").over(Window.partitionBy())
+    keep = 1.0 - thresh
+    band = F.greatest(F.lit(0), F.least(F.lit(levels - 1), F.floor((keep - F.col("before")) / keep * (levels - 1) + 1e-9)))
+    return (
+        nodes.withColumn("density", F.coalesce("part", F.lit(0.0)))
+        .withColumn("before", before)
+        .select(
+            (F.floor(F.col("node") / grid) * hx + x0).alias("longitude"),
+            (F.col("node") % grid * hy + y0).alias("latitude"),
+            "density",
+            F.when(F.col("before") < keep, band).cast("int").alias("level"),
+        )
+    )
 
 
 def exact_density(points: np.ndarray, nodes: np.ndarray, cov: np.ndarray) -> np.ndarray:

@@ -5,13 +5,11 @@ hands them to a batch translator in Arrow batches (``mapInPandas``) and joins
 the translations back, so repeated texts are translated once and the
 translator never sees a whole table.  Any callable from a pandas Series of
 texts to a Series of translations can be plugged in, for example a client for a
-translation service.  The built-in default is an offline phrase glossary of
-the marketplace's common Portuguese review phrases.
+translation service; none is built in.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,82 +20,9 @@ from feira.functions.workers import ship_by_value
 
 Translator = Callable[[pd.Series], pd.Series]
 
-# Portuguese review phrases and their English renderings, longest match first.
-REVIEW_GLOSSARY = {
-    "superou minhas expectativas": "exceeded my expectations",
-    "estou aguardando a troca": "I am waiting for the exchange",
-    "depois de três semanas": "after three weeks",
-    "comprarei novamente": "I will buy again",
-    "em perfeito estado": "in perfect condition",
-    "diferente da foto": "different from the photo",
-    "faltando uma peça": "missing a part",
-    "com a cor errada": "in the wrong colour",
-    "atenção ao prazo": "mind the deadline",
-    "minha encomenda": "my parcel",
-    "dentro do prazo": "on time",
-    "sem nota fiscal": "without an invoice",
-    "aguardo retorno": "awaiting a reply",
-    "antes do prazo": "ahead of schedule",
-    "como anunciado": "as advertised",
-    "não recomendo": "I do not recommend it",
-    "super recomendo": "highly recommended",
-    "produto errado": "wrong product",
-    "chegou rápido": "arrived quickly",
-    "foi entregue": "was delivered",
-    "bem embalado": "well packed",
-    "muito rápido": "very fast",
-    "com defeito": "defective",
-    "valeu a pena": "it was worth it",
-    "a embalagem": "the packaging",
-    "não chegou": "did not arrive",
-    "não recebi": "I did not receive it",
-    "o vendedor": "the seller",
-    "o produto": "the product",
-    "recomendo": "I recommend it",
-    "excelente": "excellent",
-    "muito bom": "very good",
-    "a entrega": "the delivery",
-    "o pedido": "the order",
-    "obrigado": "thank you",
-    "quebrado": "broken",
-    "certinho": "just right",
-    "original": "original",
-    "a caixa": "the box",
-    "demorou": "took long",
-    "atrasou": "was late",
-    "trocado": "swapped",
-    "péssimo": "terrible",
-    "produto": "product",
-    "a peça": "the part",
-    "a loja": "the shop",
-    "chegou": "arrived",
-    "nota 10": "10 out of 10",
-    "mesmo": "indeed",
-    "ótimo": "great",
-    "o kit": "the kit",
-    "veio": "came",
-    "amei": "loved it",
-}
-
-_PATTERN = re.compile(
-    r"(?<!\w)(" + "|".join(re.escape(k) for k in sorted(REVIEW_GLOSSARY, key=len, reverse=True)) + r")(?!\w)",
-    re.IGNORECASE,
-)
-
-
-def glossary_translate(texts: pd.Series) -> pd.Series:
-    """Phrase-by-phrase Portuguese to English with the review glossary; unknown words are kept."""
-
-    def one(text):
-        if text is None:
-            return None
-        return _PATTERN.sub(lambda m: REVIEW_GLOSSARY[m.group(0).lower()], text)
-
-    return texts.map(one)
-
 
 def translate_column(
-    df: DataFrame, column: str, output: str, translator: Translator = glossary_translate
+    df: DataFrame, column: str, output: str, translator: Translator
 ) -> DataFrame:
     """Add ``output`` holding the translation of ``column``; each distinct text is translated once."""
     texts = df.select(F.col(column).alias("_text")).where(F.col("_text").isNotNull()).distinct()
@@ -113,6 +38,6 @@ def translate_column(
     return joined.select(*[df[c] for c in df.columns], F.col("_translation").alias(output))
 
 
-def translate_reviews(reviews: DataFrame, translator: Translator = glossary_translate, target: str = "en") -> DataFrame:
+def translate_reviews(reviews: DataFrame, translator: Translator, target: str = "en") -> DataFrame:
     """Reviews with an added ``review_translation_<target>`` of their comment message."""
     return translate_column(reviews, "review_comment_message", f"review_translation_{target}", translator)

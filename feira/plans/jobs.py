@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import approx, categories, checks, cleaning, discounts, explore, freight, geo, payments
-from feira.operators import profiling, reviews, service
+from feira.operators import profiling, service
 from feira.plans import preparation, report, warehouse
 from feira.session import new_output_dir
 from feira.sources import csv as csv_io
@@ -232,10 +232,6 @@ def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- text and approximate statistics ---------------------------------------------
 
 
-def translate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reviews.translate_reviews(_t(spark, source_dir)["order_reviews"])
-
-
 def approx_distinct_buyers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_distinct_buyers_by_city(_t(spark, source_dir))
 

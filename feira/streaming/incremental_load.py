@@ -27,6 +27,10 @@ MERGE_KEYS: dict[str, tuple[str, ...]] = {
     "order_reviews": ("review_id", "order_id"),
 }
 
+# When a row arrived: its file's time and name, and its place in the file.  Files are consumed in that order, so a key
+# ends with the same row whether its rows meet in one micro-batch or a stop lies between them.
+ARRIVAL = "_arrival"
+
 
 def _latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order_cols`` (later batches win; ties by row content).
@@ -41,16 +45,18 @@ def _latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str]) -> None:
-    """Write one micro-batch: valid rows de-duplicated by key, rows with a null key part rejected."""
+    """Write one micro-batch: the row of each key that arrived last; rows with a null key part are rejected.
+
+    ``batch`` has the table's columns and :data:`ARRIVAL`.
+    """
     has_null_key = F.lit(False)
     for k in keys:
         has_null_key = has_null_key | F.col(k).isNull()
-    data_cols = batch.columns
-    valid = _latest_per_key(batch.where(~has_null_key), keys, data_cols)
+    valid = _latest_per_key(batch.where(~has_null_key), keys, [ARRIVAL]).drop(ARRIVAL)
     valid.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
         f"{table_dir}/changes/batch={batch_id}"
     )
-    batch.where(has_null_key).write.mode("overwrite").parquet(f"{table_dir}/rejected/batch={batch_id}")
+    batch.where(has_null_key).drop(ARRIVAL).write.mode("overwrite").parquet(f"{table_dir}/rejected/batch={batch_id}")
 
 
 def stream_table(
@@ -68,6 +74,7 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source_path)
+        .withColumn(ARRIVAL, F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"))
         .writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table_dir, keys))
         .trigger(availableNow=True)
