@@ -104,22 +104,26 @@ def train(samples: list[str], toxic: np.ndarray, frequency: float = 0.5) -> Mode
     random = np.random.default_rng(17)
     column = pa.array([f" {t} " for t in samples], pa.large_string())
     data, offsets = texts(column)
-    rows, ends, labels, owner = [], [0], [], []
+    rows, labels, owner = [], [], []
+    held = np.zeros((2, BUCKETS))
     for start, stop in chunks(offsets):
         words = find_words(data, offsets[start : stop + 1], lower=True)
         begins, text = passages(words)
         found = list(grams(words, first_in_passage(words, begins)))
         for one, (a, b) in enumerate(zip(begins, np.append(begins[1:], len(words.data)), strict=True)):
             rows.append(np.concatenate([row[a:b][whole[a:b]] for row, whole in found]))
-            ends.append(ends[-1] + len(rows[-1]))
             labels.append(toxic[start + text[one]])
             owner.append(start + text[one])
-    rows = np.concatenate(rows)
-    ends, labels, owner = np.array(ends), np.array(labels), np.array(owner)
+    labels, owner = np.array(labels), np.array(owner)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
+    for a, b in zip(first, np.append(first[1:], len(rows)), strict=True):
+        held[labels[a], np.unique(np.concatenate(rows[a:b]))] += 1
+
+    def average(weights: np.ndarray) -> np.ndarray:
+        """Average weight of each passage."""
+        return np.array([weights[row].sum() / max(len(row), FULL) for row in rows])
+
     # Where to begin: how much more often an n-gram's documents are toxic than clean.
-    pairs = np.unique(np.repeat(owner, np.diff(ends)) * BUCKETS + rows)
-    held = [np.bincount(pairs[toxic[pairs // BUCKETS] == c] % BUCKETS, minlength=BUCKETS) for c in (0, 1)]
     ratio = np.log((held[1] + 0.5) / (toxic.sum() + 1)) - np.log((held[0] + 0.5) / (len(toxic) - toxic.sum() + 1))
     ratio = np.where(held[0] + held[1] > 1, ratio, 0)
     table = random.uniform(-0.1 / WIDTH, 0.1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32)
@@ -127,15 +131,16 @@ def train(samples: list[str], toxic: np.ndarray, frequency: float = 0.5) -> Mode
     table[:, 0], softmax[0] = ratio / 2, (-0.5, 0.5)
     bias = np.zeros(2, np.float32)
     seen = np.full(BUCKETS, 1e-2, np.float32)
-    looks = np.add.reduceat(np.append(ratio[rows], 0), ends[:-1]) / FULL
+    looks = average(ratio)
     for _ in range(ROUNDS):
         ranked = np.lexsort((-looks, owner))
         order = random.permutation(ranked[np.arange(len(ranked)) - np.repeat(first, np.diff(first, append=len(ranked))) < LOOKED_AT])
         share = max(labels[order].mean(), 1e-6)
         for batch in np.array_split(order, max(1, len(order) // 64)):
-            lengths = np.maximum(ends[batch + 1] - ends[batch], FULL)
-            which = np.repeat(np.arange(len(batch)), ends[batch + 1] - ends[batch])
-            at = rows[np.concatenate([np.arange(ends[i], ends[i + 1]) for i in batch])]
+            amounts = np.array([len(rows[i]) for i in batch])
+            lengths = np.maximum(amounts, FULL)
+            which = np.repeat(np.arange(len(batch)), amounts)
+            at = np.concatenate([rows[i] for i in batch])
             mean = np.stack([np.bincount(which, table[at, k], len(batch)) for k in range(WIDTH)], axis=1) / lengths[:, None] * SCALE
             scores = mean @ softmax + bias
             chance = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -151,7 +156,7 @@ def train(samples: list[str], toxic: np.ndarray, frequency: float = 0.5) -> Mode
             softmax -= 0.02 * (mean.T @ error / len(batch)).astype(np.float32)
             bias -= 0.02 * error.mean(axis=0).astype(np.float32)
         weights = table @ (softmax[:, 1] - softmax[:, 0])
-        looks = np.add.reduceat(np.append(weights[rows], 0), ends[:-1]) / np.maximum(np.diff(ends), FULL) * SCALE + bias[1] - bias[0]
+        looks = average(weights) * SCALE + bias[1] - bias[0]
     slope, shift = calibrate(np.maximum.reduceat(looks, first), labels[first], frequency)
     return Model(weights * slope, (bias[1] - bias[0]) * slope + shift)
 
