@@ -6,7 +6,9 @@ reader fetches only the documents or only the columns it asks for: lengths and p
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -23,6 +25,8 @@ from feira.llm.words import Numbering, chunks, take_ranges, texts
 # Parts of texts, and plain words among them, that a Python worker remembers from text to text and from task to task;
 # beyond these numbers, it starts afresh.
 PARTS, WORDS = 800_000, 800_000
+# Plain words that go through the tokenizer as one text.
+TOGETHER = 200
 SCHEMA = "doc_id long, file int, place long, n_tokens long, tokens array<int>"
 
 
@@ -30,35 +34,60 @@ class WordTokenizer:
     """A tokenizer of the tokenizers library whose tokens never hold or cross white space.
 
     A text then has the ids of its parts between spaces, one after the other, so each distinct part is encoded once.
-    Where the tokenizer also lower-cases and takes letters and punctuation apart, as told by ``plain``, a word at the end
-    of a sentence or in capitals shares the ids of the plain word.
+    Where the tokenizer also lower-cases, takes letters and punctuation apart and marks the last token of a word, as told
+    by ``plain``, a word before punctuation or in capitals shares the ids of the plain word, and many new plain words
+    are encoded as one text.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self.definition = file.read()
-        self.plain = '"Lowercase"' in self.definition and r"[\\p{L}]+" in self.definition
+        model = json.loads(self.definition)["model"]
+        suffix = model.get("end_of_word_suffix")
+        self.plain = bool(suffix) and '"Lowercase"' in self.definition and r"[\\p{L}]+" in self.definition
+        self.ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
+        if self.plain:
+            self.ends_word[[number for token, number in model["vocab"].items() if token.endswith(suffix)]] = True
         self.library = None
 
     def _clear(self) -> None:
         self.numbers, self.ids, self.lengths = Numbering(), np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _pieces(self, part: str) -> tuple[str, str]:
-        """A part's word and the mark after it, if it is plain letters; else the part as it stands."""
-        word, mark = (part[:-1], part[-1]) if part[-1:] in (".", ",") else (part, "")
+        """A part's word and the punctuation after it, if the word is plain letters; else the part as it stands."""
+        word = part.rstrip(string.punctuation)
         # Capitals whose small letters depend on what is around them stay.
         if self.plain and word.isalpha() and "Σ" not in word and "İ" not in word:
-            return word.lower(), mark
+            return word.lower(), part[len(word) :]
         return part, ""
 
+    def _encode_each(self, pieces: list[str]) -> None:
+        for start in range(0, len(pieces), 10_000):
+            some = pieces[start : start + 10_000]
+            found = self.library.encode_batch_fast(some, add_special_tokens=False)
+            self.words.update(zip(some, (array("i", x.ids).tobytes() for x in found), strict=True))
+
+    def _encode_together(self, words: list[str]) -> None:
+        """Encode plain words many at a time, and take them apart after each token that ends a word."""
+        groups = [words[start : start + TOGETHER] for start in range(0, len(words), TOGETHER)]
+        for group, found in zip(groups, self.library.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, np.int32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(group):
+                packed, cuts = ids.tobytes(), (4 * ends).tolist()
+                self.words.update(zip(group, map(packed.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
+            else:
+                # Some letters fall apart when they are normalized, and the word with them.
+                self._encode_each(group)
+
     def _learn(self, parts: list[str]) -> None:
         if len(self.words) > WORDS:
             self.words = {}
         pieces = [self._pieces(part) for part in parts]
-        new = list({piece for both in pieces for piece in both if piece not in self.words})
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            self.words.update(zip(some, (array("i", x.ids).tobytes() for x in self.library.encode_batch(some, add_special_tokens=False)), strict=True))
+        new = {piece for both in pieces for piece in both if piece not in self.words}
+        together = [piece for piece in new if self.plain and piece.isalpha()]
+        self._encode_together(together)
+        self._encode_each(list(new.difference(together)))
         ids = [self.words[word] + self.words[mark] if mark else self.words[word] for word, mark in pieces]
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.int32)])
         self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, ids), np.int64, len(ids)) // 4])
