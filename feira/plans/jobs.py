@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.operators import approx, categories, checks, cleaning, discounts, explore, freight, geo, payments
 from feira.operators import profiling, service
 from feira.plans import preparation, report, warehouse
-from feira.session import new_output_dir
+from feira.session import new_output_dir, stream_state_dir
 from feira.sources import csv as csv_io
 from feira.sources.geojson import state_outlines
 from feira.sources.marketplace import MARKETPLACE_TABLES, Tables, load_tables
@@ -352,12 +352,13 @@ def profile_wide_order_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate and load the warehouse from the cleaned tables (cleaning applied in the same plan).
+    """Validate and load the warehouse from the cleaned tables, written once and read by every check and insert.
 
     The raw export breaks the dictionary key, so loading it as it is fails
     validation by design; see :func:`feira.plans.warehouse.load_warehouse`.
     """
-    return warehouse.load_warehouse(spark, cleaning.clean_all(_t(spark, source_dir)))
+    cleaned = preparation.write_clean_tables(spark, _t(spark, source_dir), new_output_dir(spark, "clean"))
+    return warehouse.load_warehouse(spark, cleaned)
 
 
 def prepare_and_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,14 +383,14 @@ def _file_glob(source_dir: str, name: str) -> str:
 
 
 def incremental_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_output_dir(spark, "incremental")
+    run = stream_state_dir(spark, "incremental", source_dir)
     sources = {name: _file_glob(source_dir, name) for name in incremental_load.MERGE_KEYS}
     return incremental_load.incremental_warehouse_load(spark, sources, f"{run}/warehouse", f"{run}/checkpoints")
 
 
 def streaming_payments_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    run = new_output_dir(spark, "payment-totals")
+    run = stream_state_dir(spark, "payment-totals", source_dir)
     return streaming_totals.stream_payments_by_state(
         spark,
         _file_glob(source_dir, "order_payments"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -95,6 +96,21 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Spark setting that names the folder in which stream jobs keep offsets, state and results from run to run.
+STATE_DIR_SETTING = "spark.feira.stateDir"
+
+
+def stream_state_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder where a stream job over ``source_dir`` resumes, below the one that ``spark.feira.stateDir`` names.
+
+    Without that setting it is a new folder, so that the run consumes the whole source.
+    """
+    base = spark.conf.get(STATE_DIR_SETTING, None)
+    if not base:
+        return new_output_dir(spark, name)
+    return f"{base.rstrip('/')}/{name}-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote storage."""
     if path.startswith("file:"):
