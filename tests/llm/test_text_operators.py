@@ -13,7 +13,7 @@ from feira.llm.language_id import page_languages
 from feira.llm.near_duplicates import near_duplicates
 from feira.llm.repeated_passages import remove_repeated_passages
 from feira.llm.source_mix import mix_sources
-from feira.llm.token_files import read_token_files, with_checksums, write_token_files
+from feira.llm.token_files import WordTokenizer, read_token_files, with_checksums, write_token_files
 from feira.llm.toxicity import score_toxicity, toxicity_model
 
 SCHEMA = "doc_id long, text string, source string, key long, score double, n_words string"
@@ -137,6 +137,17 @@ def test_token_files(spark, docs, nothing, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_words_encoded_together_have_the_ids_of_the_library():
+    """Among them letters that fall apart when normalized, so that a word ends more than once."""
+    from tokenizers import Tokenizer
+
+    path = vocabulary_path(name="word_bpe_49k.json")
+    lines = ["שׁלום, יִשׁ אב.", "ÉCOLE?? ﬁne! İstanbul ΟΔΟΣ.", "don't it's's a<|endoftext|>, 12a.", "\t a\x0bb  c\n", "", "ß ẞ!%% 日本語、"]
+    ids, counts = WordTokenizer(path).encode(lines)
+    library = Tokenizer.from_file(path)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(x, add_special_tokens=False).ids for x in lines]
+
+
 def test_toxicity_finds_unseen_spellings(spark, nothing):
     """Made-up insults in made-up prose; the scored spellings do not occur in the learning texts."""
     random = np.random.default_rng(2)
