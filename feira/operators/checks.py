@@ -232,6 +232,25 @@ def _convert_violation(col: Column, source, declared: str) -> Column:
     return F.lit(False)
 
 
+def column_checks(df: DataFrame, table: str) -> list[tuple[str, str, Column]]:
+    """Column, kind and condition of every rule that ``df`` must keep as warehouse table ``table``.
+
+    A row breaks a rule where its condition is true.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    checks = []
+    for name, declared in WAREHOUSE_SCHEMA[table]:
+        col = F.col(name)
+        if name in NOT_NULL[table]:
+            checks.append((name, "not_null", col.isNull()))
+        if declared.startswith("string("):
+            n = int(declared[len("string("):-1])
+            checks.append((name, "max_length", F.length(col) > n))
+        if declared not in ("text",) and not declared.startswith("string("):
+            checks.append((name, "convert", _convert_violation(col, fields[name], declared)))
+    return checks
+
+
 def check_columns(t: T) -> DataFrame:
     """NOT NULL, length and type-conversion violations per column against the warehouse types.
 
@@ -239,19 +258,9 @@ def check_columns(t: T) -> DataFrame:
     pass; the counts are then unpivoted to one row per check.
     """
     parts = []
-    for table, columns in WAREHOUSE_SCHEMA.items():
+    for table in WAREHOUSE_SCHEMA:
         df = t[table]
-        fields = {f.name: f.dataType for f in df.schema.fields}
-        checks: list[tuple[str, str, Column]] = []
-        for name, declared in columns:
-            col = F.col(name)
-            if name in NOT_NULL[table]:
-                checks.append((name, "not_null", col.isNull()))
-            if declared.startswith("string("):
-                n = int(declared[len("string("):-1])
-                checks.append((name, "max_length", F.length(col) > n))
-            if declared not in ("text",) and not declared.startswith("string("):
-                checks.append((name, "convert", _convert_violation(col, fields[name], declared)))
+        checks = column_checks(df, table)
         counts = df.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(f"c{i}") for i, (_, _, c) in enumerate(checks)])
         stacked = F.inline(
             F.array(
@@ -280,25 +289,27 @@ def _convert_violation_sql(name: str, raw_type: str, declared: str) -> str | Non
     return None
 
 
+def column_conditions_sql(table: str, raw_types: Mapping[str, str]) -> list[tuple[str, str, str]]:
+    """SQL conditions of :func:`column_checks` for columns of types 'string', 'bigint' or 'double'."""
+    conditions = []
+    for name, declared in WAREHOUSE_SCHEMA[table]:
+        if name in NOT_NULL[table]:
+            conditions.append((name, "not_null", f"{name} IS NULL"))
+        if declared.startswith("string("):
+            conditions.append((name, "max_length", f"length({name}) > {int(declared[len('string('):-1])}"))
+        if declared != "text" and not declared.startswith("string("):
+            conditions.append((name, "convert", _convert_violation_sql(name, raw_types[name], declared)))
+    return conditions
+
+
 def check_columns_sql(raw_types: Mapping[str, Mapping[str, str]]) -> str:
-    """Reference SQL of :func:`check_columns` over tables with the given column types
-    (``raw_types[table][column]`` is 'string', 'bigint' or 'double')."""
-    selects = []
-    for table, columns in WAREHOUSE_SCHEMA.items():
-        for name, declared in columns:
-            conditions = []
-            if name in NOT_NULL[table]:
-                conditions.append(("not_null", f"{name} IS NULL"))
-            if declared.startswith("string("):
-                conditions.append(("max_length", f"length({name}) > {int(declared[len('string('):-1])}"))
-            if declared != "text" and not declared.startswith("string("):
-                conditions.append(("convert", _convert_violation_sql(name, raw_types[table][name], declared)))
-            for kind, condition in conditions:
-                selects.append(
-                    f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS \"check\", "
-                    f"COUNT(*) FILTER (WHERE {condition}) AS violations FROM {table}"
-                )
-    return "\nUNION ALL\n".join(selects)
+    """Reference SQL of :func:`check_columns` over tables with the given column types (``raw_types[table][column]``)."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS \"check\", "
+        f"COUNT(*) FILTER (WHERE {condition}) AS violations FROM {table}"
+        for table in WAREHOUSE_SCHEMA
+        for name, kind, condition in column_conditions_sql(table, raw_types[table])
+    )
 
 
 def violations(keys: DataFrame, columns: DataFrame) -> list[tuple]:

@@ -225,3 +225,67 @@ def exact_density(points: np.ndarray, nodes: np.ndarray, cov: np.ndarray) -> np.
     d = nodes[:, None, :] - points[None, :, :]
     q = inv[0, 0] * d[..., 0] ** 2 + 2 * inv[0, 1] * d[..., 0] * d[..., 1] + inv[1, 1] * d[..., 1] ** 2
     return norm * np.exp(-0.5 * q).mean(axis=1)
+
+
+def inside_ring(lng: np.ndarray, lat: np.ndarray, ring: np.ndarray) -> np.ndarray:
+    """Whether each point is inside a closed ring of (longitude, latitude) corners: a line eastwards crosses it oddly often."""
+    inside = np.zeros(len(lng), bool)
+    for (x0, y0), (x1, y1) in zip(ring, np.roll(ring, -1, axis=0)):
+        if y0 != y1:
+            inside ^= ((y0 > lat) != (y1 > lat)) & (lng < x0 + (lat - y0) * (x1 - x0) / (y1 - y0))
+    return inside
+
+
+def inside_outline(lng: np.ndarray, lat: np.ndarray, polygons: list[list[np.ndarray]]) -> np.ndarray:
+    """Whether each point is inside the first ring of one of the polygons and none of its further rings."""
+    inside = np.zeros(len(lng), bool)
+    for outer, *holes in polygons:
+        one = inside_ring(lng, lat, outer)
+        for hole in holes:
+            one &= ~inside_ring(lng, lat, hole)
+        inside |= one
+    return inside
+
+
+def check_point_locations(t: T) -> DataFrame:
+    """Per state of the geolocation samples: how many lie in that state's outline, in another, in none, or nowhere.
+
+    Repeated samples are counted before their place is looked up.  The outlines, one per state of the country, are
+    sent to every task.
+    """
+    outlines = [
+        (row.code, [[np.array(ring, float) for ring in polygon] for polygon in row.polygons if polygon])
+        for row in state_outlines(t["state_shapes"]).select("code", "polygons").where("polygons is not null").collect()
+    ]
+    ship_by_value(__name__)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lng, lat = (batch[c].to_numpy(zero_copy_only=False).astype(float) for c in ("geolocation_lng", "geolocation_lat"))
+            state = np.array(batch["geolocation_state"].to_pylist(), object)
+            own, other = np.zeros(len(lng), bool), np.zeros(len(lng), bool)
+            for code, polygons in outlines:
+                inside = inside_outline(lng, lat, polygons)
+                same = np.array([code is not None and s == code for s in state], bool)
+                own |= inside & same
+                other |= inside & ~same
+            yield pa.RecordBatch.from_arrays(
+                [batch["geolocation_state"], batch["n"], pa.array(own), pa.array(other & ~own)], ["geolocation_state", "n", "own", "other"]
+            )
+
+    samples = t["geolocation"].groupBy("geolocation_state", "geolocation_lat", "geolocation_lng").agg(F.count("*").alias("n"))
+    known = F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull()
+    missing = samples.where(~known).select("geolocation_state", "n", F.lit(None).cast("boolean").alias("own"), F.lit(None).cast("boolean").alias("other"))
+    schema = "geolocation_state string, n long, own boolean, other boolean"
+    placed = samples.where(known).mapInArrow(place, schema).union(missing)
+
+    def points(condition: str):
+        return F.coalesce(F.sum(F.when(F.expr(condition), F.col("n"))), F.lit(0))
+
+    return placed.groupBy("geolocation_state").agg(
+        F.sum("n").alias("points"),
+        points("own").alias("inside_own_state"),
+        points("other").alias("inside_other_state"),
+        points("not own and not other").alias("outside_all"),
+        points("own is null").alias("without_coordinates"),
+    )

@@ -1,4 +1,4 @@
-"""Machine translation of review texts.
+"""Review texts: machine translation, and the words that mark complaints.
 
 Translation runs once per distinct text: Spark de-duplicates the messages,
 hands them to a batch translator in Arrow batches (``mapInPandas``) and joins
@@ -10,7 +10,7 @@ translation service; none is built in.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,3 +41,49 @@ def translate_column(
 def translate_reviews(reviews: DataFrame, translator: Translator, target: str = "en") -> DataFrame:
     """Reviews with an added ``review_translation_<target>`` of their comment message."""
     return translate_column(reviews, "review_comment_message", f"review_translation_{target}", translator)
+
+
+# A letter with the letters and combining marks that follow it.
+WORD = r"\p{L}[\p{L}\p{M}]*"
+
+
+def complaint_words(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Per word of titles and messages: how many low-score (1, 2) and high-score (4, 5) reviews contain it.
+
+    Shares are of the reviews of that kind with any word; ``ratio`` is the low share over the high one, null for words
+    that no high-score review contains.  Exact repeats of a review count once, and so do repeats of a word within one.
+    """
+    found = F.regexp_extract_all(F.concat_ws(" ", "review_comment_title", "review_comment_message"), F.lit(WORD), F.lit(0))
+    reviews = (
+        t["order_reviews"]
+        .where("review_score in (1, 2, 4, 5)")
+        .distinct()
+        .select(F.col("review_score").isin(1, 2).alias("low"), F.array_distinct(F.transform(found, F.lower)).alias("words"))
+        .where(F.size("words") > 0)
+    )
+    kinds = [F.count_if("low").alias("low_reviews"), F.count_if(~F.col("low")).alias("high_reviews")]
+    total = reviews.agg(F.struct(*kinds)).scalar()
+
+    def share(kind: str):
+        return F.coalesce(F.try_divide(F.col(kind), total[kind]), F.lit(0.0))
+
+    counts = reviews.select("low", F.explode("words").alias("word")).groupBy("word").agg(*kinds)
+    shares = counts.withColumns({"low_share": share("low_reviews"), "high_share": share("high_reviews")})
+    return shares.withColumn("ratio", F.try_divide("low_share", "high_share"))
+
+
+COMPLAINT_WORDS_SQL = r"""
+WITH r AS (
+  SELECT review_score < 3 AS low, list_distinct(list_transform(regexp_extract_all(
+           concat_ws(' ', review_comment_title, review_comment_message), '\p{L}[\p{L}\p{M}]*'), lambda w: lower(w))) AS words
+  FROM (SELECT DISTINCT * FROM order_reviews WHERE review_score IN (1, 2, 4, 5))
+), n AS (SELECT COUNT(*) FILTER (WHERE low) AS low, COUNT(*) FILTER (WHERE NOT low) AS high FROM r WHERE len(words) > 0),
+w AS (
+  SELECT word, COUNT(*) FILTER (WHERE low) AS low_reviews, COUNT(*) FILTER (WHERE NOT low) AS high_reviews
+  FROM (SELECT low, unnest(words) AS word FROM r) GROUP BY 1
+), s AS (
+  SELECT w.*, COALESCE(low_reviews / NULLIF(n.low, 0), 0) AS low_share, COALESCE(high_reviews / NULLIF(n.high, 0), 0) AS high_share
+  FROM w, n
+)
+SELECT *, low_share / NULLIF(high_share, 0) AS ratio FROM s
+"""

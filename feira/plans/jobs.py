@@ -10,11 +10,14 @@ warehouse, and return a summary read back from what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.operators import approx, categories, checks, cleaning, discounts, explore, freight, geo, payments
-from feira.operators import profiling, service
-from feira.plans import preparation, report, warehouse
+from feira.operators import approx, buyers, categories, checks, cleaning, discounts, explore, freight, geo, late_delivery
+from feira.operators import payments, profiling, reviews, sales, service
+from feira.plans import preparation, quarantine, report, warehouse
 from feira.session import new_output_dir, stream_state_dir
 from feira.sources import csv as csv_io
 from feira.sources.geojson import state_outlines
@@ -22,261 +25,134 @@ from feira.sources.marketplace import MARKETPLACE_TABLES, Tables, load_tables
 from feira.streaming import incremental_load, payments_by_state as streaming_totals
 
 
-def _t(spark: SparkSession, source_dir: str) -> Tables:
-    return load_tables(spark, source_dir)
-
-
-# --- exploration -------------------------------------------------------------
-
-
-def geo_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.geo_coverage(_t(spark, source_dir))
-
-
-def top_cities_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.top_cities_by_orders(_t(spark, source_dir))
-
-
-def orders_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.orders_by_state(_t(spark, source_dir))
-
+Job = Callable[[SparkSession, str], DataFrame]
 
-def payments_by_coordinate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.payments_by_coordinate(_t(spark, source_dir))
 
-
-def payments_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.payments_by_state(_t(spark, source_dir))
-
-
-def orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.orders_by_status(_t(spark, source_dir))
-
-
-def price_freight_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.price_freight_quartiles(_t(spark, source_dir))
-
-
-def payment_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.payment_type_summary(_t(spark, source_dir))
-
-
-def payments_per_order_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.payments_per_order_histogram(_t(spark, source_dir))
+def _t(spark: SparkSession, source_dir: str) -> Tables:
+    return load_tables(spark, source_dir)
 
 
-def many_payment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.many_payment_orders(_t(spark, source_dir))
+def _over_tables(operator: Callable[[Tables], DataFrame]) -> Job:
+    """The job that applies ``operator`` to the raw tables of a folder."""
 
+    @wraps(operator, assigned=("__name__", "__qualname__", "__doc__"))
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return operator(load_tables(spark, source_dir))
 
-def items_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.items_by_category(_t(spark, source_dir))
+    return job
 
 
-def reviews_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.reviews_by_city(_t(spark, source_dir))
+# --- exploration -------------------------------------------------------------
 
 
-def longest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.longest_reviews(_t(spark, source_dir))
+geo_coverage = _over_tables(explore.geo_coverage)
+top_cities_by_orders = _over_tables(explore.top_cities_by_orders)
+orders_by_state = _over_tables(explore.orders_by_state)
+payments_by_coordinate = _over_tables(explore.payments_by_coordinate)
+payments_by_state = _over_tables(explore.payments_by_state)
+orders_by_status = _over_tables(explore.orders_by_status)
+price_freight_quartiles = _over_tables(explore.price_freight_quartiles)
+payment_type_summary = _over_tables(explore.payment_type_summary)
+payments_per_order_histogram = _over_tables(explore.payments_per_order_histogram)
+many_payment_orders = _over_tables(explore.many_payment_orders)
+items_by_category = _over_tables(explore.items_by_category)
+reviews_by_city = _over_tables(explore.reviews_by_city)
+longest_reviews = _over_tables(explore.longest_reviews)
 
 
 # --- category mix and freight --------------------------------------------------
 
 
-def category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return categories.category_mix(_t(spark, source_dir))
-
-
-def category_deviation_scale(spark: SparkSession, source_dir: str) -> DataFrame:
-    return categories.category_deviation_scale(_t(spark, source_dir))
-
-
-def freight_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return freight.freight_by_state(_t(spark, source_dir))
-
-
-def freight_intra_vs_inter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return freight.freight_intra_vs_inter(_t(spark, source_dir))
-
-
-def freight_volume_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return freight.freight_volume_correlation(_t(spark, source_dir))
-
-
-def freight_by_weight(spark: SparkSession, source_dir: str) -> DataFrame:
-    return freight.freight_by_weight(_t(spark, source_dir))
-
-
-def freight_volume_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return freight.freight_volume_outliers(_t(spark, source_dir))
+category_mix = _over_tables(categories.category_mix)
+category_deviation_scale = _over_tables(categories.category_deviation_scale)
+freight_by_state = _over_tables(freight.freight_by_state)
+freight_intra_vs_inter = _over_tables(freight.freight_intra_vs_inter)
+freight_volume_correlation = _over_tables(freight.freight_volume_correlation)
+freight_by_weight = _over_tables(freight.freight_by_weight)
+freight_volume_outliers = _over_tables(freight.freight_volume_outliers)
+freight_by_distance = _over_tables(freight.freight_by_distance)
 
 
 # --- discounts -------------------------------------------------------------------
 
 
-def item_markdowns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.item_markdowns(_t(spark, source_dir))
-
-
-def voucher_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.voucher_allocation(_t(spark, source_dir))
-
-
-def non_voucher_shortfalls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.non_voucher_shortfalls(_t(spark, source_dir))
-
-
-def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.payment_reconciliation(_t(spark, source_dir))
-
-
-def payment_reconciliation_true_sums(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.payment_reconciliation_true_sums(_t(spark, source_dir))
-
-
-def price_vs_freight(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.price_vs_freight(_t(spark, source_dir))
-
-
-def top_markdown_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.top_markdown_sellers(_t(spark, source_dir))
-
-
-def top_voucher_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.top_voucher_sellers(_t(spark, source_dir))
-
-
-def markdown_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.markdown_effectiveness(_t(spark, source_dir))
-
-
-def voucher_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.voucher_effectiveness(_t(spark, source_dir))
-
-
-def effective_discount_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.effective_discount_sellers(_t(spark, source_dir))
-
-
-def list_price_median(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.list_price_median(_t(spark, source_dir))
-
-
-def list_price_mode(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.list_price_mode(_t(spark, source_dir))
-
-
-def list_price_trailing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.list_price_trailing(_t(spark, source_dir))
-
-
-def list_price_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.list_price_category(_t(spark, source_dir))
-
-
-def list_price_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return discounts.list_price_percentile(_t(spark, source_dir))
+item_markdowns = _over_tables(discounts.item_markdowns)
+voucher_allocation = _over_tables(discounts.voucher_allocation)
+non_voucher_shortfalls = _over_tables(discounts.non_voucher_shortfalls)
+payment_reconciliation = _over_tables(discounts.payment_reconciliation)
+payment_reconciliation_true_sums = _over_tables(discounts.payment_reconciliation_true_sums)
+price_vs_freight = _over_tables(discounts.price_vs_freight)
+top_markdown_sellers = _over_tables(discounts.top_markdown_sellers)
+top_voucher_sellers = _over_tables(discounts.top_voucher_sellers)
+markdown_effectiveness = _over_tables(discounts.markdown_effectiveness)
+voucher_effectiveness = _over_tables(discounts.voucher_effectiveness)
+effective_discount_sellers = _over_tables(discounts.effective_discount_sellers)
+list_price_median = _over_tables(discounts.list_price_median)
+list_price_mode = _over_tables(discounts.list_price_mode)
+list_price_trailing = _over_tables(discounts.list_price_trailing)
+list_price_category = _over_tables(discounts.list_price_category)
+list_price_percentile = _over_tables(discounts.list_price_percentile)
 
 
 # --- payments and geography ----------------------------------------------------
 
 
-def payment_mix_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.payment_mix_top_cities(_t(spark, source_dir))
-
-
-def payment_mix_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.payment_mix_matrix(_t(spark, source_dir))
-
-
-def state_payment_map(spark: SparkSession, source_dir: str) -> DataFrame:
-    return geo.state_payment_map(_t(spark, source_dir))
-
-
-def payment_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return geo.payment_hotspots(_t(spark, source_dir))
-
-
-def point_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return geo.point_density_grid(_t(spark, source_dir))
+payment_mix_top_cities = _over_tables(payments.payment_mix_top_cities)
+payment_mix_matrix = _over_tables(payments.payment_mix_matrix)
+state_payment_map = _over_tables(geo.state_payment_map)
+payment_hotspots = _over_tables(geo.payment_hotspots)
+point_density_grid = _over_tables(geo.point_density_grid)
+check_point_locations = _over_tables(geo.check_point_locations)
 
 
 def read_state_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_outlines(_t(spark, source_dir)["state_shapes"])
 
 
-# --- service quality ---------------------------------------------------------------
-
-
-def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return service.delivery_delay_by_state(_t(spark, source_dir))
-
+# --- sales, buyers and reviews -------------------------------------------------
 
-def repeat_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return service.repeat_buyers_by_state(_t(spark, source_dir))
 
+sales_cube = _over_tables(sales.sales_cube)
+buyer_scores = _over_tables(buyers.buyer_scores)
+categories_bought_together = _over_tables(buyers.categories_bought_together)
+complaint_words = _over_tables(reviews.complaint_words)
 
-def seller_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return service.seller_review_trend(_t(spark, source_dir))
 
-
-def seller_shipping_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return service.seller_shipping_compliance(_t(spark, source_dir))
+# --- service quality ---------------------------------------------------------------
 
 
-def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return service.category_review_scores(_t(spark, source_dir))
+delivery_delay_by_state = _over_tables(service.delivery_delay_by_state)
+repeat_buyers_by_state = _over_tables(service.repeat_buyers_by_state)
+seller_review_trend = _over_tables(service.seller_review_trend)
+seller_shipping_compliance = _over_tables(service.seller_shipping_compliance)
+category_review_scores = _over_tables(service.category_review_scores)
+late_delivery_model = _over_tables(late_delivery.late_delivery_model)
 
 
 # --- text and approximate statistics ---------------------------------------------
 
 
-def approx_distinct_buyers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_buyers_by_city(_t(spark, source_dir))
-
-
-def approx_price_freight_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_price_freight_quartiles(_t(spark, source_dir))
+approx_distinct_buyers_by_city = _over_tables(approx.approx_distinct_buyers_by_city)
+approx_price_freight_quartiles = _over_tables(approx.approx_price_freight_quartiles)
 
 
 # --- profiling, checks and cleaning ----------------------------------------------
 
 
-def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.profile_tables(_t(spark, source_dir))
-
-
-def value_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.value_counts_report(_t(spark, source_dir))
-
-
-def wide_order_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.wide_order_table(_t(spark, source_dir))
-
-
-def missingness_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.missingness_matrix(_t(spark, source_dir))
-
-
-def invalid_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.invalid_city_names(_t(spark, source_dir))
+profile_tables = _over_tables(profiling.profile_tables)
+value_counts_report = _over_tables(profiling.value_counts_report)
+wide_order_table = _over_tables(profiling.wide_order_table)
+missingness_matrix = _over_tables(profiling.missingness_matrix)
+invalid_city_names = _over_tables(cleaning.invalid_city_names)
 
 
 def payment_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.payment_anomalies(_t(spark, source_dir)["order_payments"])
 
 
-def missing_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.missing_categories(_t(spark, source_dir))
-
-
-def check_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_keys(_t(spark, source_dir))
-
-
-def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_columns(_t(spark, source_dir))
+missing_categories = _over_tables(cleaning.missing_categories)
+check_keys = _over_tables(checks.check_keys)
+check_columns = _over_tables(checks.check_columns)
 
 
 def clean_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -361,6 +237,10 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.load_warehouse(spark, cleaned)
 
 
+def quarantine_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quarantine.quarantine_load(spark, _t(spark, source_dir), new_output_dir(spark, "judged"))
+
+
 def prepare_and_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return preparation.prepare_and_load(spark, _t(spark, source_dir), new_output_dir(spark, "clean"))
 

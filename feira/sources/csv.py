@@ -52,6 +52,42 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**{**CSV_READ_OPTIONS, "inferSchema": "true", "mode": "PERMISSIVE"}).csv(path)
 
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """Per column of a table of texts: its position from 1, the type that all its values have, records and values.
+
+    The type is 'bigint' if every value is a whole number in range, 'double' if every value is a number, else 'string',
+    also without values.  Empty fields are no values.
+    """
+    counts = [F.count("*").alias("records")]
+    for i, name in enumerate(df.columns):
+        value = F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`"))
+        whole = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
+        counts += [F.count(value).alias(f"v{i}"), F.count_if(whole).alias(f"w{i}"), F.count_if(value.rlike(NUMBER)).alias(f"n{i}")]
+    rows = []
+    for i, name in enumerate(df.columns):
+        values = F.col(f"v{i}")
+        kind = F.when(values == 0, "string").when(F.col(f"w{i}") == values, "bigint").when(F.col(f"n{i}") == values, "double")
+        rows.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(i + 1).alias("position"),
+                kind.otherwise("string").alias("data_type"),
+                F.col("records").alias("row_count"),
+                values.alias("non_null"),
+            )
+        )
+    return df.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files with every column as text."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+
+
 def multiset_matches(a: DataFrame, b: DataFrame) -> DataFrame:
     """Number of rows of ``b`` that match a row of ``a``, counting repeats as a multiset (one row)."""
     cols = a.columns

@@ -3,8 +3,9 @@
 import pytest
 
 from feira import MARKETPLACE_TABLES, load_tables
-from feira.operators import categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling, service
-from feira.plans import jobs, preparation, report
+from feira.operators import buyers, categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling
+from feira.operators import reviews, sales, service
+from feira.plans import jobs, preparation, quarantine, report
 from feira.sources import csv as csv_io
 from feira.sources.marketplace import raw_column_types
 from feira.streaming import incremental_load, payments_by_state
@@ -64,6 +65,11 @@ CASES = [
     (service, "seller_review_trend"),
     (service, "seller_shipping_compliance"),
     (service, "category_review_scores"),
+    (sales, "sales_cube"),
+    (freight, "freight_by_distance"),
+    (buyers, "buyer_scores"),
+    (buyers, "categories_bought_together"),
+    (reviews, "complaint_words"),
 ]
 
 # Ranked results whose order is part of the answer.
@@ -108,6 +114,7 @@ WRITING_JOBS = {
     "incremental_warehouse_load": incremental_load.INCREMENTAL_WAREHOUSE_LOAD_SQL,
     "csv_round_trip": csv_io.csv_round_trip_sql(MARKETPLACE_TABLES),
     "analysis_report": report.ANALYSIS_REPORT_SQL,
+    "quarantine_load": quarantine.quarantine_load_sql({n: raw_column_types(n) for n in MARKETPLACE_TABLES}),
 }
 
 
