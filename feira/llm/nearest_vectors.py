@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.storage import written
-from feira.llm.vectors import best_of_each, fixed_sample, matrix, prepared, top
+from feira.llm.vectors import best_of_each, fixed_sample, matrix, one_each, prepared, top
 
 SAMPLE = 20_000
 MOST_LISTS = 1024
@@ -107,7 +107,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, wanted:
     probed lists should hold.
     """
     nonzero = F.exists("embedding", lambda x: x != 0)
-    vectors, queries = prepared(vectors).where(nonzero), prepared(queries).where(nonzero).dropDuplicates(["vec_id"])
+    vectors, queries = one_each(prepared(vectors).where(nonzero)), one_each(prepared(queries).where(nonzero))
     _, sample = fixed_sample(vectors, SAMPLE)
     total = vectors.count()
     if not total:

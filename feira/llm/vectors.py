@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.llm.storage import written
+
 
 def usable(column: str) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
@@ -25,6 +27,11 @@ def prepared(vectors: DataFrame) -> DataFrame:
     return some.where(F.size("embedding") == size)
 
 
+def one_each(vectors: DataFrame) -> DataFrame:
+    """One row for each vec_id, written once; of different vectors with one vec_id, the smallest in order of components."""
+    return written(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of equal length, one a row."""
     if isinstance(column, pa.ChunkedArray):

@@ -53,3 +53,12 @@ def test_few_or_no_vectors(spark):
     for search in (nearest_vectors, highest_products):
         assert search(none, none).count() == 0
         assert [r.vec_id for r in search(two, two.where("vec_id = 0")).collect()] == [1]
+
+
+def test_repeated_rows_take_no_places_of_the_nearest(spark, vectors):
+    """Every row is there twice, and one of them twenty times."""
+    rows, _ = vectors
+    once, often = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([*rows, *rows, *[rows[1]] * 18], SCHEMA)
+    found = [sorted(map(tuple, nearest_vectors(x, once.where("vec_id % 50 = 0")).collect())) for x in (once, often)]
+    assert len(found[0]) == 40
+    assert [x[:3] for x in found[1]] == [x[:3] for x in found[0]]
