@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.storage import written
-from feira.llm.vectors import best_of_each, fixed_sample, matrix, prepared, top
+from feira.llm.vectors import best_of_each, fixed_sample, matrix, one_each, prepared, top
 
 SHARD = 4096
 QUERY_BLOCK = 1024
@@ -114,7 +114,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale:
     vectors and those with null or non-finite components or another length take no part.  Repeated rows count once.
     """
     whole = F.transform("embedding", lambda x: F.floor(x * scale).cast("long")).alias("vector")
-    vectors, queries = prepared(vectors), prepared(queries).dropDuplicates(["vec_id"])
+    vectors, queries = one_each(prepared(vectors)), one_each(prepared(queries))
     sample_ids, sample = fixed_sample(vectors, SAMPLE)
     spark = vectors.sparkSession
     if not len(sample_ids):

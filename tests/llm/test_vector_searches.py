@@ -62,3 +62,11 @@ def test_repeated_rows_take_no_places_of_the_nearest(spark, vectors):
     found = [sorted(map(tuple, nearest_vectors(x, once.where("vec_id % 50 = 0")).collect())) for x in (once, often)]
     assert len(found[0]) == 40
     assert [x[:3] for x in found[1]] == [x[:3] for x in found[0]]
+
+
+def test_repeated_rows_keep_all_highest_products(spark, vectors):
+    rows, _ = vectors
+    once, twice = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([*rows, *rows], SCHEMA)
+    found = [sorted(map(tuple, highest_products(x, once.where("vec_id % 100 = 0")).collect())) for x in (once, twice)]
+    assert len(found[0]) == 40
+    assert found[1] == found[0]
