@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.storage import written
-from feira.llm.vectors import best_of_each, fixed_sample, matrix, one_each, prepared, top
+from feira.llm.vectors import best_of_each, fixed_sample, matrix, prepared, top
 
 SHARD = 4096
 QUERY_BLOCK = 1024
@@ -111,10 +111,11 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale:
 
     Both tables have vec_id and embedding; each component x counts as floor(scale * x), and products are exact integers
     (as long as they fit into 64 bits).  A query's own vec_id is no candidate, ties go to the smaller vec_id.  Null
-    vectors and those with null or non-finite components or another length take no part.  Repeated rows count once.
+    vectors and those with null or non-finite components or another length than most of ``vectors`` take no part.
+    Repeated rows count once.
     """
     whole = F.transform("embedding", lambda x: F.floor(x * scale).cast("long")).alias("vector")
-    vectors, queries = one_each(prepared(vectors)), one_each(prepared(queries))
+    vectors, queries = prepared(vectors, queries)
     sample_ids, sample = fixed_sample(vectors, SAMPLE)
     spark = vectors.sparkSession
     if not len(sample_ids):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.storage import written
-from feira.llm.vectors import best_of_each, fixed_sample, matrix, one_each, prepared, top
+from feira.llm.vectors import best_of_each, fixed_sample, matrix, prepared, top
 
 SAMPLE = 20_000
 MOST_LISTS = 1024
@@ -103,11 +103,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, wanted:
 
     Both tables have vec_id and embedding; the score is the cosine in double precision.  A query's own vec_id is no
     candidate, ties go to the smaller vec_id.  Null and zero vectors, and those with null or non-finite components or
-    another length, take no part.  Repeated rows count once.  ``wanted`` is the share of the true neighbours that the
-    probed lists should hold.
+    another length than most of ``vectors``, take no part.  Repeated rows count once.  ``wanted`` is the share of the
+    true neighbours that the probed lists should hold.
     """
-    nonzero = F.exists("embedding", lambda x: x != 0)
-    vectors, queries = one_each(prepared(vectors).where(nonzero)), one_each(prepared(queries).where(nonzero))
+    vectors, queries = prepared(vectors, queries, nonzero=True)
     _, sample = fixed_sample(vectors, SAMPLE)
     total = vectors.count()
     if not total:

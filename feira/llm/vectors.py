@@ -16,15 +16,20 @@ def usable(column: str) -> Column:
     return F.coalesce(F.col(column).isNotNull() & (F.size(column) > 0) & F.forall(column, finite), F.lit(False))
 
 
-def prepared(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding (array of doubles) of the vectors that take part.
+def prepared(vectors: DataFrame, queries: DataFrame, nonzero: bool = False) -> tuple[DataFrame, DataFrame]:
+    """vec_id and embedding (array of doubles) of the vectors and of the queries that take part, one row for each vec_id.
 
-    Those are the usable ones with the greatest length that occurs; rows without vec_id are left out.
+    Those are the usable ones, with ``nonzero`` without zero vectors, of the length that most of ``vectors`` have; of
+    equally frequent lengths, the greatest counts.  Rows without vec_id are left out.
     """
-    some = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    some = some.where(F.col("vec_id").isNotNull() & usable("embedding"))
-    size = some.agg(F.max(F.size("embedding"))).first()[0] or 0
-    return some.where(F.size("embedding") == size)
+    taking_part = F.col("vec_id").isNotNull() & usable("embedding")
+    if nonzero:
+        taking_part &= F.exists("embedding", lambda x: x != 0)
+    columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")]
+    vectors, queries = (x.select(*columns).where(taking_part) for x in (vectors, queries))
+    lengths = vectors.select("vec_id", F.size("embedding").alias("length")).distinct().groupBy("length").count()
+    length = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 0
+    return one_each(vectors.where(F.size("embedding") == length)), one_each(queries.where(F.size("embedding") == length))
 
 
 def one_each(vectors: DataFrame) -> DataFrame:

@@ -70,3 +70,15 @@ def test_repeated_rows_keep_all_highest_products(spark, vectors):
     found = [sorted(map(tuple, highest_products(x, once.where("vec_id % 100 = 0")).collect())) for x in (once, twice)]
     assert len(found[0]) == 40
     assert found[1] == found[0]
+
+
+@pytest.mark.parametrize("search", [nearest_vectors, highest_products])
+def test_a_longer_vector_leaves_the_others_in(spark, vectors, search):
+    """The long one is repeated more often than there are others, and is among the queries once."""
+    rows, _ = vectors
+    long = (50, [1.0] * 17, 1)
+    frame, queries = spark.createDataFrame([*rows[:40], *[long] * 60], SCHEMA), spark.createDataFrame([*rows[:3], long], SCHEMA)
+    for asking in (queries, queries.where("vec_id < 3")):
+        found = search(frame, asking, k=5).collect()
+        assert sorted((r.query_id, r.rank) for r in found) == [(q, r) for q in range(3) for r in range(1, 6)]
+        assert all(r.vec_id < 40 for r in found)
