@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine: inverted lists scanned with adaptive numbers of dimensions.
 
 Vectors are scaled to length one and rotated at random, so that the first few coordinates already tell the distance
-well.  Each belongs to the list of its nearest centroid; a query looks through the lists of its nearest centroids.
-There, coordinates are read in column blocks.  After each block, a hypothesis test on the partial distance abandons the
+well.  Each belongs to the list of its nearest centroid; a query looks through the lists of its nearest centroids,
+or through all lists where those hold too few vectors.  There, coordinates are read in column blocks.  After each block, a hypothesis test on the partial distance abandons the
 candidates that would hardly get under the k-th distance so far.  Survivors are scored exactly on the original vectors.
 
 Centroids, and how many lists a query probes, are fitted on a bounded sample; every vector is indexed.  Lists are cut into blocks of vectors and blocks of
@@ -118,12 +118,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, wanted:
     probes = lists_to_probe(turned, centroids, k, wanted)
     shared = vectors.sparkSession.sparkContext.broadcast((rotation, centroids))
 
-    def index(amount: int):
+    def index(amount: int, sizes: np.ndarray | None = None):
+        """Put vectors into their ``amount`` nearest lists; with ``sizes``, into all where those hold fewer than ``k`` others."""
+
         def run(batches):
             rotation, centroids = shared.value
             for batch in batches:
                 rotated = _unit(matrix(batch["embedding"])) @ rotation
-                near = np.argsort(-(rotated @ centroids.T), axis=1, kind="stable")[:, :amount]
+                near = np.argsort(-(rotated @ centroids.T), axis=1, kind="stable").astype(np.int32)
+                amounts = np.full(len(near), min(amount, near.shape[1]))
+                if sizes is not None:
+                    amounts[sizes[near[:, :amount]].sum(axis=1) <= k] = near.shape[1]
+                chosen = near[np.arange(near.shape[1]) < amounts[:, None]]
                 flat = pa.array(rotated.reshape(-1))
                 width = rotated.shape[1]
                 yield pa.RecordBatch.from_arrays(
@@ -131,7 +137,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, wanted:
                         batch["vec_id"],
                         batch["embedding"],
                         pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * width), flat),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * near.shape[1]), pa.array(near.reshape(-1).astype(np.int32))),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(amounts)).astype(np.int32)), pa.array(chosen)),
                     ],
                     ["vec_id", "embedding", "rotated", "lists"],
                 )
@@ -141,7 +147,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, wanted:
     schema = "vec_id long, embedding array<double>, rotated array<double>, lists array<int>"
     block = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
     indexed = written(vectors.mapInArrow(index(1), schema).withColumn("list", F.explode("lists")).drop("lists"), "vector-index")
-    probing = written(queries.mapInArrow(index(probes), schema).withColumn("list", F.explode("lists")).drop("lists"), "vector-queries")
+    held = np.zeros(len(centroids), np.int64)
+    for row in indexed.groupBy("list").agg(F.count("*").alias("size")).collect():
+        held[row["list"]] = row["size"]
+    probing = written(queries.mapInArrow(index(probes, held), schema).withColumn("list", F.explode("lists")).drop("lists"), "vector-queries")
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     sizes = written(blocks(indexed, "blocks").join(blocks(probing, "query_blocks"), "list"), "list-blocks")
     each = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))

@@ -82,3 +82,13 @@ def test_a_longer_vector_leaves_the_others_in(spark, vectors, search):
         found = search(frame, asking, k=5).collect()
         assert sorted((r.query_id, r.rank) for r in found) == [(q, r) for q in range(3) for r in range(1, 6)]
         assert all(r.vec_id < 40 for r in found)
+
+
+def test_a_far_off_pair_has_all_its_neighbours(spark):
+    """Six groups of 33 vectors and a pair with a list of its own."""
+    random = np.random.default_rng(18)
+    some = random.normal(size=(7, 16))[np.arange(200) // 33] + random.normal(size=(200, 16)) * 0.05
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(some.astype(np.float32))], SCHEMA)
+    exact = some / np.linalg.norm(some, axis=1, keepdims=True)
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest_vectors(frame, frame.where("vec_id >= 198")).collect()}
+    assert found == {(q, r + 1): i for q in (198, 199) for r, i in enumerate([i for i in np.argsort(-(exact @ exact[q])) if i != q][:5])}
