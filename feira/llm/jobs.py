@@ -15,6 +15,7 @@ from feira.llm import (
     markov_language_model,
     near_duplicates,
     nearest_vectors,
+    ranked_search,
     repeated_passages,
     source_mix,
     token_files,
@@ -95,3 +96,9 @@ def score_language_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of each document under a hidden Markov model that has not seen fold 1."""
     scores = markov_language_model.language_model_scores(_table(spark, source_dir, "documents"), F.coalesce(fold() != 1, F.lit(True)))
     return scores.withColumn("held_out", ~F.col("learning")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def search_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    items = _table(spark, source_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return ranked_search.ranked_search(_table(spark, source_dir, "documents"), items, k=50).withColumnRenamed("query_id", "item_id")
