@@ -30,11 +30,17 @@ WINDOW = 16
 START, OTHER = 2**32 - 2, 2**32 - 1  # keys of the first place and of places without one; those of checkpoints are below the prime
 
 
+def _folded(x: np.ndarray) -> np.ndarray:
+    """Numbers that are equal to ``x`` modulo the prime, and smaller: their upper bits are added to the lower ones."""
+    upper = x >> np.uint64(31)
+    upper += x & np.uint64(PRIME)
+    return upper
+
+
 def _reduced(x: np.ndarray) -> np.ndarray:
-    """Numbers under 2^62 modulo the prime, by adding their upper bits to the lower ones."""
-    for _ in range(2):
-        x = (x & np.uint64(PRIME)) + (x >> np.uint64(31))
-    return np.where(x >= PRIME, x - np.uint64(PRIME), x)
+    """Numbers under 2^62 modulo the prime."""
+    x = _folded(_folded(x))
+    return np.minimum(x, x - np.uint64(PRIME))  # below the prime, the difference wraps around to a great number
 
 
 class _Powers:
@@ -58,12 +64,18 @@ def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def prefix_hashes(codes: np.ndarray) -> np.ndarray:
-    """Prefix hashes of a text at all its places, one row for each base."""
+def _prefix_sums(codes: np.ndarray) -> np.ndarray:
+    """Prefix hashes of a text at all its places, not yet reduced; one row for each base."""
     sums = np.zeros((len(BASES), len(codes) + 1), np.uint64)
+    codes = codes + np.uint64(1)
     for row, powers in zip(sums, _UP, strict=True):
-        np.cumsum(_reduced((codes + np.uint64(1)) * powers.first(len(codes))), out=row[1:])
-    return _reduced(sums)
+        np.cumsum(_folded(codes * powers.first(len(codes))), out=row[1:])
+    return sums
+
+
+def prefix_hashes(codes: np.ndarray) -> np.ndarray:
+    """Prefix hashes of a text at all its places, one row for each base."""
+    return _reduced(_prefix_sums(codes))
 
 
 def extension(sums_a, at_a: int, sums_b, at_b: int, lengths: Sequence[int]) -> int:
@@ -104,16 +116,16 @@ def _smallest(keys: np.ndarray) -> np.ndarray:
 def text_fingerprint(text: str) -> str:
     """Fingerprint of one text: place, key and prefix hashes of all places kept, in base 64."""
     codes = characters(text)
-    n, sums = len(codes), prefix_hashes(codes)
+    n, sums = len(codes), _prefix_sums(codes)
     # Even distances are powers of two, so that texts of different lengths have places in common.
     kept = dict.fromkeys([*range(0, n, 1 << (n // EVEN).bit_length()), n], OTHER)
     if n:
-        ends = sums[0][np.minimum(np.arange(WINDOW, n + WINDOW), n)]
-        keys = _reduced((ends + np.uint64(PRIME) - sums[0][:n]) * _DOWN.first(n))
+        windows = np.append(sums[0][WINDOW:], np.full(min(WINDOW - 1, n), sums[0][n]))[:n] - sums[0][:n]
+        keys = _reduced(_folded(windows) * _DOWN.first(n))
         places = _smallest(keys)
         kept.update(zip(places.tolist(), keys[places].tolist(), strict=True))
     rows = [(0, START), *sorted(kept.items())]
-    table = np.column_stack([np.array(rows, np.uint64), sums[:, [place for place, _ in rows]].T]).astype("<u4")
+    table = np.column_stack([np.array(rows, np.uint64), _reduced(sums[:, [place for place, _ in rows]]).T]).astype("<u4")
     return b64encode(table.tobytes()).decode()
 
 
