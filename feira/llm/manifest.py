@@ -59,9 +59,8 @@ def _runs(nodes: DataFrame) -> DataFrame:
         most, level = -(-most // FANOUT), level + 1
         groups = nodes.where("n > 1").groupBy("tree", F.expr(f"position div {FANOUT}").alias("position"), F.expr(f"(n + {FANOUT - 1}) div {FANOUT}").alias("n"))
         runs = groups.agg(F.sort_array(F.collect_list(F.struct(F.col("position").alias("at"), "node", "digest"))).alias("children"))
-        nodes = runs.withColumns(
-            {"node": _node(F.col("tree"), level, F.col("position")), "digest": digest(F.concat_ws("", "children.digest")), "level": F.lit(level)}
-        )
+        names = {"node": _node(F.col("tree"), level, F.col("position")), "digest": digest(F.concat_ws("", "children.digest")), "level": F.lit(level)}
+        nodes = written(runs.withColumns(names), "runs")
         found.append(nodes)
     if not found:
         nothing = "array<struct<at: bigint, node: string, digest: string>>"
@@ -69,7 +68,7 @@ def _runs(nodes: DataFrame) -> DataFrame:
     runs = found[0]
     for more in found[1:]:
         runs = runs.union(more)
-    return written(runs, "runs")
+    return runs
 
 
 def _step(children: Column, slot: Column) -> Column:
@@ -110,7 +109,7 @@ def merkle_proofs(leaves: DataFrame, group: str, order: str, leaf: str = "leaf")
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
     rows = leaves.select(key.alias("tree"), F.col(order).alias("order"), F.col(leaf).alias("digest"), F.struct(*[leaves[c] for c in leaves.columns]).alias("row"))
-    rows = numbered(rows, ["order", "digest"])
+    rows = numbered(written(rows, "leaves"), ["order", "digest"])
     # Only a leaf that is its tree's root needs a name, as a leaf of the last tree.
     rows = rows.withColumn("node", F.when(F.col("n") == 1, _node(F.col("tree"), 0, F.col("position"))))
     runs = _runs(rows.select("tree", "position", "n", "node", "digest"))
