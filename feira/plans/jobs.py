@@ -16,13 +16,13 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import approx, buyers, categories, checks, cleaning, discounts, explore, freight, geo, late_delivery
-from feira.operators import payments, profiling, reviews, sales, service
+from feira.operators import payments, places, profiling, reviews, sales, service, spelling, structure, timelines
 from feira.plans import preparation, quarantine, report, warehouse
 from feira.session import new_output_dir, stream_state_dir
 from feira.sources import csv as csv_io
 from feira.sources.geojson import state_outlines
 from feira.sources.marketplace import MARKETPLACE_TABLES, Tables, load_tables
-from feira.streaming import incremental_load, payments_by_state as streaming_totals
+from feira.streaming import incremental_load, payments_by_state as streaming_totals, reviews_after_delivery as matching
 
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -103,6 +103,8 @@ state_payment_map = _over_tables(geo.state_payment_map)
 payment_hotspots = _over_tables(geo.payment_hotspots)
 point_density_grid = _over_tables(geo.point_density_grid)
 check_point_locations = _over_tables(geo.check_point_locations)
+nearest_sellers = _over_tables(places.nearest_sellers)
+delivery_clusters = _over_tables(places.delivery_clusters)
 
 
 def read_state_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,6 +118,8 @@ sales_cube = _over_tables(sales.sales_cube)
 buyer_scores = _over_tables(buyers.buyer_scores)
 categories_bought_together = _over_tables(buyers.categories_bought_together)
 complaint_words = _over_tables(reviews.complaint_words)
+search_reviews = _over_tables(reviews.search_reviews)
+previous_prices = _over_tables(timelines.previous_prices)
 
 
 # --- service quality ---------------------------------------------------------------
@@ -127,6 +131,8 @@ seller_review_trend = _over_tables(service.seller_review_trend)
 seller_shipping_compliance = _over_tables(service.seller_shipping_compliance)
 category_review_scores = _over_tables(service.category_review_scores)
 late_delivery_model = _over_tables(late_delivery.late_delivery_model)
+peak_open_orders = _over_tables(timelines.peak_open_orders)
+delivery_survival = _over_tables(timelines.delivery_survival)
 
 
 # --- text and approximate statistics ---------------------------------------------
@@ -144,6 +150,9 @@ value_counts_report = _over_tables(profiling.value_counts_report)
 wide_order_table = _over_tables(profiling.wide_order_table)
 missingness_matrix = _over_tables(profiling.missingness_matrix)
 invalid_city_names = _over_tables(cleaning.invalid_city_names)
+misspelled_cities = _over_tables(spelling.misspelled_cities)
+discover_keys = _over_tables(structure.discover_keys)
+column_dependencies = _over_tables(structure.column_dependencies)
 
 
 def payment_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,3 +288,9 @@ def streaming_payments_by_state(spark: SparkSession, source_dir: str) -> DataFra
         f"{run}/checkpoint",
         f"{run}/totals",
     )
+
+
+def reviews_after_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = stream_state_dir(spark, "reviews-after-delivery", source_dir)
+    files = [_file_glob(source_dir, name) for name in ("order_reviews", "order_headers")]
+    return matching.stream_reviews_after_delivery(spark, *files, f"{run}/checkpoint", f"{run}/matches")

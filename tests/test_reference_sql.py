@@ -4,11 +4,11 @@ import pytest
 
 from feira import MARKETPLACE_TABLES, load_tables
 from feira.operators import buyers, categories, checks, cleaning, discounts, explore, freight, geo, payments, profiling
-from feira.operators import reviews, sales, service
+from feira.operators import places, reviews, sales, service, structure, timelines
 from feira.plans import jobs, preparation, quarantine, report
 from feira.sources import csv as csv_io
 from feira.sources.marketplace import raw_column_types
-from feira.streaming import incremental_load, payments_by_state
+from feira.streaming import incremental_load, payments_by_state, reviews_after_delivery
 from oracle import assert_same_rows
 
 from conftest import data_dir
@@ -70,6 +70,14 @@ CASES = [
     (buyers, "buyer_scores"),
     (buyers, "categories_bought_together"),
     (reviews, "complaint_words"),
+    (structure, "discover_keys"),
+    (structure, "column_dependencies"),
+    (places, "nearest_sellers"),
+    (places, "delivery_clusters"),
+    (timelines, "peak_open_orders"),
+    (timelines, "previous_prices"),
+    (timelines, "delivery_survival"),
+    (reviews, "search_reviews"),
 ]
 
 # Ranked results whose order is part of the answer.
@@ -112,6 +120,7 @@ WRITING_JOBS = {
     "load_warehouse": preparation.PREPARE_AND_LOAD_SQL,
     "streaming_payments_by_state": payments_by_state.STREAMING_PAYMENTS_BY_STATE_SQL,
     "incremental_warehouse_load": incremental_load.INCREMENTAL_WAREHOUSE_LOAD_SQL,
+    "reviews_after_delivery": reviews_after_delivery.REVIEWS_AFTER_DELIVERY_SQL,
     "csv_round_trip": csv_io.csv_round_trip_sql(MARKETPLACE_TABLES),
     "analysis_report": report.ANALYSIS_REPORT_SQL,
     "quarantine_load": quarantine.quarantine_load_sql({n: raw_column_types(n) for n in MARKETPLACE_TABLES}),
