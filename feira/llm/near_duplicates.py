@@ -6,7 +6,7 @@
 2. Texts with the same set collapse into one class, whose smallest doc_id stands for it.
 3. Bands of register values are bucket keys.  Buckets chain classes into clusters; only classes of one
    cluster can be similar.
-4. Within a cluster, the registers of two classes and their set sizes give a joint likelihood of their
+4. Within a cluster, the registers of two classes that share a band and their set sizes give a joint likelihood of their
    similarity.  Pairs for which the wanted similarity is implausible are left out; the others are verified
    on the full sets.  Pairs that are connected already need no check.
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.graph import connected_components
+from feira.llm.graph import connected_components, named_by_smallest
 from feira.llm.storage import written
 from feira.llm.words import batch_words, mix, texts_of_spans, window_hashes
 
@@ -135,7 +135,9 @@ def log_likelihood(greater, smaller, size_a, size_b, similarity):
 
 
 def plausible(cells: np.ndarray, sizes: np.ndarray, a: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Those of ``others`` whose similarity to ``a`` may reach ``percent``, likeliest first."""
+    """Those of ``others`` that share a band with ``a`` and whose similarity to it may reach ``percent``, likeliest first."""
+    bands = cells.view(np.int64)  # the four registers of a band side by side
+    others = others[(bands[others] == bands[a]).any(axis=1)]
     greatest = np.minimum(sizes[a], sizes[others]) / np.maximum(sizes[a], sizes[others])
     others, greatest = others[greatest * 100 >= percent], greatest[greatest * 100 >= percent]
     greater = (cells[a] > cells[others]).sum(axis=1)
@@ -254,7 +256,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     against = rest.join(sides, "cluster").where("not outside or block > block_a").withColumns({"left": F.lit(False), "block_b": F.col("block")})
     more = written(_compare(outside.select(*columns).union(against.select(*columns)), percent), "other-links")
 
-    found = connected_components(links.union(more))
+    found = named_by_smallest(connected_components(links.union(more)))
     component = members.join(found, F.col("class_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id")
     )
