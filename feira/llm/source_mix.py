@@ -106,30 +106,50 @@ def pivotal_rounding(items: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     return result
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = MOST_COPIES) -> DataFrame:
+def told_apart(rows: DataFrame) -> DataFrame:
+    """Give rows of equal ``item`` an item of their own each, the same ones on every run.
+
+    Equal rows are numbered within their part of the written table, after those of the parts before.  Which of them has
+    which number makes no difference, as they are equal.
+    """
+    parts = rows.groupBy("item", "part").agg(F.count("*").alias("here"))
+    item = Window.partitionBy("item")
+    before = F.coalesce(F.sum("here").over(item.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    repeated = parts.select("item", "part", before.alias("before"), F.sum("here").over(item).alias("equal")).where("equal > 1").drop("equal")
+    repeated = written(repeated, "repeated-rows")
+    number = F.col("before") + F.row_number().over(Window.partitionBy("item", "part").orderBy(F.lit(0)))
+    several = rows.join(repeated, ["item", "part"]).withColumn("number", number).withColumn("item", F.xxhash64("item", "number"))
+    return rows.join(repeated, ["item", "part"], "left_anti").select(*rows.columns).union(several.select(*rows.columns))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = MOST_COPIES, row: str | None = None) -> DataFrame:
     """How often each document goes into a mix whose sources have given weights.
 
     ``docs`` has doc_id, text and source.  A document's size is its number of words (null text: 0).  Sources sorted
     by name, null last, weigh ``weights`` in turn.  Returns doc_id, source, size, source_size, target (of the source, in
-    words), copies and taken (copies times size).  Repeated rows share one decision.  Documents without words are
-    taken as often as their source's other documents at least are, which adds no words.
+    words), copies and taken (copies times size), and the column ``row`` if it is named.  Repeated rows, and those
+    without doc_id, are decided one by one.  Documents without words are taken as often as their source's other
+    documents at least are, which adds no words.
     """
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     name = F.col("source").cast("string")
-    sizes = written(
-        docs.select("doc_id", name.alias("source"), name.isNull().alias("missing"), F.coalesce(name, F.lit("")).alias("name"), words.alias("size")), "sizes"
-    ).withColumn("item", F.xxhash64("doc_id", "missing", "name", "size"))
+    carried = (F.col(row) if row else F.lit(None).cast("long")).alias("row")
+    sizes = docs.select(
+        "doc_id", name.alias("source"), name.isNull().alias("missing"), F.coalesce(name, F.lit("")).alias("name"), words.alias("size"), carried, F.spark_partition_id().alias("part")
+    )
+    sizes = written(sizes.withColumn("item", F.xxhash64("doc_id", "missing", "name", "size")), "sizes")
     place = F.row_number().over(Window.orderBy("missing", "name")) - 1
     weight = F.element_at(F.lit(list(weights)), (place % len(weights) + 1).cast("int"))
     sources = written(
         source_targets(sizes.groupBy("missing", "name").agg(F.sum("size").alias("source_size")).withColumn("weight", weight), most_copies), "sources"
     ).withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     chance = F.col("ratio") - F.floor("ratio")
-    items = sizes.where("size > 0").groupBy("missing", "name", "item").agg(F.sum("size").alias("words"))
+    sizes = written(told_apart(sizes), "single-sizes")
+    items = sizes.where("size > 0").select("missing", "name", "item", F.col("size").alias("words"))
     decided = pivotal_rounding(items.join(sources, ["missing", "name"]).select("missing", "name", "item", "words", chance.alias("chance")))
     return (
         sizes.join(decided, "item", "left")
         .join(sources, ["missing", "name"])
         .withColumn("copies", (F.floor("ratio") + F.coalesce("extra", F.lit(0))).cast("long"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *([F.col("row").alias(row)] if row else []))
     )

@@ -26,6 +26,8 @@ SAMPLE = 2000
 ROUNDS = 10
 # Passages that stand for a document in a round.
 LOOKED_AT = 3
+# Bytes of text that training takes apart at a time; n-grams take some hundred times as much memory while it does.
+PIECE = 1 << 17
 # N-grams that a full passage has at least; shorter ones are filled up with neutral n-grams.
 FULL = 300
 # Averages are multiplied by it, as one word in a passage must be able to decide.
@@ -97,16 +99,18 @@ class Model:
 def train(samples: list[str], toxic: np.ndarray, frequency: float = 0.5) -> Model:
     """Train on texts and their labels (0 or 1), given the share of toxic documents where the scores will be used.
 
-    Without one of the classes, every score is one half.
+    Where the labels are all alike, every text scores the same: the share of toxic labels, begun with half a toxic one in
+    two.  Texts are thus clean until a label says otherwise.
     """
     if len(set(toxic.tolist())) < 2:
-        return Model(np.zeros(BUCKETS), 0.0)
+        share = (toxic.sum() + 0.5) / (len(toxic) + 2)
+        return Model(np.zeros(BUCKETS), np.log(share / (1 - share)))
     random = np.random.default_rng(17)
     column = pa.array([f" {t} " for t in samples], pa.large_string())
     data, offsets = texts(column)
     rows, labels, owner = [], [], []
     held = np.zeros((2, BUCKETS))
-    for start, stop in chunks(offsets):
+    for start, stop in chunks(offsets, PIECE):
         words = find_words(data, offsets[start : stop + 1], lower=True)
         begins, text = passages(words)
         found = list(grams(words, first_in_passage(words, begins)))
@@ -175,7 +179,10 @@ def calibrate(odds: np.ndarray, labels: np.ndarray, frequency: float) -> tuple[f
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
-    """Train on at most ``sample`` documents of each class: ``labels`` has doc_id and toxic (0, 1 or null)."""
+    """Train on at most ``sample`` documents of each class: ``labels`` has doc_id and toxic (0, 1 or null).
+
+    With clean labels only, or none, every score is below one half; with toxic ones only, at least that.
+    """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     parts = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
     frequency = known.agg(F.avg("toxic")).first()[0] or 0.5

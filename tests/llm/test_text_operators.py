@@ -111,6 +111,18 @@ def test_source_mix_meets_its_targets(spark):
     assert all(abs(r.taken - r.target) <= 50 for r in taken)
 
 
+def test_equal_rows_are_mixed_one_by_one(spark):
+    """Rows without doc_id, and one row many times over, each in a source whose target is two thirds of its size."""
+    base = spark.range(600).selectExpr("cast(null as long) doc_id", "repeat('w ', 10) text", "'a' source")
+    repeated = spark.range(500).selectExpr("7L doc_id", "repeat('w ', 12) text", "'a' source")
+    for rows, size in ((base, 10), (repeated, 12)):
+        docs = rows.union(spark.range(300).selectExpr("id + 100 doc_id", "repeat('w ', 10) text", "'b' source")).repartition(3)
+        totals = lambda found: {tuple(r) for r in found.groupBy("source", "target").agg(F.sum("taken")).collect()}
+        mixed = totals(mix_sources(docs))
+        assert all(abs(taken - target) <= size for _, target, taken in mixed)
+        assert mixed == totals(mix_sources(docs.repartition(5)))
+
+
 def test_byte_pairs_match_the_library(docs, nothing):
     from tokenizers import Tokenizer
 
