@@ -33,7 +33,7 @@ def sales_cube(t: T) -> DataFrame:
         line_categories(t)
         .groupBy("order_id", "category")
         .agg(F.count("*").alias("lines"), F.sum(cents("price")).alias("revenue"), F.sum(cents("freight_value")).alias("freight"))
-        .withColumn("marked", (F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1).cast("int"))
+        .withColumn("marked", ((F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1) & F.col("order_id").isNotNull()).cast("int"))
     )
     places = t["order_headers"].select("order_id", "customer_id", F.substring("order_purchase_timestamp", 1, 7).alias("purchase_month")).join(
         t["customers"].select("customer_id", "customer_state"), "customer_id", "left"
@@ -41,7 +41,7 @@ def sales_cube(t: T) -> DataFrame:
     detail = (
         per_order.join(places, "order_id", "left")
         .groupBy("purchase_month", "customer_state", "category")
-        .agg(F.count("*").alias("orders"), *[F.sum(c).alias(c) for c in ("marked", "lines", "revenue", "freight")])
+        .agg(F.count("order_id").alias("orders"), *[F.sum(c).alias(c) for c in ("marked", "lines", "revenue", "freight")])
     )
     cube = detail.cube("purchase_month", "customer_state", "category").agg(
         F.grouping_id().cast("int").alias("totalled"),
