@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,16 +82,18 @@ def _column_counts(grouped: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def _column_values(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, feature, value as text) for every non-null cell."""
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in df.columns])
-    )
-    return (
-        df.select(cells.alias("fv"))
-        .select(F.lit(table_name).alias("table_name"), "fv.feature", "fv.value")
-        .where(F.col("value").isNotNull())
-    )
+# Table and name of each profiled column with the number that stands for it in shuffled cells.
+Numbers = Mapping[tuple[str, str], int]
+
+
+def _numbered(columns: Iterable[tuple[str, str]]) -> Numbers:
+    return {column: number for number, column in enumerate(columns)}
+
+
+def _column_values(df: DataFrame, table_name: str, numbers: Numbers) -> DataFrame:
+    """(number of the column, value as text) for every non-null cell."""
+    cells = [F.struct(F.lit(numbers[table_name, c]).alias("column"), F.col(c).cast("string").alias("value")) for c in df.columns]
+    return df.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
 
 
 def profile_frames(frames: Mapping[str, DataFrame], sample: int = 20) -> DataFrame:
@@ -100,7 +102,7 @@ def profile_frames(frames: Mapping[str, DataFrame], sample: int = 20) -> DataFra
 
     The counts come from each table grouped by all its columns (see
     :func:`_column_counts`).  The cells of all tables go through one
-    distributed distinct on (table, column, value); distinct counts are a
+    distributed distinct on (column number, value); distinct counts are a
     grouped count of it, and the smallest values come from a ranked window
     whose per-partition limit keeps only ``sample`` candidates per column
     before they are gathered, so no column's values are ever collected in
@@ -110,25 +112,27 @@ def profile_frames(frames: Mapping[str, DataFrame], sample: int = 20) -> DataFra
     """
     names = list(frames)
     per_column = _union([_column_counts(_distinct_rows(frames[n]), n) for n in names])
-    values = _union([_column_values(frames[n], n) for n in names])
-    return _with_distinct_values(per_column, values, sample)
+    numbers = _numbered((n, c) for n in names for c in frames[n].columns)
+    values = _union([_column_values(frames[n], n, numbers) for n in names])
+    return _with_distinct_values(per_column, values, numbers, sample)
 
 
-def _with_distinct_values(per_column: DataFrame, values: DataFrame, sample: int) -> DataFrame:
+def _with_distinct_values(per_column: DataFrame, values: DataFrame, numbers: Numbers, sample: int) -> DataFrame:
     """Attach distinct counts and the smallest distinct values to per-column counts."""
     values = values.distinct()
-    n_unique = values.groupBy("table_name", "feature").agg(F.count("*").alias("n_unique"))
-    rank = F.row_number().over(Window.partitionBy("table_name", "feature").orderBy("value"))
+    n_unique = values.groupBy("column").agg(F.count("*").alias("n_unique"))
+    rank = F.row_number().over(Window.partitionBy("column").orderBy("value"))
     smallest = (
-        values.select("table_name", "feature", "value", rank.alias("r"))
+        values.select("column", "value", rank.alias("r"))
         .where(F.col("r") <= sample)
-        .groupBy("table_name", "feature")
+        .groupBy("column")
         .agg(F.array_sort(F.collect_list("value")).alias("sample_unique"))
     )
-    keys = ["table_name", "feature"]
+    number = F.create_map(*[F.lit(x) for (table, c), n in numbers.items() for x in (f"{table}.{c}", n)])
     return (
-        per_column.join(n_unique, keys, "left")
-        .join(smallest, keys, "left")
+        per_column.withColumn("column", number[F.concat_ws(".", "table_name", "feature")])
+        .join(n_unique, "column", "left")
+        .join(smallest, "column", "left")
         .select(
             "table_name",
             "feature",
@@ -367,14 +371,15 @@ def profile_wide_order_table(t: T, sample: int = 20) -> DataFrame:
     # so the wide table's values are those of the parts of existing orders.
     orders, sides = _wide_parts(t)
     existing = orders.select("order_id")
+    numbers = _numbered(("wide_order_table", c) for c in WIDE_COLUMNS)
     values = _union(
-        [_column_values(orders, "wide_order_table")]
+        [_column_values(orders, "wide_order_table", numbers)]
         + [
-            _column_values(frame.join(existing, "order_id", "left_semi").select(*cols), "wide_order_table")
+            _column_values(frame.join(existing, "order_id", "left_semi").select(*cols), "wide_order_table", numbers)
             for frame, cols in sides.values()
         ]
     )
-    return _with_distinct_values(per_column, values, sample)
+    return _with_distinct_values(per_column, values, numbers, sample)
 
 
 def missingness_matrix(t: T) -> DataFrame:
