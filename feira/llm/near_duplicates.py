@@ -10,9 +10,10 @@
    similarity.  Pairs for which the wanted similarity is implausible are left out; the others are verified
    on the full sets.  Pairs that are connected already need no check.
 
-Clusters of any size are compared in blocks, first against one block of pivots, which is linear, then
-whatever is not connected to the cluster's main component against all blocks.  No group of copies is
-collected into one task, and nothing is capped.
+Clusters of any size are compared in blocks, first against one block of pivots, which is linear.  Texts that this leaves
+unconnected are compared by their registers within each bucket, and those that may be similar form smaller clusters.  In
+these, whatever is outside the largest component is compared with all blocks.  No group of copies is collected into one
+task, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ BANDS, ROWS = 28, 4
 REGISTERS = BANDS * ROWS
 BASE = 1.02
 BLOCK = 256
+BUCKET_BLOCK = 1024  # rows without their shingles
 # A pair is left unverified when the wanted similarity is e^15 times less likely than the best one.
 IMPLAUSIBLE = 15.0
 
@@ -136,10 +138,10 @@ def log_likelihood(greater, smaller, size_a, size_b, similarity):
 
 def plausible(cells: np.ndarray, sizes: np.ndarray, a: int, others: np.ndarray, percent: int) -> np.ndarray:
     """Those of ``others`` that share a band with ``a`` and whose similarity to it may reach ``percent``, likeliest first."""
+    others = others[np.minimum(sizes[a], sizes[others]) * 100 >= percent * np.maximum(sizes[a], sizes[others])]
     bands = cells.view(np.int64)  # the four registers of a band side by side
     others = others[(bands[others] == bands[a]).any(axis=1)]
     greatest = np.minimum(sizes[a], sizes[others]) / np.maximum(sizes[a], sizes[others])
-    others, greatest = others[greatest * 100 >= percent], greatest[greatest * 100 >= percent]
     greater = (cells[a] > cells[others]).sum(axis=1)
     smaller = (cells[a] < cells[others]).sum(axis=1)
     grid = np.linspace(0, 1, 21)[:, None] * greatest
@@ -180,6 +182,27 @@ def _links(percent: int):
     return run
 
 
+def _likely_links(percent: int):
+    """Links between texts of different components that connect all whose sketches allow the wanted similarity."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
+        cells, sizes = _matrix(table["registers"]), table["n_shingles"].to_numpy()
+        left = table["left"].to_numpy(zero_copy_only=False)
+        place = np.arange(len(ids))
+        group, found = place.copy(), []
+        for a in np.flatnonzero(left):
+            others = np.flatnonzero((component != component[a]) & (group != group[a]) & ~(left & (place <= a)))
+            likely = plausible(cells, sizes, a, others, percent) if len(others) else others
+            if len(likely):
+                groups, first = np.unique(group[likely], return_index=True)
+                found += [(ids[a], b) for b in ids[likely[first]]]
+                group[np.isin(group, groups)] = group[a]
+        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+
+    return run
+
+
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,6 +222,28 @@ def _compare(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("cluster", "block_a", "block_b").applyInArrow(_links(percent), "a long, b long")
 
 
+def _outside_against_all(rows: DataFrame, details: DataFrame, block: int) -> DataFrame:
+    """Pairs of blocks that compare what lies outside a cluster's largest component with the whole cluster.
+
+    ``rows`` has doc_id, cluster and component; ``details`` has further columns of each doc_id.  Clusters that are one
+    component are left out.
+    """
+    parts = rows.groupBy("cluster", "component").count().groupBy("cluster").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.ceil(F.sum("count") / block).cast("int").alias("blocks"),
+        F.count("*").alias("parts"),
+    )
+    mixed = rows.join(parts.where("parts > 1"), "cluster").join(details, "doc_id")
+    rows = written(
+        mixed.withColumns({"block": F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), "outside": F.col("component") != F.col("main")}), "mixed"
+    )
+    sides = rows.where("outside").select("cluster", F.col("block").alias("block_a")).distinct()
+    columns = ["cluster", "block_a", "block_b", "doc_id", "component", "left", *[c for c in details.columns if c != "doc_id"]]
+    outside = rows.where("outside").withColumns({"left": F.lit(True), "block_a": F.col("block"), "block_b": F.explode(F.expr("sequence(0, blocks - 1)"))})
+    against = rows.join(sides, "cluster").where("not outside or block > block_a").withColumns({"left": F.lit(False), "block_b": F.col("block")})
+    return outside.select(*columns).union(against.select(*columns))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Each row's component of documents linked by a Jaccard similarity of at least ``percent``.
 
@@ -239,22 +284,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     columns = ["cluster", F.lit(0).alias("block_a"), "block_b", "doc_id", F.col("doc_id").alias("component"), (F.col("block") == F.col("block_b")).alias("left"), "registers", "shingles"]
     links = written(_compare(own.select(*columns).union(pivots.select(*columns)), percent), "pivot-links")
 
-    # What the pivots left outside the main component of a cluster of several blocks, against all blocks.
+    # What the pivots left unconnected in clusters of several blocks.  Common passages chain texts that have little else in
+    # common into such clusters, so sketches within each bucket first tell which texts may be similar at all.
     several = sets.where("blocks > 1")
     joined = written(
-        several.select("doc_id", "cluster").join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "cluster", F.coalesce("component", "doc_id").alias("component")),
+        several.select("doc_id", "registers", (F.octet_length("shingles") / 8).cast("long").alias("n_shingles"))
+        .join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id")),
         "joined",
     )
-    main = written(
-        joined.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main")), "main"
-    )
-    rest = written(several.join(joined.drop("cluster"), "doc_id").join(main, "cluster").withColumn("outside", F.col("component") != F.col("main")), "rest")
-    sides = written(rest.where("outside").select("cluster", F.col("block").alias("block_a")).distinct(), "outside-blocks")
-    columns = ["cluster", "block_a", "block_b", "doc_id", "component", "left", "registers", "shingles"]
-    outside = rest.where("outside").withColumns({"left": F.lit(True), "block_a": F.col("block"), "block_b": F.explode(F.expr("sequence(0, blocks - 1)"))})
-    against = rest.join(sides, "cluster").where("not outside or block > block_a").withColumns({"left": F.lit(False), "block_b": F.col("block")})
-    more = written(_compare(outside.select(*columns).union(against.select(*columns)), percent), "other-links")
+    component = joined.select("doc_id", "component")
+    buckets = joined.mapInArrow(_band_keys, "doc_id long, band long").withColumnRenamed("band", "cluster").join(component, "doc_id")
+    compared = _outside_against_all(buckets, joined.drop("component"), BUCKET_BLOCK)
+    likely = compared.groupBy("cluster", "block_a", "block_b").applyInArrow(_likely_links(percent), "a long, b long")
+    families = connected_components(likely).withColumnsRenamed({"node": "doc_id", "component": "cluster"}).join(component, "doc_id")
+    more = written(_compare(_outside_against_all(families, several.select("doc_id", "registers", "shingles"), BLOCK), percent), "other-links")
 
     found = named_by_smallest(connected_components(links.union(more)))
     component = members.join(found, F.col("class_id") == F.col("node"), "left").select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feira.llm import markov_language_model as markov
 from feira.llm.byte_pairs import decode_ids, encode_texts, vocabulary_path
 from feira.llm.language_id import page_languages
+from feira.llm import near_duplicates as near_duplicates_module
 from feira.llm.near_duplicates import near_duplicates
 from feira.llm.repeated_passages import remove_repeated_passages
 from feira.llm.source_mix import mix_sources
@@ -214,3 +215,22 @@ def test_page_languages(spark, nothing):
     assert len(found) == 63 and (found[0], found[30], found[60], found[61]) == ("kr", "lu", "kr", "lu")
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert page_languages(empty, documents).count() == 0
+
+
+def test_common_passages_do_not_multiply_what_is_compared(spark, monkeypatch):
+    """Texts that share only their last lines are chained by buckets, but not compared in full with each other."""
+    # Made up for the test: each text has words of its own before the same footer; every hundredth has a near copy.
+    footer = " ".join(f"footer{k}" for k in range(60))
+    own = [" ".join(f"w{n}x{k}" for k in range(60)) for n in range(600)]
+    rows = [(n, f"{words} {footer}") for n, words in enumerate(own)] + [(1000 + n, f"{own[n]} {footer} end") for n in range(0, 600, 100)]
+    compared, compare = [], near_duplicates_module._compare
+
+    def counted(found, percent):
+        compared.append(found.count())
+        return compare(found, percent)
+
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates_module, "_compare", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n % 1000 for n, _ in rows}
+    assert sum(compared) <= 4 * len(rows)
