@@ -16,6 +16,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.int32)])
         self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, ids), np.int64, len(ids)) // 4])
 
-    def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, batch: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the number of ids of each."""
         if self.library is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -105,13 +106,14 @@ class WordTokenizer:
             self._clear()
         if len(self.numbers) > PARTS:
             self._clear()
-        parts, counts = [], []
-        for text in batch:
-            found = text.replace("\n", " ").split(" ")
-            parts += found
-            counts.append(len(found))
+        column = pc.fill_null(batch if isinstance(batch, pa.Array) else pa.array(batch, pa.string()), "")
+        found = pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
+        counts = pc.list_value_length(found).to_numpy()
+        # Each different part of the batch is looked up once.
+        parts = found.flatten().dictionary_encode()
         known = len(self.numbers)
-        numbers = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
+        numbers = np.fromiter(map(self.numbers.__getitem__, parts.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(parts.dictionary))
+        numbers = numbers[parts.indices.to_numpy()]
         if len(self.numbers) > known:
             self._learn(list(islice(self.numbers, known, None)))
         lengths = self.lengths[numbers]
@@ -132,7 +134,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
         for batch in batches:
             for start, stop in chunks(texts(batch["text"])[1]):
                 rows = batch.slice(start, stop - start)
-                ids, counts = shared.value.encode([text or "" for text in rows["text"].to_pylist()])
+                ids, counts = shared.value.encode(rows["text"])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 ends = np.cumsum(counts + 1)
                 yield pa.RecordBatch.from_arrays(

@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +235,13 @@ def test_common_passages_do_not_multiply_what_is_compared(spark, monkeypatch):
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 80).collect()
     assert {r.doc_id: r.component_id for r in found} == {n: n % 1000 for n, _ in rows}
     assert sum(compared) <= 4 * len(rows)
+
+
+def test_word_tokenizer_takes_columns():
+    """A slice of an Arrow column, nulls included, has the same ids as its texts in a list."""
+    some = ["left out", None, "", " \n ", "The end, THE END\nof  the day.", "the day's end"]
+    tokenizer = WordTokenizer(vocabulary_path(name="word_bpe_49k.json"))
+    ids, counts = tokenizer.encode(pa.array(some).slice(1))
+    expected, lengths = tokenizer.encode([text or "" for text in some[1:]])
+    assert ids.tolist() == expected.tolist() and counts.tolist() == lengths.tolist()
+    assert counts.tolist()[:3] == [0, 0, 0] and counts[3] > 0
