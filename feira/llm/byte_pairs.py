@@ -179,24 +179,40 @@ def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Add ``token_ids``, the ids of each whole text as packed little-endian unsigned 32-bit numbers.
+def _with_ids(pairs: BytePairs, rows: pa.RecordBatch) -> pa.RecordBatch:
+    encoder = pairs.encoder = pairs.encoder or Encoder(pairs)
+    ids = encoder.encode([text or "" for text in rows["text"].to_pylist()])
+    return rows.append_column("token_ids", pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()))
 
-    ``path`` is a byte-level BPE vocabulary in JSON form, read by the driver.  Special tokens written out in a text get
-    their ids; none are added.  Null and empty texts have no ids.  A column token_ids is replaced.
-    """
+
+def _with_decoded(pairs: BytePairs, rows: pa.RecordBatch) -> pa.RecordBatch:
+    found = [pairs.decode(np.frombuffer(x or b"", "<u4")).decode("utf-8", "replace") for x in rows["token_ids"].to_pylist()]
+    return rows.append_column("decoded", pa.array(found, pa.string()))
+
+
+def _add_columns(docs: DataFrame, path: str | None, source: str, steps: dict) -> DataFrame:
+    """Add a column by each of ``steps``, taking the rows in chunks of about equal size in the column ``source``."""
     shared = docs.sparkSession.sparkContext.broadcast(BytePairs(path or vocabulary_path()))
-    docs = docs.drop("token_ids")
+    docs = docs.drop(*steps)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.encoder = shared.value.encoder or Encoder(shared.value)
         for batch in batches:
-            for start, stop in chunks(texts(batch["text"])[1]):
+            for start, stop in chunks(texts(batch[source])[1]):
                 rows = batch.slice(start, stop - start)
-                ids = encoder.encode([text or "" for text in rows["text"].to_pylist()])
-                yield rows.append_column("token_ids", pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()))
+                for step, _ in steps.values():
+                    rows = step(shared.value, rows)
+                yield rows
+
+    return docs.mapInArrow(run, docs.withColumns({name: F.lit(None).cast(kind) for name, (_, kind) in steps.items()}).schema)
 
-    return docs.withColumn("text", F.col("text").cast("string")).mapInArrow(run, docs.withColumn("text", F.lit(None).cast("string")).withColumn("token_ids", F.lit(b"").cast("binary")).schema)
+
+def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Add ``token_ids``, the ids of each whole text as packed little-endian unsigned 32-bit numbers.
+
+    ``path`` is a byte-level BPE vocabulary in JSON form, read by the driver.  Special tokens written out in a text get
+    their ids; none are added.  Null and empty texts have no ids.  A column token_ids is replaced.
+    """
+    return _add_columns(docs.withColumn("text", F.col("text").cast("string")), path, "text", {"token_ids": (_with_ids, "binary")})
 
 
 def decode_ids(tokens: DataFrame, path: str | None = None) -> DataFrame:
@@ -204,14 +220,13 @@ def decode_ids(tokens: DataFrame, path: str | None = None) -> DataFrame:
 
     Null ids give an empty text.  A column decoded is replaced.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast(BytePairs(path or vocabulary_path()))
-    tokens = tokens.drop("decoded")
+    return _add_columns(tokens, path, "token_ids", {"decoded": (_with_decoded, "string")})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in chunks(texts(batch["token_ids"])[1]):
-                rows = batch.slice(start, stop - start)
-                found = [shared.value.decode(np.frombuffer(x or b"", "<u4")).decode("utf-8", "replace") for x in rows["token_ids"].to_pylist()]
-                yield rows.append_column("decoded", pa.array(found, pa.string()))
 
-    return tokens.mapInArrow(run, tokens.withColumn("decoded", F.lit("")).schema)
+def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Add the columns of :func:`encode_texts` and :func:`decode_ids`.
+
+    Each task needs one Python process with one copy of the vocabulary for both.
+    """
+    steps = {"token_ids": (_with_ids, "binary"), "decoded": (_with_decoded, "string")}
+    return _add_columns(docs.withColumn("text", F.col("text").cast("string")), path, "text", steps)

@@ -59,8 +59,7 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and a digest of the text decoded from them."""
-    encoded = byte_pairs.encode_texts(_table(spark, source_dir, "documents").select("doc_id", "text")).drop("text")
-    return byte_pairs.decode_ids(encoded).select(
+    return byte_pairs.encode_and_decode(_table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

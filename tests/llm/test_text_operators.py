@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feira.llm import markov_language_model as markov
-from feira.llm.byte_pairs import decode_ids, encode_texts, vocabulary_path
+from feira.llm.byte_pairs import decode_ids, encode_and_decode, encode_texts, vocabulary_path
 from feira.llm.language_id import page_languages
 from feira.llm import near_duplicates as near_duplicates_module
 from feira.llm.near_duplicates import near_duplicates
@@ -137,6 +137,13 @@ def test_byte_pairs_match_the_library(docs, nothing):
     assert decode_ids(encode_texts(nothing)).count() == 0
 
 
+def test_encoding_and_decoding_share_a_python_process(docs):
+    both = encode_and_decode(docs)
+    assert both._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    apart = decode_ids(encode_texts(docs))
+    assert both.columns == apart.columns and sorted(both.collect(), key=lambda r: r.doc_id) == sorted(apart.collect(), key=lambda r: r.doc_id)
+
+
 def test_token_files(spark, docs, nothing, tmp_path):
     from tokenizers import Tokenizer
 
