@@ -57,16 +57,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each node of ``edges`` (a, b: long) with one node that stands for its component: (node, component).
 
     Every piece of the table is contracted on its own, so a node has at most one root in each piece, however many edges
-    it has.  Nodes with several roots link these, and the links are the next, smaller table.  Roots are chosen at random,
-    so a constant share of the nodes drops out in each round.  Self-loops keep their node; nulls have no effect.
+    it has.  Nodes with several roots link these, and the links are the next, smaller table, until one piece holds it.
+    Roots are chosen at random, so a constant share of the nodes drops out in each round.  Self-loops keep their node;
+    nulls have no effect.
     """
     edges = written(edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).dropna(), "links")
     rounds = []
-    while not rounds or not edges.isEmpty():
-        roots = edges.mapInArrow(_contracted(len(rounds)), "node long, root long").groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots"))
-        rounds.append(written(roots, "roots"))
+    while (count := edges.count()) > PIECE:
+        pieces = edges.coalesce(-(-count // PIECE)).mapInArrow(_contracted(len(rounds)), "node long, root long")
+        rounds.append(written(pieces.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots")), "roots"))
         edges = rounds[-1].where("size(roots) > 1").select(F.col("roots")[0].alias("a"), F.explode(F.slice("roots", 2, 2**31 - 1)).alias("b"))
-    found = rounds.pop().select("node", F.col("roots")[0].alias("component"))
+    found = written(edges.coalesce(1).mapInArrow(_contracted(len(rounds)), "node long, component long"), "roots")
     while rounds:
         first = rounds.pop().select("node", F.col("roots")[0].alias("root"))
         later = found.select(F.col("node").alias("root"), "component")

@@ -6,13 +6,12 @@
 2. Texts with the same set collapse into one class, whose smallest doc_id stands for it.
 3. Bands of register values are bucket keys.  Buckets chain classes into clusters; only classes of one
    cluster can be similar.
-4. Within a cluster, the registers of two classes that share a band and their set sizes give a joint likelihood of their
-   similarity.  Pairs for which the wanted similarity is implausible are left out; the others are verified
-   on the full sets.  Pairs that are connected already need no check.
+4. Within a cluster, classes that agree in too few registers for the wanted similarity are left out; the others are
+   verified on the full sets.  Pairs that are connected already need no check.
 
 Clusters of any size are compared in blocks, first against one block of pivots, which is linear.  Texts that this leaves
-unconnected are compared by their registers within each bucket, and those that may be similar form smaller clusters.  In
-these, whatever is outside the largest component is compared with all blocks.  No group of copies is collected into one
+unconnected are compared by their registers within each bucket: these and the set sizes give a joint likelihood of the
+similarity, and texts for which the wanted one is not implausible form smaller clusters.  In these, whatever is outside the largest component is compared with all blocks.  No group of copies is collected into one
 task, and nothing is capped.
 """
 
@@ -27,14 +26,15 @@ from pyspark.sql import functions as F
 
 from feira.llm.graph import connected_components, named_by_smallest
 from feira.llm.storage import written
-from feira.llm.words import batch_words, mix, texts_of_spans, window_hashes
+from feira.llm.words import batch_words, mix, take_ranges, texts_of_spans, window_hashes
 
 BANDS, ROWS = 28, 4
 REGISTERS = BANDS * ROWS
 BASE = 1.02
 BLOCK = 256
 BUCKET_BLOCK = 1024  # rows without their shingles
-# A pair is left unverified when the wanted similarity is e^15 times less likely than the best one.
+TOGETHER = 1 << 17  # registers of pairs compared at a time
+# A pair is taken for dissimilar when the wanted similarity is e^15 times less likely than the best one.
 IMPLAUSIBLE = 15.0
 
 _SEEDS = np.random.default_rng(7).integers(0, 2**31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -137,68 +137,97 @@ def log_likelihood(greater, smaller, size_a, size_b, similarity):
 
 
 def plausible(cells: np.ndarray, sizes: np.ndarray, a: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Those of ``others`` that share a band with ``a`` and whose similarity to it may reach ``percent``, likeliest first."""
+    """Those of ``others`` whose similarity to ``a`` may reach ``percent``."""
     others = others[np.minimum(sizes[a], sizes[others]) * 100 >= percent * np.maximum(sizes[a], sizes[others])]
-    bands = cells.view(np.int64)  # the four registers of a band side by side
-    others = others[(bands[others] == bands[a]).any(axis=1)]
     greatest = np.minimum(sizes[a], sizes[others]) / np.maximum(sizes[a], sizes[others])
     greater = (cells[a] > cells[others]).sum(axis=1)
     smaller = (cells[a] < cells[others]).sum(axis=1)
-    grid = np.linspace(0, 1, 21)[:, None] * greatest
-    best = log_likelihood(greater, smaller, sizes[a], sizes[others], grid).max(axis=0)
-    wanted = np.linspace(percent / 100, 1, 9)[:, None] * np.ones(len(others))
-    wanted = log_likelihood(greater, smaller, sizes[a], sizes[others], np.minimum(wanted, greatest)).max(axis=0)
-    keep = wanted >= best - IMPLAUSIBLE
-    return others[keep][np.argsort((greater + smaller)[keep], kind="stable")]
+    any_value, wanted = np.arange(21)[:, None] / 20, percent / 100 + np.arange(9)[:, None] / 8 * (1 - percent / 100)
+    grid = np.concatenate([any_value * greatest, np.minimum(wanted, greatest)])
+    likelihoods = log_likelihood(greater, smaller, sizes[a], sizes[others], grid)
+    return others[likelihoods[21:].max(axis=0) >= likelihoods[:21].max(axis=0) - IMPLAUSIBLE]
+
+
+def fewest_equal(percent: int) -> int:
+    """Sets with a similarity of ``percent`` agree in fewer registers with a probability under e^-25."""
+    share, wanted = np.arange(REGISTERS + 1) / REGISTERS, min(percent / 100, 1 - 1e-9)
+    distance = share * np.log(np.maximum(share, 1e-9) / wanted) + (1 - share) * np.log(np.maximum(1 - share, 1e-9) / (1 - wanted))
+    return int(np.argmax((share >= wanted) | (REGISTERS * distance <= 25)))
+
+
+def _partners(cells: np.ndarray, left: np.ndarray, fewest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row marked ``left`` with the rows that agree with it in enough registers, in most first; no pair comes twice."""
+    columns, place, rows = np.ascontiguousarray(cells.T), np.arange(len(cells)), np.flatnonzero(left)
+    for start in range(0, len(rows), 64):
+        some = rows[start : start + 64]
+        agreeing = np.zeros((len(some), len(cells)), np.uint8)
+        together = max(1, TOGETHER // agreeing.size)
+        for first in range(0, REGISTERS, together):
+            part = columns[first : first + together]
+            agreeing += (part[:, some, None] == part[:, None]).sum(axis=0, dtype=np.uint8)
+        for a, counts in zip(some, agreeing, strict=True):
+            others = np.flatnonzero((counts >= fewest) & ~(left & (place <= a)))
+            yield a, others[np.argsort(REGISTERS - counts[others], kind="stable")]
+
+
+def _connect(group: np.ndarray, a: int, similar: np.ndarray) -> np.ndarray:
+    """Join the groups of ``similar`` rows to that of ``a``, and return one of the rows for each of these groups."""
+    groups, first = np.unique(group[similar], return_index=True)
+    group[np.isin(group, groups)] = group[a]
+    return similar[first]
+
+
+def _edges(ids: np.ndarray, found: list[tuple[int, np.ndarray]]) -> pa.Table:
+    a = np.repeat([a for a, _ in found], [len(b) for _, b in found]).astype(np.int64)
+    b = np.concatenate([np.zeros(0, np.int64), *[b for _, b in found]])
+    return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
 
 
 def _links(percent: int):
     """Links that connect what is similar in one pair of blocks; a spanning forest, not all pairs."""
+    fewest = fewest_equal(percent)
 
     def run(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         _, first = np.unique(ids, return_index=True)
-        table = table.take(pa.array(first))
-        ids = ids[first]
-        cells = _matrix(table["registers"])
-        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        sizes = np.array([len(s) for s in sets])
+        table, ids = table.take(pa.array(first)), ids[first]
+        sets = table["shingles"].to_pylist()
+        sizes = np.array([len(s) // 8 for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        numbers = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)[1]
+        in_a = np.zeros(len(numbers), np.int32)
         group = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
-        left = table["left"].to_numpy(zero_copy_only=False)
         found = []
-        for a in np.flatnonzero(left):
-            others = np.flatnonzero((group != group[a]) & ~(left & (np.arange(len(ids)) <= a)))
-            for b in plausible(cells, sizes, a, others, percent) if len(others) else ():
-                if group[a] == group[b]:
-                    continue
-                small, large = (sets[a], sets[b]) if sizes[a] < sizes[b] else (sets[b], sets[a])
-                at = np.searchsorted(large, small)
-                shared = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-                if 100 * shared >= percent * (sizes[a] + sizes[b] - shared):
-                    found.append((int(ids[a]), int(ids[b])))
-                    group[group == group[b]] = group[a]
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+        for a, others in _partners(_matrix(table["registers"]), table["left"].to_numpy(), fewest):
+            others = others[group[others] != group[a]]
+            if len(others):
+                own = numbers[starts[a] : starts[a] + sizes[a]]
+                in_a[own] = 1
+                shared = np.add.reduceat(in_a[numbers[take_ranges(starts[others], sizes[others])]], np.cumsum(sizes[others]) - sizes[others])
+                in_a[own] = 0
+                similar = others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)]
+                found.append((a, _connect(group, a, similar)))
+        return _edges(ids, found)
 
     return run
 
 
 def _likely_links(percent: int):
     """Links between texts of different components that connect all whose sketches allow the wanted similarity."""
+    fewest = fewest_equal(percent)
 
     def run(table: pa.Table) -> pa.Table:
         ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
         cells, sizes = _matrix(table["registers"]), table["n_shingles"].to_numpy()
-        left = table["left"].to_numpy(zero_copy_only=False)
-        place = np.arange(len(ids))
-        group, found = place.copy(), []
-        for a in np.flatnonzero(left):
-            others = np.flatnonzero((component != component[a]) & (group != group[a]) & ~(left & (place <= a)))
-            likely = plausible(cells, sizes, a, others, percent) if len(others) else others
-            if len(likely):
-                groups, first = np.unique(group[likely], return_index=True)
-                found += [(ids[a], b) for b in ids[likely[first]]]
-                group[np.isin(group, groups)] = group[a]
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+        group, found = np.arange(len(ids)), []
+        for a, others in _partners(cells, table["left"].to_numpy(), fewest):
+            others = others[(component[others] != component[a]) & (group[others] != group[a])]
+            # One row of a group is enough to connect it, and the first one mostly does.
+            for some in (np.unique(group[others], return_index=True)[1], slice(None)):
+                untried = others[some][group[others[some]] != group[a]]
+                if len(untried):
+                    found.append((a, _connect(group, a, plausible(cells, sizes, a, untried, percent))))
+        return _edges(ids, found)
 
     return run
 
@@ -233,7 +262,10 @@ def _outside_against_all(rows: DataFrame, details: DataFrame, block: int) -> Dat
         F.ceil(F.sum("count") / block).cast("int").alias("blocks"),
         F.count("*").alias("parts"),
     )
-    mixed = rows.join(parts.where("parts > 1"), "cluster").join(details, "doc_id")
+    # A document is in few clusters, one for each band at most, and its details are looked up once for all of them.
+    clusters = F.collect_list(F.struct("cluster", "component", "main", "blocks")).alias("clusters")
+    mixed = rows.join(parts.where("parts > 1"), "cluster").groupBy("doc_id").agg(clusters).join(details, "doc_id")
+    mixed = mixed.select("doc_id", F.inline("clusters"), *[c for c in details.columns if c != "doc_id"])
     rows = written(
         mixed.withColumns({"block": F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), "outside": F.col("component") != F.col("main")}), "mixed"
     )
@@ -268,8 +300,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     buckets = written(
         bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("most")).where("a < most").drop("most"), "buckets"
     )
-    chained = bands.join(buckets, "band").select("a", F.col("doc_id").alias("b")).where("a != b").distinct()
-    clusters = written(connected_components(chained).withColumnsRenamed({"node": "doc_id", "component": "cluster"}), "clusters")
+    shared = written(bands.join(buckets, "band"), "shared-bands")
+    clusters = written(connected_components(shared.select("a", F.col("doc_id").alias("b")).where("a != b")).withColumnsRenamed({"node": "doc_id", "component": "cluster"}), "clusters")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     chosen = written(clusters.join(written(blocks, "cluster-blocks"), "cluster").join(some.select("doc_id", "registers").dropDuplicates(["doc_id"]), "doc_id"), "chosen")
     sets = written(
@@ -294,7 +326,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "joined",
     )
     component = joined.select("doc_id", "component")
-    buckets = joined.mapInArrow(_band_keys, "doc_id long, band long").withColumnRenamed("band", "cluster").join(component, "doc_id")
+    buckets = written(shared.select("doc_id", F.col("band").alias("cluster")).join(component, "doc_id"), "unconnected-bands")
     compared = _outside_against_all(buckets, joined.drop("component"), BUCKET_BLOCK)
     likely = compared.groupBy("cluster", "block_a", "block_b").applyInArrow(_likely_links(percent), "a long, b long")
     families = connected_components(likely).withColumnsRenamed({"node": "doc_id", "component": "cluster"}).join(component, "doc_id")

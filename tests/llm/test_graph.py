@@ -39,3 +39,11 @@ def test_components(spark, monkeypatch, piece):
 
 def test_no_edges(spark):
     assert graph.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_few_edges_are_contracted_in_one_round(spark, monkeypatch):
+    tables, write = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda df, name: tables.append(name) or write(df, name))
+    edges = spark.range(400).selectExpr("id a", "id + 1 b").repartition(7)
+    assert graph.connected_components(edges).select("component").distinct().count() == 1
+    assert tables == ["links", "roots"]

@@ -252,3 +252,12 @@ def test_word_tokenizer_takes_columns():
     expected, lengths = tokenizer.encode([text or "" for text in some[1:]])
     assert ids.tolist() == expected.tolist() and counts.tolist() == lengths.tolist()
     assert counts.tolist()[:3] == [0, 0, 0] and counts[3] > 0
+
+
+def test_sketches_are_compared_once_for_each_pair():
+    cells = np.random.default_rng(2).integers(0, 2, (150, near_duplicates_module.REGISTERS)).astype(np.int16)
+    left = np.arange(150) % 2 == 0
+    agreeing = (cells[:, None] == cells[None]).sum(axis=2)
+    expected = {(a, b) for a in range(150) for b in range(150) if agreeing[a, b] >= 57 and left[a] and (b > a or not left[b])}
+    found = [(int(a), int(b)) for a, others in near_duplicates_module._partners(cells, left, 57) for b in others]
+    assert len(found) == len(expected) and set(found) == expected
