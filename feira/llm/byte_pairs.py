@@ -27,8 +27,12 @@ SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 VOCABULARY = "byte_bpe_50k.json"
-# Words whose ids a Python worker remembers from text to text and from task to task; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+# Bytes of memory for words and their ids that a Python worker remembers from text to text and from task to task; beyond
+# it, it starts afresh.  A word takes about WORD_BYTES besides its letters and ids.
+REMEMBERED = 48 << 20
+WORD_BYTES = 150
+# Texts encoded together; their words and symbols take many times as much memory for a moment.
+CHUNK_BYTES = 1 << 19
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -126,6 +130,7 @@ class Encoder:
     def clear(self) -> None:
         self.numbers = Numbering()
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.size = 0
 
     def parts(self, text: str) -> list:
         """Keys of a text's parts: a word that follows a space, or a tuple with a part as it stands."""
@@ -154,10 +159,11 @@ class Encoder:
             ids = np.insert(ids, int(lengths[:number].sum()), special[number])
             lengths[number] = 1
         self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        self.size += WORD_BYTES * len(new) + sum(map(len, pieces)) + ids.nbytes
 
     def encode(self, batch: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.numbers) > REMEMBERED:
+        if self.size > REMEMBERED:
             self.clear()
         parts, counts = [], []
         for text in batch:
@@ -197,7 +203,7 @@ def _add_columns(docs: DataFrame, path: str | None, source: str, steps: dict) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in chunks(texts(batch[source])[1]):
+            for start, stop in chunks(texts(batch[source])[1], CHUNK_BYTES):
                 rows = batch.slice(start, stop - start)
                 for step, _ in steps.values():
                     rows = step(shared.value, rows)

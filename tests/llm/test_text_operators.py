@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feira.llm import markov_language_model as markov
+from feira.llm import byte_pairs
 from feira.llm.byte_pairs import decode_ids, encode_and_decode, encode_texts, vocabulary_path
 from feira.llm.language_id import page_languages
 from feira.llm import near_duplicates as near_duplicates_module
@@ -158,6 +159,18 @@ def test_token_files(spark, docs, nothing, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_remembered_words_are_bounded_by_their_memory(monkeypatch):
+    """Texts made up for the test: every word is new and long, so that few words take much memory."""
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 100_000)
+    pairs = byte_pairs.BytePairs(vocabulary_path())
+    encoder = byte_pairs.Encoder(pairs)
+    for first in range(0, 2000, 100):
+        text = " ".join(f"{n}abcdefghij" * 20 for n in range(first, first + 100))
+        (ids,) = encoder.encode([text])
+        assert pairs.decode(ids).decode() == text
+        assert sum(len(word[0] if isinstance(word, tuple) else word) for word in encoder.numbers) < 150_000
+
+
 def test_words_encoded_together_have_the_ids_of_the_library():
     """Among them letters that fall apart when normalized, so that a word ends more than once."""
     from tokenizers import Tokenizer
