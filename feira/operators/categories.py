@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.operators.shared import customer_orders
+
 T = Mapping[str, DataFrame]
 
 # The five fixed big cities, lower case, as the analysis names them.
@@ -36,19 +38,15 @@ def category_mix(
     dictionary.  The final frame has one row per category, so the segment
     totals are a window over a tiny frame.
     """
-    orders = t["order_headers"]
-    delivered = orders.where(
-        is_delivered(orders) & orders["order_delivered_customer_date"].isNotNull()
-    ).select("order_id", "customer_id")
+    orders = customer_orders(t)
+    delivered = orders.where(is_delivered(orders) & orders["order_delivered_customer_date"].isNotNull())
     city = F.lower(F.col("customer_city"))
     segment = (
         F.when(city.isin(list(cities)), F.lit("top5"))
         .when(city.isNotNull(), F.lit("other"))
         .otherwise(F.lit("none"))
     )
-    order_segment = delivered.join(
-        t["customers"].select("customer_id", "customer_city"), "customer_id"
-    ).select("order_id", segment.alias("segment"))
+    order_segment = delivered.select("order_id", segment.alias("segment"))
     per_product = (
         t["order_items"]
         .select("order_id", "product_id")

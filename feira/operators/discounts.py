@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.numeric import cents, div_half_up, from_cents, ratio_half_up
 from feira.functions.timestamps import DAY_SECONDS, epoch_seconds
+from feira.operators.shared import review_scores
 
 T = Mapping[str, DataFrame]
 
@@ -98,7 +99,12 @@ def _percentile_cents(lines: DataFrame, percent: int) -> DataFrame:
 
 
 def item_markdowns(t: T) -> DataFrame:
-    """Lines sold below their product's highest price, with discount value and rate."""
+    """Lines sold below their product's highest price, with discount value and rate.
+
+    A table bundle may hold them ready-made, as several analyses start from them.
+    """
+    if "item_markdowns" in t:
+        return t["item_markdowns"]
     lines = _lines(t)
     return _markdown_rows(_per_product_list(lines, F.max(cents("price"))))
 
@@ -560,7 +566,7 @@ ORDER BY discounted_orders DESC, avg_discount_rate DESC, seller_id LIMIT 20
 
 def _reviews_per_order(t: T) -> DataFrame:
     """Per order: review rows, sum of scores and number of non-null scores."""
-    return t["order_reviews"].groupBy("order_id").agg(
+    return review_scores(t).groupBy("order_id").agg(
         F.count("*").alias("r_rows"),
         F.sum("review_score").alias("r_sum"),
         F.count("review_score").alias("r_n"),

@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import cents, from_cents, mean_cents_half_up, ratio_half_up
+from feira.operators.shared import customer_orders, review_scores
 
 T = Mapping[str, DataFrame]
 
 
 def _order_city_state(t: T) -> DataFrame:
     """order_id with its customer's city and state (orders without a customer drop out)."""
-    orders = t["order_headers"].select("order_id", "customer_id")
-    customers = t["customers"].select("customer_id", "customer_city", "customer_state")
-    return orders.join(customers, "customer_id").drop("customer_id")
+    return customer_orders(t).select("order_id", "customer_city", "customer_state")
 
 
 def geo_coverage(t: T) -> DataFrame:
@@ -107,8 +106,7 @@ def payment_totals_by_coordinate(t: T) -> DataFrame:
     """
     per_zip = (
         _payment_cents_per_order(t)
-        .join(t["order_headers"].select("order_id", "customer_id"), "order_id")
-        .join(t["customers"].select("customer_id", "customer_zip_code_prefix"), "customer_id")
+        .join(customer_orders(t).select("order_id", "customer_zip_code_prefix"), "order_id")
         .groupBy(F.col("customer_zip_code_prefix").alias("zip"))
         .agg(F.sum("paid_cents").alias("zip_cents"))
     )
@@ -339,7 +337,7 @@ GROUP BY 1 ORDER BY 2 DESC
 
 def reviews_by_city(t: T, k: int = 20) -> DataFrame:
     """The ``k`` customer cities with most reviews and their mean score."""
-    per_order = t["order_reviews"].groupBy("order_id").agg(
+    per_order = review_scores(t).groupBy("order_id").agg(
         F.count("*").alias("n"),
         F.sum("review_score").alias("s"),
         F.count("review_score").alias("ns"),

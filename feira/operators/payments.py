@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import cents, from_cents, mean_cents_half_up, ratio_half_up
+from feira.operators.shared import customer_orders
 
 T = Mapping[str, DataFrame]
 
@@ -21,12 +22,7 @@ def payment_mix_top_cities(t: T, k: int = 5) -> DataFrame:
     The top cities are a ``k``-row frame, broadcast to select their orders.
     Cities group by name regardless of state.
     """
-    order_city = (
-        t["order_headers"]
-        .select("order_id", "customer_id")
-        .join(t["customers"].select("customer_id", "customer_city"), "customer_id")
-        .drop("customer_id")
-    )
+    order_city = customer_orders(t).select("order_id", "customer_city")
     top = (
         order_city.groupBy("customer_city")
         .agg(F.count("*").alias("city_orders"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.functions.stored import stored, stored_by
 from feira.operators import categories, discounts, explore, freight, payments
+from feira.operators.shared import customer_orders, review_scores
 from feira.plans.parallel import concurrently
 
 T = Mapping[str, DataFrame]
@@ -43,12 +46,26 @@ ANALYSES: dict[str, Callable[[T], DataFrame]] = {
 }
 
 
+# Columns of the order tables that analyses join or group by order.
+BY_ORDER = {
+    "order_headers": ["order_id", "customer_id", "order_status", "order_purchase_timestamp"],
+    "order_items": ["order_id", "product_id", "seller_id", "price", "freight_value"],
+    "order_payments": ["order_id", "payment_sequential", "payment_type", "payment_value"],
+}
+CUSTOMER_ORDERS = [
+    "order_id", "order_status", "order_delivered_customer_date", "customer_zip_code_prefix", "customer_city", "customer_state",
+]
+
+
 def analysis_report(spark: SparkSession, t: T, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Run every analysis on ``t`` and write each result as a Parquet table under ``out_dir``.
 
     Column names and order are kept.  Up to ``parallel_jobs`` analyses are
     written at the same time; any failing analysis fails the run.  Returns
     one row per analysis with the rows of its written result.
+
+    Most analyses meet the order tables by order.  These are shuffled by order once, as are orders with their
+    customers, and the markdown lines are computed once.
     """
     out = out_dir.rstrip("/")
 
@@ -60,7 +77,12 @@ def analysis_report(spark: SparkSession, t: T, out_dir: str, parallel_jobs: int
 
         return run
 
-    paths = concurrently({name: write(name, a) for name, a in ANALYSES.items()}, parallel_jobs, spark)
+    by_order = {name: t[name].select(*columns) for name, columns in BY_ORDER.items()}
+    joined = {"customer_orders": customer_orders(t).select(*CUSTOMER_ORDERS), "review_scores": review_scores(t)}
+    with stored_by("order_id", by_order | joined) as ready:
+        ready["item_markdowns"] = stored(discounts.item_markdowns(t), "item-markdowns")
+        t = ChainMap(ready, t)
+        paths = concurrently({name: write(name, a) for name, a in ANALYSES.items()}, parallel_jobs, spark)
     parts = [
         spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("analysis"), "rows")
         for name, path in paths.items()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feira import MARKETPLACE_TABLES, load_tables
-from feira.operators import cleaning, explore
+from feira.operators import cleaning, explore, shared
 from feira.plans import preparation, report, warehouse
 from feira.session import new_output_dir
 from feira.sources import csv as csv_io
@@ -146,3 +146,28 @@ def test_concurrent_jobs_inherit_the_callers_job_group(spark):
         sc.setLocalProperty("spark.jobGroup.id", None)
         sc.setLocalProperty("spark.job.description", None)
     assert seen == {"a": "cleaning-run", "b": "cleaning-run"}
+
+
+def test_report_shuffles_order_tables_once(spark, odd_tables, monkeypatch):
+    # The bundles that analyses get join orders, lines, payments and reviews by order without another shuffle.
+    plans = []
+
+    def by_order(t):
+        lines = t["order_items"].groupBy("order_id").agg(F.count("*").alias("lines"))
+        paid = t["order_payments"].groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+        reviewed = shared.review_scores(t).groupBy("order_id").agg(F.count("*").alias("reviews"))
+        joined = lines.join(paid, "order_id").join(reviewed, "order_id").join(shared.customer_orders(t), "order_id")
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(report, "ANALYSES", {"by_order": by_order})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = report.analysis_report(spark, odd_tables, new_output_dir(spark, "report")).collect()
+        expected = by_order(odd_tables).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [tuple(r) for r in rows] == [("by_order", expected)]
+    assert "Exchange" not in plans[0] and "Exchange" in plans[1]
+    assert not [x for x in spark.catalog.listTables() if x.name.startswith(("order_items", "customer_orders"))]
