@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from feira.llm.words import Words, batch_words, chunks, find_words, mix, texts
+from feira.llm.words import WORDS_BYTES, Words, chunks, find_words, mix, texts
 
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
@@ -199,13 +201,19 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("score")
-    padded = "__padded_text"
+    columns, schema = docs.columns, docs.withColumn("score", F.lit(0.0)).schema
+    source = "text"
+    if docs.schema["text"].dataType != StringType():
+        source = "__text"
+        docs = docs.withColumn(source, F.col("text").cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, words in batch_words(batch[padded], lower=True):
+            for start, stop in chunks(texts(batch[source])[1], WORDS_BYTES):
+                rows = batch.slice(start, stop - start)
+                padded = pc.binary_join_element_wise("", pc.fill_null(rows[source], ""), "", " ")
+                words = find_words(*texts(padded), lower=True)
                 odds = np.clip(shared.value.odds(words), -500, 500)
-                yield batch.slice(start, stop - start).drop_columns([padded]).append_column("score", pa.array(1 / (1 + np.exp(-odds))))
+                yield rows.select(columns).append_column("score", pa.array(1 / (1 + np.exp(-odds))))
 
-    text = F.concat(F.lit(" "), F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(" "))
-    return docs.withColumn(padded, text).mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, schema)

@@ -15,6 +15,8 @@ import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 21
+# Texts whose words are looked at together; arrays over their bytes take up to some hundred times as much memory.
+WORDS_BYTES = 1 << 19
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -114,7 +116,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
 def batch_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
     """(first row, end row, words) for chunks of a string column."""
     data, offsets = texts(column)
-    for start, stop in chunks(offsets):
+    for start, stop in chunks(offsets, WORDS_BYTES):
         yield start, stop, find_words(data, offsets[start : stop + 1], lower)
 
 

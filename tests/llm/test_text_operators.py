@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -274,3 +275,23 @@ def test_sketches_are_compared_once_for_each_pair():
     expected = {(a, b) for a in range(150) for b in range(150) if agreeing[a, b] >= 57 and left[a] and (b > a or not left[b])}
     found = [(int(a), int(b)) for a, others in near_duplicates_module._partners(cells, left, 57) for b in others]
     assert len(found) == len(expected) and set(found) == expected
+
+
+def test_toxicity_scores_long_batches_in_small_pieces(spark, monkeypatch):
+    class Sizes:
+        """Stands in for a model: the log odds of a text are the megabytes of text scored together with it."""
+
+        def odds(self, words):
+            return np.full(len(words.bounds) - 1, len(words.data) / 1e6)
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: SimpleNamespace(value=value))
+    docs = spark.range(400, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    scores = np.array([r.score for r in score_toxicity(docs, Sizes()).select("score").collect()])
+    assert len(scores) == 400 and np.log(scores / (1 - scores)).max() < 0.6
+
+
+def test_toxicity_keeps_the_type_of_numbers_as_text(spark):
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(1, 12), (2, None)], "doc_id long, text int")
+    scored = score_toxicity(docs, toxicity_model(docs, labels))
+    assert scored.schema["text"] == docs.schema["text"] and [(r.doc_id, r.text) for r in scored.orderBy("doc_id").collect()] == [(1, 12), (2, None)]
