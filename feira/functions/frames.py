csv_round_trip: compare written and read rows in one grouping

Symptom: each table was read three times and its CSV copy twice, because rows written, rows read and equal rows were counted by separate plans.
Evidence: on the sf0.1 tables 1,738,025 rows were read and 76 MB shuffled; tasks took 1,593 JVM CPU seconds a GB.
Fix: rows of the table and of its copy are grouped together, and all three counts come from that one grouping instead of two groupings and a join.
Effect: at 1 GB of input CPU 985 -> 553 s, shuffle 7.80 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 5.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3226 -> 2609 s, shuffle 46.99 -> 22.84 GB, spill 0.00 -> 0.00 GB, read 49.62 -> 30.87 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 904 -> 745 s, shuffle 7.90 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 5.15 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def metrics_by_table(parts: Sequence[tuple[str, str, DataFrame]], metrics: Sequence[str]) -> DataFrame:
+def metrics_by_table(parts: Sequence[tuple[str, str | Sequence[str], DataFrame]], metrics: Sequence[str]) -> DataFrame:
     """One row per table with one column per metric.
 
     ``parts`` holds (table_name, metric, one-row one-column aggregate) triples.
+    An aggregate with several columns comes with as many metrics, so that
+    counts taken in one pass need no plan of their own each.
     The aggregates are stacked and regrouped by table, so the summary is a
     union and a tiny aggregation rather than a join of single-row frames.
     """
     stacked = None
     for table, metric, df in parts:
+        names = [metric] if isinstance(metric, str) else metric
+        cells = [x for name, column in zip(names, df.columns) for x in (F.lit(name), F.col(column).cast("long"))]
         row = df.select(
             F.lit(table).alias("table_name"),
-            F.lit(metric).alias("metric"),
-            F.col(df.columns[0]).cast("long").alias("value"),
+            F.stack(F.lit(len(names)), *cells).alias("metric", "value"),
         )
         stacked = row if stacked is None else stacked.unionByName(row)
     return stacked.groupBy("table_name").agg(

@@ -89,16 +89,14 @@ def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def multiset_matches(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Number of rows of ``b`` that match a row of ``a``, counting repeats as a multiset (one row)."""
-    cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count("*").alias("_na"))
-    cb = b.groupBy(*cols).agg(F.count("*").alias("_nb"))
-    cond = None
-    for c in cols:
-        e = ca[c].eqNullSafe(cb[c])
-        cond = e if cond is None else cond & e
-    joined = ca.join(cb, cond)
-    return joined.agg(F.coalesce(F.sum(F.least("_na", "_nb")), F.lit(0)).cast("long").alias("rows_equal"))
+    """Rows of ``a``, rows of ``b``, and rows of ``b`` that match a row of ``a``, counting repeats as a multiset (one row).
+
+    Equal rows of both are grouped together, so each side is read and shuffled once.
+    """
+    both = a.withColumns({"_a": F.lit(1), "_b": F.lit(0)}).unionByName(b.withColumns({"_a": F.lit(0), "_b": F.lit(1)}))
+    repeats = both.groupBy(*a.columns).agg(F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"))
+    counts = {"rows_a": F.col("_na"), "rows_b": F.col("_nb"), "rows_equal": F.least("_na", "_nb")}
+    return repeats.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(name) for name, n in counts.items()])
 
 
 def csv_round_trip(spark: SparkSession, tables: Mapping[str, DataFrame], names: Sequence[str], out_dir: str) -> DataFrame:
@@ -107,16 +105,15 @@ def csv_round_trip(spark: SparkSession, tables: Mapping[str, DataFrame], names:
     One row per table: rows written, rows read back, and rows of the read-back
     table that match an input row (as multisets).
     """
+    metrics = ("rows_written", "rows_read", "rows_equal")
     parts = []
     for name in names:
         df = tables[name]
         path = f"{out_dir.rstrip('/')}/{name}"
         write_csv(df, path)
         back = read_csv_typed(spark, path, df.schema)
-        parts.append((name, "rows_written", df.agg(F.count("*"))))
-        parts.append((name, "rows_read", back.agg(F.count("*"))))
-        parts.append((name, "rows_equal", multiset_matches(df, back)))
-    return metrics_by_table(parts, ("rows_written", "rows_read", "rows_equal"))
+        parts.append((name, metrics, multiset_matches(df, back)))
+    return metrics_by_table(parts, metrics)
 
 
 def csv_round_trip_sql(names: Sequence[str]) -> str:

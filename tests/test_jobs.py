@@ -58,6 +58,22 @@ def test_csv_round_trip_loses_nothing(spark, odd_tables):
         assert r.rows_written == r.rows_read == r.rows_equal == odd_tables[r.table_name].count()
 
 
+def test_matching_rows_are_counted_as_multisets(spark):
+    schema = "name string, amount double"
+    a = spark.createDataFrame([("x", 1.0)] * 3 + [("y", None)] * 2 + [(None, None), ("z", 0.0), ("n", float("nan"))], schema)
+    b = spark.createDataFrame([("x", 1.0)] * 2 + [("y", None)] * 4 + [(None, None), ("z", -0.0), ("n", float("nan")), ("w", 1.0)], schema)
+    assert tuple(csv_io.multiset_matches(a, b).first()) == (8, 10, 7)
+    assert tuple(csv_io.multiset_matches(a, b.limit(0)).first()) == (8, 0, 0)
+    assert tuple(csv_io.multiset_matches(a.limit(0), a.limit(0)).first()) == (0, 0, 0)
+
+
+def test_csv_round_trip_reads_each_side_once_to_compare(spark, odd_tables):
+    result = csv_io.csv_round_trip(spark, odd_tables, ["sellers"], new_output_dir(spark, "csv-scans"))
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("FileScan csv") == 1
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_csv_keeps_quotes_line_breaks_and_spaces(spark):
     # Review text made up for the test.
     rows = [("r1", "o1", 5, None, ' a "quoted", text\r\nwith a break ', "2018-01-01 00:00:00", None)]
