@@ -370,7 +370,7 @@ def profile_wide_order_table(t: T, sample: int = 20) -> DataFrame:
     # Every part row of an order that exists appears in at least one wide row,
     # so the wide table's values are those of the parts of existing orders.
     orders, sides = _wide_parts(t)
-    existing = orders.select("order_id")
+    existing = t["order_headers"].select("order_id")
     numbers = _numbered(("wide_order_table", c) for c in WIDE_COLUMNS)
     values = _union(
         [_column_values(orders, "wide_order_table", numbers)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.frames import metrics_by_table
+from feira.functions.stored import stored
 from feira.operators import cleaning as C
 from feira.operators.categories import category_mix, category_mix_sql, delivered_exact
 from feira.operators.checks import check_keys
@@ -41,10 +42,12 @@ def write_clean_tables(spark: SparkSession, raw: T, out_dir: str) -> Tables:
 
     def places() -> dict[str, DataFrame]:
         geo = write("geolocation", C.clean_geolocation(raw["geolocation"]))
+        # Cleaned geolocation has one city per zip; both parties need only that, not every point.
+        cities = stored(geo.select("geolocation_zip_code_prefix", "geolocation_city").distinct(), "zip-cities")
         parties = concurrently(
             {
-                "customers": lambda: write("customers", C.clean_customers(raw["customers"], geo)),
-                "sellers": lambda: write("sellers", C.clean_sellers(raw["sellers"], geo)),
+                "customers": lambda: write("customers", C.clean_customers(raw["customers"], cities)),
+                "sellers": lambda: write("sellers", C.clean_sellers(raw["sellers"], cities)),
             },
             spark=spark,
         )

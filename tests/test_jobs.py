@@ -11,6 +11,7 @@ from feira.sources import csv as csv_io
 from feira.streaming import incremental_load, payments_by_state as streaming_totals
 
 from conftest import data_dir
+from tables import bundle
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +46,19 @@ def test_clean_then_load_and_rerun(spark, odd_tables):
     assert _counts(loaded, "table_name", "rows_loaded") == expected == _counts(again, "table_name", "rows_loaded")
 
 
+def test_parties_are_cleaned_with_one_row_per_zip(spark, monkeypatch):
+    given = []
+    for name in ("clean_customers", "clean_sellers"):
+        clean = getattr(cleaning, name)
+        monkeypatch.setattr(cleaning, name, lambda df, places, clean=clean: given.append(places) or clean(df, places))
+    points = [(z, float(i), 0.0, city, "SP") for z, city in ((1, "são paulo"), (2, None), (None, "rio")) for i in range(5)]
+    customers = [(f"c{z}", "u", z, "old town", "SP") for z in (1, 2, 3, None)]
+    t = bundle(spark, geolocation=points + [(1, 9.0, 0.0, "santos", "SP")], customers=customers)
+    cleaned = preparation.write_clean_tables(spark, t, new_output_dir(spark, "zips"))
+    assert [places.count() for places in given] == [3, 3]
+    assert _counts(cleaned["customers"], "customer_id", "customer_city") == {"c1": "Sao Paulo", "c2": None, "c3": "Old Town", "cNone": "Old Town"}
+
+
 def test_raw_inputs_are_left_untouched(spark, odd_tables):
     before = {n: odd_tables[n].count() for n in ("order_items", "product_category_name_translation")}
     preparation.write_clean_tables(spark, odd_tables, new_output_dir(spark, "untouched"))

@@ -67,6 +67,14 @@ def test_profile_of_wide_table_matches_materialised_rows(spark, case):
     assert got == expected
 
 
+def test_profile_joins_customers_only_for_their_columns(spark):
+    # Once for the counts, and once each for the number of values and the smallest ones.  Whether an order exists does
+    # not depend on its customer.
+    result = profiling.profile_wide_order_table(_made_up_bundle(spark))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter, (customer_id") == 3
+
+
 @pytest.mark.parametrize("case", ["made_up", "odd", "sf0.001"])
 def test_missingness_matches_materialised_rows(spark, case):
     t = _bundles(spark)[case]
